@@ -1,7 +1,7 @@
 """Single pooled models, fitted with MLlib on standardized rows and saved in MLlib's own format."""
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -12,12 +12,6 @@ from signalframe.operators.features import MODEL_INPUTS
 from signalframe.sources.workspace import shared_folder
 
 
-def logistic_regression(train: DataFrame, c: float = 1.0) -> Estimator:
-    """Minimizes ``c`` times the summed log loss plus half the squared weights. MLlib averages the loss instead."""
-    strength = 1 / (c * count_training_rows(train))
-    return LogisticRegression(labelCol=LABEL, regParam=strength, standardization=False, maxIter=500, tol=1e-6)
-
-
 def boosted_trees(train: DataFrame, trees: int, depth: int, seed: int) -> Estimator:
     """Gradient-boosted trees. MLlib cuts their growing lineage with checkpoints in the shared folder."""
     shared_folder(train.sparkSession)

@@ -8,7 +8,7 @@ from signalframe.functions.numeric import holds, number, ratio, rounded, uniform
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.ordering import running_totals, sliced_running_totals
 from signalframe.operators.quantiles import sketch_points
-from signalframe.operators.relational import aggregate, melt, with_columns
+from signalframe.operators.relational import aggregate, aggregate_features, melt, with_columns
 from signalframe.sources.tables import small_table
 
 # Values are compared at this precision, so that rounding noise doesn't tell equal ones apart.
@@ -37,8 +37,12 @@ def pooled_drift(rows: DataFrame, features: Sequence[str], is_current: str, coef
 
 def sketched_drift(rows: DataFrame, features: Sequence[str], is_current: str, coefficient: float) -> DataFrame:
     """``pooled_drift`` with a statistic within 0.004 of the exact one, shuffling sketches in place of values."""
-    samples = melt(rows, [f"{is_current} AS is_current"], features)
-    sketches = aggregate(samples, ["feature", "is_current"], {"n": "count(value)", "points": sketch_points("value")})
+    sketches = aggregate_features(
+        with_columns(rows, {"is_current": is_current}),
+        ["is_current"],
+        features,
+        {"n": "count(value)", "points": sketch_points("value")},
+    )
     sized = with_columns(
         sketches,
         {
@@ -52,7 +56,7 @@ def sketched_drift(rows: DataFrame, features: Sequence[str], is_current: str, co
         "feature", "baseline_size AS n_baseline", "current_size AS n_current", "ks_statistic"
     )
     tested = small_table(rows.sparkSession, zip(features), "feature STRING").join(distances, "feature", "left")
-    return _add_verdict(tested.fillna(0, ["n_baseline", "n_current"]), coefficient)
+    return _add_verdict(tested.fillna(0, ["n_baseline", "n_current"]), coefficient).drop("critical_value")
 
 
 def detection_power(
@@ -60,16 +64,13 @@ def detection_power(
 ) -> DataFrame:
     """Per fund and ``drift_percent``, test the prices against a copy with that share of them multiplied."""
     keys = ["fund_id", "drift_percent"]
-    copies = (
-        prices.where("navpu_value IS NOT NULL")
-        .repartition("fund_id")
-        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS drift_percent")
-    )
-    samples = _inject(copies, "drift_percent / 100", multiplier, seed).selectExpr(
-        *keys,
-        "count_if(selected) OVER (PARTITION BY fund_id, drift_percent) AS n_selected",
-        "stack(2, false, original_price, true, navpu_value) AS (is_current, value)",
+    priced = prices.where("navpu_value IS NOT NULL")
+    copies = priced.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS drift_percent")
+    counted = with_columns(
+        _inject(copies, "drift_percent / 100", multiplier, seed),
+        {"n_selected": "count_if(selected) OVER (PARTITION BY fund_id, drift_percent)"},
     )
+    samples = counted.selectExpr("*", "stack(2, false, original_price, true, navpu_value) AS (is_current, value)")
     tested = _add_verdict(_distance(samples, [*keys, "n_selected"], running_totals), coefficient)
     return tested.selectExpr(*keys, "n_baseline AS n_prices", "n_selected", "ks_statistic", "drifted")
 

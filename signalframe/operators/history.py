@@ -10,7 +10,7 @@ from signalframe.functions.numeric import finite, growth
 from signalframe.functions.text import day, month_start
 from signalframe.functions.windows import DAILY, Series
 from signalframe.operators.long_series import over_long_series
-from signalframe.operators.relational import aggregate, latest_per_key, with_columns
+from signalframe.operators.relational import aggregate, latest_per_key, spread, with_columns
 
 DAY_KEY = ["fund_id", "price_date"]
 PRICE_COLUMNS = ("fund_id", "price_date", "original_label", "navpu_value")
@@ -104,7 +104,7 @@ def prices_as_known(fetches: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         for cutoff in cutoffs
     )
     days = aggregate(dated_fetches(fetches), DAY_KEY, {"versions": f"array({versions})"})
-    return days.repartition("fund_id").selectExpr(*DAY_KEY, "inline(versions)").where("cutoff_date IS NOT NULL")
+    return spread(days).selectExpr(*DAY_KEY, "inline(versions)").where("cutoff_date IS NOT NULL")
 
 
 def revisions(fetches: DataFrame) -> DataFrame:

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.windows import Series
 from signalframe.operators.ordering import POSITION, number_rows
-from signalframe.operators.relational import aggregate, with_columns
+from signalframe.operators.relational import aggregate, shuffle_partitions, with_columns
 
 BLOCK = "_block"
 
-# Several blocks per task even out the luck of hashing them to partitions.
-_BLOCKS_PER_TASK = 8
-
 
 def over_long_series(
     rows: DataFrame,
@@ -25,19 +22,22 @@ def over_long_series(
 ) -> DataFrame:
     """The result of ``add_columns(rows, series)``, without ever holding a whole series in one task.
 
-    The ordered table is cut into blocks of equal size, however its rows are spread over series and time. Each block
-    borrows the ``before`` rows ahead of its start and the ``after`` rows past its end, which must be all that the
+    The ordered table is cut into one equal block per task, however its rows are spread over series and time. Each
+    block borrows the ``before`` rows ahead of its start and the ``after`` rows past its end, which must be all that the
     formulas look at. With ``forward_fill`` it also borrows the last priced row before those, however far back. The
     formulas then run on the blocks unchanged, and the borrowed rows are dropped.
     """
     numbered, rows_per_task = number_rows(rows, series.identity)
-    size = max(rows_per_task // _BLOCKS_PER_TASK, before + after + 1)
-    served = f"sequence(greatest({POSITION} - {after}, 0) div {size}, ({POSITION} + {before}) div {size})"
-    blocks = numbered.selectExpr("*", f"explode({served}) AS {BLOCK}")
+    size = max(rows_per_task, before + after + 1)
+
+    def block(offset: int) -> str:
+        return f"int(greatest({POSITION} + {offset}, 0) div {size})"
+
+    blocks = numbered.selectExpr("*", f"explode(sequence({block(-after)}, {block(before)})) AS {BLOCK}")
     if forward_fill:
-        blocks = blocks.unionByName(_last_priced_rows(numbered, series, f"({POSITION} + {before}) div {size} + 1"))
-    computed = add_columns(blocks, series.split_by(BLOCK))
-    return computed.where(f"{BLOCK} = {POSITION} div {size}").drop(BLOCK, POSITION)
+        blocks = blocks.unionByName(_last_priced_rows(numbered, series, f"{block(before)} + 1"))
+    computed = add_columns(blocks.repartitionById(shuffle_partitions(rows), BLOCK), series.split_by(BLOCK))
+    return computed.where(f"{BLOCK} = {block(0)}").drop(BLOCK, POSITION)
 
 
 def _last_priced_rows(numbered: DataFrame, series: Series, first_block_beyond_reach: str) -> DataFrame:

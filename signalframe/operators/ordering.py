@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from signalframe.functions.windows import Series
-from signalframe.operators.relational import aggregate, with_columns
+from signalframe.operators.relational import aggregate, shuffle_partitions, with_columns
 from signalframe.sources.workspace import materialize
 
 POSITION = "_position"
@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
         rows_before += size
     position = f"{POSITION} + array({', '.join(f'{shift}L' for shift in shifts)})[{_SLICE}]"
     numbered = with_columns(sliced, {POSITION: position}).drop(_SLICE)
-    return Numbered(numbered, rows_before // len(shifts) + 1)
+    return Numbered(numbered, rows_before // shuffle_partitions(rows) + 1)
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 def with_columns(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the existing ones."""
-    columns = {name: f"`{name}`" for name in rows.columns}
-    columns.update({name: f"{formula} AS `{name}`" for name, formula in formulas.items()})
-    return rows.selectExpr(*columns.values())
+    kept = {name: f"`{name}`" for name in rows.columns}
+    given = {name: f"{formula} AS `{name}`" for name, formula in formulas.items()}
+    return rows.selectExpr(*(kept | given).values()) if kept.keys() & given else rows.selectExpr("*", *given.values())
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], formulas: Mapping[str, str]) -> DataFrame:
@@ -18,6 +18,19 @@ def aggregate(rows: DataFrame, keys: Sequence[str], formulas: Mapping[str, str])
     return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, key: str = "fund_id") -> DataFrame:
+    """Partition by ``key`` at the session's full width, ahead of window formulas.
+
+    Adaptive execution sizes partitions by their bytes. A price row is a dozen bytes but costs hundreds of frame
+    updates, so left to itself it would pack that work into far too few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows), key)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``precedence``.
 
@@ -34,6 +47,20 @@ def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataF
 
     Unlike ``DataFrame.unpivot`` this keeps the partitioning, so grouping by fund afterwards needs no shuffle.
     """
+    return _name_features(_numbered_values(rows, keep, features), features)
+
+
+def aggregate_features(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], formulas: Mapping[str, str]
+) -> DataFrame:
+    """One row per group and ``feature``, with aggregates of its ``value``. Grouping by number is faster than by name."""
+    return _name_features(aggregate(_numbered_values(rows, keys, features), [*keys, "feature"], formulas), features)
+
+
+def _numbered_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*keep, f"posexplode(array({', '.join(features)})) AS (feature, value)")
+
+
+def _name_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     names = ", ".join(f"'{feature}'" for feature in features)
-    values = rows.selectExpr(*keep, f"posexplode(array({', '.join(features)})) AS (feature, value)")
-    return with_columns(values, {"feature": f"array({names})[feature]"})
+    return with_columns(rows, {"feature": f"array({names})[feature]"})

@@ -11,7 +11,7 @@ from signalframe.functions.windows import DAILY
 from signalframe.operators.history import DAY_KEY, current_prices, prices_as_known
 from signalframe.operators.incremental import first_updates, keep_recent, recompute_since
 from signalframe.operators.indicators import LOOKBACK
-from signalframe.operators.relational import with_columns
+from signalframe.operators.relational import spread, with_columns
 from signalframe.operators.signals import signal_table
 
 
@@ -20,7 +20,7 @@ def signals_as_known(fetches: DataFrame, cutoffs: Sequence[date], rules: Rules)
     versions = DAILY.split_by("cutoff_date")
     recent = keep_recent(prices_as_known(fetches, cutoffs), LOOKBACK + 1, series=versions)
     then = with_columns(signal_table(recent, versions, rules), {"next_date": versions.lead("price_date")})
-    now = signal_table(current_prices(fetches), rules=rules).selectExpr(
+    now = signal_table(spread(current_prices(fetches)), rules=rules).selectExpr(
         *DAY_KEY, "buy AS final_buy", "buy_reason AS final_reason"
     )
     compared = then.where("next_date IS NULL").join(now, DAY_KEY)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.numeric import TOLERANCE, number
 from signalframe.functions.windows import DAILY
-from signalframe.operators.relational import aggregate, melt, with_columns
-
-SCALER_SCHEMA = "fund_id BIGINT, feature STRING, n_values BIGINT, mean DOUBLE, scale DOUBLE"
+from signalframe.operators.relational import aggregate, aggregate_features
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = DAILY.keys) -> DataFrame:
@@ -16,9 +14,10 @@ def fit_scaler(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = D
 
     A constant feature gets the scale 1, and one without values null statistics.
     """
-    return aggregate(
-        melt(rows, keys, features),
-        [*keys, "feature"],
+    return aggregate_features(
+        rows,
+        keys,
+        features,
         {
             "n_values": "count(value)",
             "mean": "avg(value)",
@@ -32,11 +31,6 @@ def apply_scaler(
 ) -> DataFrame:
     """Replace ``features`` with their standard scores. Rows of unknown keys go, unless ``how`` is ``left``."""
     by_key = aggregate(scaler, keys, {"fitted": "map_from_entries(collect_list((feature, (mean, scale))))"})
-    names = ", ".join(f"'{feature}'" for feature in features)
-    statistics = by_key.selectExpr(
-        *keys,
-        f"transform(array({names}), name -> fitted[name].mean) AS _means",
-        f"transform(array({names}), name -> fitted[name].scale) AS _scales",
-    )
-    scores = {feature: f"({feature} - _means[{index}]) / _scales[{index}]" for index, feature in enumerate(features)}
-    return with_columns(rows.join(statistics, list(keys), how), scores).selectExpr(*rows.columns)
+    statistics = by_key.selectExpr(*keys, *(f"fitted['{name}'] AS _{name}" for name in features))
+    scores = {name: f"({name} - _{name}.mean) / _{name}.scale AS {name}" for name in features}
+    return rows.join(statistics, list(keys), how).selectExpr(*(scores.get(name, name) for name in rows.columns))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.operators.relational import aggregate
+from signalframe.operators.relational import aggregate, shuffle_partitions
 
 
 def salted_join(
@@ -17,7 +17,7 @@ def salted_join(
     than there are shuffle partitions can exceed one partition's fair share, which bounds the broadcast list.
     """
     keys = list(keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     sizes = aggregate(rows, keys, {"size": "count(*)"}).where(f"size > {rows_per_salt}")
     busiest = sizes.orderBy(F.desc("size"), *keys).limit(partitions)
     salts = F.broadcast(busiest.selectExpr(*keys, f"least(ceil(size / {rows_per_salt}), {partitions}) AS _salts"))

@@ -57,5 +57,5 @@ def injected_drift_detection(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Find out, per fund, how large a share of its prices must drift for the drift test to notice."""
-    prices = inputs.prices(spark, data_dir)
+    prices = inputs.histories(spark, data_dir)
     return drift.detection_power(prices, percents, multiplier, seed, settings.monitoring.ks_coefficient)

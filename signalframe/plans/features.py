@@ -9,10 +9,11 @@ from signalframe.operators.features import MODEL_INPUTS, SCALED_COLUMNS, UNUSED_
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.incremental import days_after, recompute_since
 from signalframe.operators.indicators import LOOKBACK, add_indicators
+from signalframe.operators.relational import spread
 from signalframe.operators.scaling import apply_scaler, fit_scaler
 from signalframe.plans import inputs
 from signalframe.sources.tables import read_table
-from signalframe.sources.workspace import Workspace
+from signalframe.sources.workspace import Workspace, materialize
 
 SCALER = "scaler"
 TRAINING_DATASET = "training_dataset"
@@ -20,7 +21,7 @@ TRAINING_DATASET = "training_dataset"
 
 def technical_features(spark: SparkSession, data_dir: str, *, horizon: int = 7) -> DataFrame:
     """Compute the ten technical features of one horizon for every fund and day."""
-    return add_features(inputs.prices(spark, data_dir).drop("original_label"), horizons=[horizon])
+    return add_features(inputs.histories(spark, data_dir).drop("original_label"), horizons=[horizon])
 
 
 def multi_horizon_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,7 +40,7 @@ def align_feature_sets(
     workspace = Workspace(spark, output_dir)
 
     def store(prices: DataFrame, horizon: int) -> DataFrame:
-        features = add_features(prices, horizons=[horizon]).drop("original_label", "navpu_value")
+        features = add_features(spread(prices), horizons=[horizon]).drop("original_label", "navpu_value")
         return workspace.save(features, f"features_{horizon}d")
 
     updated = inputs.merged_prices(spark, data_dir).where(f"price_date >= {day(settings.ingestion.start)}")
@@ -92,7 +93,7 @@ def training_dataset(
     Funds too short to have a train row are left out, as there is nothing to scale them by.
     """
     workspace = Workspace(spark, output_dir)
-    split = inputs.split_features(spark, data_dir, settings)
+    split = materialize(inputs.split_features(spark, data_dir, settings))
     return write_training_dataset(split, write_scaler(split, workspace), workspace)
 
 

@@ -7,6 +7,7 @@ from signalframe.functions.text import day
 from signalframe.operators.features import add_features
 from signalframe.operators.history import current_prices
 from signalframe.operators.monitoring import usable_predictions
+from signalframe.operators.relational import spread
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import split_in_time
 from signalframe.sources.tables import read_table
@@ -19,6 +20,11 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_prices(read_table(spark, data_dir, "nav_prices"))
 
 
+def histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current prices, partitioned by fund for the window formulas."""
+    return spread(prices(spark, data_dir))
+
+
 def merged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current prices once ``price_updates`` is taken into account."""
     return current_prices(read_table(spark, data_dir, "nav_prices"), read_table(spark, data_dir, "price_updates"))
@@ -30,7 +36,7 @@ def price_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> P
 
 
 def signals(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return signal_table(prices(spark, data_dir), rules=settings.rules)
+    return signal_table(histories(spark, data_dir), rules=settings.rules)
 
 
 def features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -18,7 +18,7 @@ def latest_signals(spark: SparkSession, data_dir: str, *, settings: Settings = D
 
     Every month's first row is a buy, so only a fund's last month and its warm-up need to be computed.
     """
-    recent = keep_recent(inputs.prices(spark, data_dir), _LONGEST_MONTH + LOOKBACK)
+    recent = keep_recent(inputs.histories(spark, data_dir), _LONGEST_MONTH + LOOKBACK)
     return screens.latest_signals(signal_table(recent, rules=settings.rules), read_table(spark, data_dir, "funds"))
 
 
@@ -63,4 +63,4 @@ def crossover_parameter_sweep(
     long_frames: tuple[int, ...] = (30, 90),
 ) -> DataFrame:
     """Try the crossover rule with other pairs of moving averages and compare the returns that follow."""
-    return backtests.crossover_sweep(inputs.prices(spark, data_dir), short_frames, long_frames)
+    return backtests.crossover_sweep(inputs.histories(spark, data_dir), short_frames, long_frames)

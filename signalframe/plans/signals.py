@@ -7,6 +7,7 @@ from signalframe.functions.windows import Series
 from signalframe.operators import intraday
 from signalframe.operators.history import DAY_KEY, undated
 from signalframe.operators.indicators import add_indicators, rsi_zone
+from signalframe.operators.relational import spread
 from signalframe.operators.signals import RULE_NAMES, add_signals, signal_table
 from signalframe.plans import inputs
 from signalframe.plans.prices import date_range_scan
@@ -29,31 +30,31 @@ def buy_signals(
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's previous price, its difference from it, and its relative change over 1, 7 and 30 rows."""
     changes = ("previous_price", "price_diff", "price_change", "price_change_7d", "price_change_30d")
-    return add_indicators(inputs.prices(spark, data_dir)).select(*DAY_KEY, "navpu_value", *changes)
+    return add_indicators(inputs.histories(spark, data_dir)).select(*DAY_KEY, "navpu_value", *changes)
 
 
 def rolling_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full-frame moving averages, support and resistance that the rules compare prices with."""
     levels = ("ma_7", "ma_30", "ma_90", "low_30", "high_30")
-    return add_indicators(inputs.prices(spark, data_dir)).select(*DAY_KEY, "navpu_value", *levels)
+    return add_indicators(inputs.histories(spark, data_dir)).select(*DAY_KEY, "navpu_value", *levels)
 
 
 def relative_strength(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the relative strength index with its mean gain and loss, and mark oversold and overbought days."""
-    return add_indicators(inputs.prices(spark, data_dir)).selectExpr(
+    return add_indicators(inputs.histories(spark, data_dir)).selectExpr(
         *DAY_KEY, "avg_gain", "avg_loss", "rsi", f"{rsi_zone(settings.rules)} AS rsi_zone"
     )
 
 
 def rule_flags(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each of the six rules as a flag of its own, beside the strength and advice they add up to."""
-    flagged = add_signals(inputs.prices(spark, data_dir), rules=settings.rules)
+    flagged = add_signals(inputs.histories(spark, data_dir), rules=settings.rules)
     return flagged.select(*DAY_KEY, *RULE_NAMES, "buy_strength", "buy")
 
 
 def requested_range_signals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute signals for every request as if its date range were the fund's whole history."""
-    ranges = date_range_scan(spark, data_dir, settings=settings)
+    ranges = spread(date_range_scan(spark, data_dir, settings=settings), "request_id")
     return signal_table(ranges, Series(keys=("request_id",)), settings.rules)
 
 

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.config import DEFAULTS, Settings
 from signalframe.models import baselines
 from signalframe.models.blocks import TrainingBlocks
+from signalframe.models.linear import LinearModel
 from signalframe.models.logistic import LogisticFit, fit_logistic
 from signalframe.models.per_fund import FundModels, accuracy_per_fund
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS
@@ -19,7 +19,7 @@ from signalframe.operators import trials
 from signalframe.operators.features import MODEL_INPUTS, add_features
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.metrics import meets_threshold
-from signalframe.operators.relational import aggregate
+from signalframe.operators.relational import aggregate, spread
 from signalframe.operators.scaling import apply_scaler, fit_scaler
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import TEST, TRAIN, split_in_time
@@ -43,7 +43,10 @@ def train_logistic(
     """Fit the baseline logistic classifier on all funds' train rows, save it, and score the test rows with it."""
     folder = Workspace(spark, output_dir).folder("logistic")
     rows = _standardized(spark, data_dir, folder, settings)
-    return _fit_and_classify(baselines.logistic_regression(rows.where(TRAIN), c), rows, folder)
+    with TrainingBlocks(rows.where(TRAIN), MODEL_INPUTS) as blocks:
+        [fitted] = fit_logistic(blocks, [LogisticFit(c)])
+    model = LinearModel.from_table(folder.save(fitted.to_table(spark), "model"))
+    return model.score(rows.where(TEST)).select(*_TEST_PREDICTIONS)
 
 
 def train_boosted_trees(
@@ -59,7 +62,8 @@ def train_boosted_trees(
     folder = Workspace(spark, output_dir).folder("boosted_trees")
     rows = _standardized(spark, data_dir, folder, settings)
     estimator = baselines.boosted_trees(rows.where(TRAIN), trees, depth, settings.training.seed)
-    return _fit_and_classify(estimator, rows, folder)
+    model = baselines.fit_and_store(estimator, rows.where(TRAIN), folder.path("model"))
+    return baselines.classify(model, rows.where(TEST)).select(*_TEST_PREDICTIONS)
 
 
 def forward_return_model(
@@ -133,7 +137,7 @@ def triggered_retraining(
     run = Run(Workspace(spark, output_dir), run_id)
     decisions = drift_monitoring_run(spark, data_dir, run.workspace.root, settings=settings)
     flagged = run.folder.save(decisions.where("retrain").select("fund_id", "reason"), "flagged_funds")
-    prices = inputs.merged_prices(spark, data_dir).join(flagged, "fund_id", "left_semi")
+    prices = spread(inputs.merged_prices(spark, data_dir).join(flagged, "fund_id", "left_semi"))
     features = add_features(signal_table(prices, rules=settings.rules))
     rows = _stored_for_training(split_in_time(features, settings.training.train_share))
     models = FundModels.fit(rows.where(TRAIN), run.folder.save)
@@ -182,8 +186,3 @@ def _standardized(spark: SparkSession, data_dir: str, folder: Workspace, setting
     """Train and test rows with standardized inputs. The scaler is saved in ``folder``, to go with the model."""
     rows = _stored_for_training(inputs.split_features(spark, data_dir, settings))
     return apply_scaler(rows, folder.save(fit_scaler(rows.where(TRAIN), MODEL_INPUTS), "scaler"), MODEL_INPUTS)
-
-
-def _fit_and_classify(estimator: Estimator, rows: DataFrame, folder: Workspace) -> DataFrame:
-    model = baselines.fit_and_store(estimator, rows.where(TRAIN), folder.path("model"))
-    return baselines.classify(model, rows.where(TEST)).select(*_TEST_PREDICTIONS)

@@ -11,6 +11,10 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM interprets methods above 8000 bytes, which the widest feature projections would exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One pass over the features generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every start of a stream would compile all its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Capturing a Python call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,8 +29,10 @@ class Workspace:
 
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a Parquet table and return it as stored."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        # Computed doubles hardly ever repeat, and trying to build dictionaries of them doubles the time of a write.
+        options = {f"parquet.enable.dictionary#{column}": False for column, kind in rows.dtypes if kind == "double"}
+        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
+        rows.write.mode("overwrite").options(**options).parquet(self.path(name), partitionBy=list(partition_by) or None)
         stored = self.load(name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 

@@ -16,7 +16,7 @@ from signalframe.operators.features import add_features
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.incremental import days_after, first_updates
 from signalframe.operators.monitoring import accuracy_by, retrain_decisions, usable_predictions
-from signalframe.operators.relational import aggregate
+from signalframe.operators.relational import aggregate, spread
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import TEST, TRAIN, split_in_time
 from signalframe.sources.keyed_table import KeyedTable
@@ -74,7 +74,7 @@ class RetrainingLoop:
             return
         work = self._workspace.folder("loop_batch")
         funds = work.save(self._touched_funds(updates, reports), "funds")
-        prices = self._store.prices().join(funds, "fund_id", "left_semi")
+        prices = spread(self._store.prices().join(funds, "fund_id", "left_semi"))
         features = work.save(add_features(signal_table(prices, rules=self._settings.rules)), "features")
         self._serve(features, funds, updates)
         findings = work.save(self._watch(features, funds), "findings")
