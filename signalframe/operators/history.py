@@ -93,18 +93,19 @@ def add_change_kind(after: DataFrame, before: DataFrame, updates: DataFrame) ->
     return after.join(touched, DAY_KEY, "left").selectExpr(*after.columns, f"{kind} AS change_kind")
 
 
-def prices_as_known(fetches: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """The history as it stood when each ``cutoff_date`` began.
+def price_versions(fetches: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Each day's prices that were current when a cutoff day began, or are now.
 
-    All cutoffs come from one aggregation, and the rows are multiplied only after their last shuffle.
+    ``cutoff_dates`` lists the cutoffs at which a version held, and ``is_final`` marks today's. Only the last fetch
+    between two cutoffs can ever have been current, so the others go before the first shuffle.
     """
-    versions = ", ".join(
-        f"max_by(named_struct('cutoff_date', {day(cutoff)}, 'navpu_value', navpu_value), (fetched_at, row_id)) "
-        f"FILTER (WHERE CAST(fetched_at AS DATE) < {day(cutoff)})"
-        for cutoff in cutoffs
-    )
-    days = aggregate(dated_fetches(fetches), DAY_KEY, {"versions": f"array({versions})"})
-    return spread(days).selectExpr(*DAY_KEY, "inline(versions)").where("cutoff_date IS NOT NULL")
+    days = sorted(set(cutoffs))
+    passed = " + ".join(f"int(CAST(fetched_at AS DATE) >= {day(cutoff)})" for cutoff in days)
+    periods = with_columns(dated_fetches(fetches), {"period": passed})
+    versions = spread(latest_per_key(periods, [*DAY_KEY, "period"], FETCH_PRECEDENCE))
+    replaced = with_columns(versions, {"next_period": Series(tuple(DAY_KEY), ("period",)).lead("period")})
+    held = f"slice(array({', '.join(map(day, days))}), period + 1, coalesce(next_period, {len(days)}) - period)"
+    return replaced.selectExpr(*DAY_KEY, "navpu_value", f"{held} AS cutoff_dates", "next_period IS NULL AS is_final")
 
 
 def revisions(fetches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.text import day
 from signalframe.functions.windows import Series
-from signalframe.operators.relational import with_columns
+from signalframe.operators.relational import spread, with_columns
 from signalframe.operators.skew import salted_join
 
 # A request can return a whole history, while a prediction matches a single row.
@@ -33,7 +33,7 @@ def as_of(events: DataFrame, daily: DataFrame, event_id: str, time: str, columns
     The search runs over the distinct days with events, which the calendar bounds, and not over the events.
     """
     dated = with_columns(events, {"_day": f"CAST({time} AS DATE)"})
-    questions = dated.select("fund_id", "_day").distinct().selectExpr("*", "true AS asked")
+    questions = spread(dated.select("fund_id", "_day").distinct()).selectExpr("*", "true AS asked")
     answers = daily.selectExpr(
         "fund_id", "price_date AS _day", "false AS asked", f"struct(price_date, {', '.join(columns)}) AS in_force"
     )

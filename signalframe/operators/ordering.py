@@ -54,18 +54,20 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, counts: Seq
 def sliced_running_totals(rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
     """``running_totals`` for groups of any size.
 
-    A group is cut into slices along its order. Each slice adds up its own rows and starts from the total of the
-    slices before it, so no task sees more of a group than one slice, or one row per slice.
+    A group is cut into slices along its order. Each slice is given an opening row that holds the sums of the slices
+    before it and of the whole group. So no task sees more of a group than one slice, or one row per slice.
     """
     sliced = materialize(with_columns(rows.repartitionByRange(*keys, order), {_SLICE: "spark_partition_id()"}))
-    piece = Series((*keys, _SLICE), (order,))
+    piece = Series((*keys, _SLICE), ("_own", order))
     piece_totals = aggregate(sliced, piece.keys, {count: f"sum({count})" for count in counts})
-    starts = running_totals(piece_totals, keys, _SLICE, counts).selectExpr(
-        *piece.keys,
-        *(f"running_{count} - {count} AS running_{count}" for count in counts),
-        *(f"total_{count}" for count in counts),
+    openings = with_columns(
+        running_totals(piece_totals, keys, _SLICE, counts),
+        {"_own": "false"} | {count: f"running_{count} - {count}" for count in counts},
     )
-    return with_columns(
-        sliced.join(starts, list(piece.keys)),
-        {f"running_{count}": f"running_{count} + {piece.running(f'sum({count})')}" for count in counts},
-    ).drop(_SLICE)
+    opened = with_columns(sliced, {"_own": "true"}).unionByName(openings, allowMissingColumns=True)
+    summed = with_columns(
+        opened.repartitionById(shuffle_partitions(rows), _SLICE),
+        {f"running_{count}": piece.running(f"sum({count})") for count in counts}
+        | {f"total_{count}": piece.forward_fill(f"total_{count}") for count in counts},
+    )
+    return summed.where("_own").drop("_own", _SLICE)

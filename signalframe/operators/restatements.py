@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from signalframe.config import Rules
 from signalframe.functions.windows import DAILY
-from signalframe.operators.history import DAY_KEY, current_prices, prices_as_known
-from signalframe.operators.incremental import first_updates, keep_recent, recompute_since
+from signalframe.operators.history import DAY_KEY, current_prices, price_versions
+from signalframe.operators.incremental import first_days, keep_recent, recompute_since
 from signalframe.operators.indicators import LOOKBACK
 from signalframe.operators.relational import spread, with_columns
 from signalframe.operators.signals import signal_table
@@ -17,19 +17,22 @@ from signalframe.operators.signals import signal_table
 
 def signals_as_known(fetches: DataFrame, cutoffs: Sequence[date], rules: Rules) -> DataFrame:
     """Each fund's newest signal as it stood when each cutoff day began, beside today's version of that signal."""
-    versions = DAILY.split_by("cutoff_date")
-    recent = keep_recent(prices_as_known(fetches, cutoffs), LOOKBACK + 1, series=versions)
-    then = with_columns(signal_table(recent, versions, rules), {"next_date": versions.lead("price_date")})
-    now = signal_table(spread(current_prices(fetches)), rules=rules).selectExpr(
+    versions = price_versions(fetches, cutoffs)
+    known = versions.selectExpr(*DAY_KEY, "navpu_value", "explode(cutoff_dates) AS cutoff_date")
+    per_cutoff = DAILY.split_by("cutoff_date")
+    recent = keep_recent(known, LOOKBACK + 1, series=per_cutoff)
+    then = with_columns(signal_table(recent, per_cutoff, rules), {"next_date": per_cutoff.lead("price_date")})
+    now = signal_table(versions.where("is_final"), rules=rules).selectExpr(
         *DAY_KEY, "buy AS final_buy", "buy_reason AS final_reason"
     )
     compared = then.where("next_date IS NULL").join(now, DAY_KEY)
-    return compared.select("cutoff_date", *DAY_KEY, "navpu_value", "rsi", "buy", "buy_reason", "final_buy", "final_reason")
+    advice = ("navpu_value", "rsi", "buy", "buy_reason")
+    return compared.select("cutoff_date", *DAY_KEY, *advice, "final_buy", "final_reason")
 
 
 def overturned_signals(fetches: DataFrame, updates: DataFrame, rules: Rules) -> DataFrame:
     """The published days whose advice or reasons ``updates`` change. Advice never depends on later prices."""
-    starts = first_updates(updates)
+    starts = first_days(updates)
     affected = fetches.join(starts, "fund_id", "left_semi")
 
     def advice(prices: DataFrame, version: str) -> DataFrame:

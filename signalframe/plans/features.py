@@ -1,5 +1,7 @@
 """Technical features, and the cleaned, split and standardized tables that models train on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.config import DEFAULTS, Settings
@@ -13,7 +15,7 @@ from signalframe.operators.relational import spread
 from signalframe.operators.scaling import apply_scaler, fit_scaler
 from signalframe.plans import inputs
 from signalframe.sources.tables import read_table
-from signalframe.sources.workspace import Workspace, materialize
+from signalframe.sources.workspace import Workspace, cached
 
 SCALER = "scaler"
 TRAINING_DATASET = "training_dataset"
@@ -92,9 +94,8 @@ def training_dataset(
 
     Funds too short to have a train row are left out, as there is nothing to scale them by.
     """
-    workspace = Workspace(spark, output_dir)
-    split = materialize(inputs.split_features(spark, data_dir, settings))
-    return write_training_dataset(split, write_scaler(split, workspace), workspace)
+    with cached(inputs.split_features(spark, data_dir, settings)) as split:
+        return write_training_dataset(split, Workspace(spark, output_dir))
 
 
 def tick_features(spark: SparkSession, data_dir: str, *, horizon: int = 30) -> DataFrame:
@@ -107,11 +108,14 @@ def tick_split_scaling(spark: SparkSession, data_dir: str, *, settings: Settings
     return intraday.split_and_scale(read_table(spark, data_dir, "price_ticks"), settings.training.train_share)
 
 
-def write_scaler(split: DataFrame, workspace: Workspace) -> DataFrame:
-    return workspace.save(fit_scaler(split.where(splitting.TRAIN), SCALED_COLUMNS), SCALER)
+def write_scaler(split: DataFrame, workspace: Workspace, columns: Sequence[str] = SCALED_COLUMNS) -> DataFrame:
+    return workspace.save(fit_scaler(split.where(splitting.TRAIN), columns), SCALER)
 
 
-def write_training_dataset(split: DataFrame, scaler: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the scaled rows with the train and the test table as partitions."""
-    scaled = apply_scaler(split.drop(UNUSED_FEATURE, "row_index"), scaler, SCALED_COLUMNS)
+def write_training_dataset(split: DataFrame, workspace: Workspace, columns: Sequence[str] = SCALED_COLUMNS) -> DataFrame:
+    """Store the scaler, then the scaled rows with the train and the test table as partitions.
+
+    ``split`` is read twice. If it is cached while partitioned by fund, its wide rows are never shuffled.
+    """
+    scaled = apply_scaler(split.drop(UNUSED_FEATURE, "row_index"), write_scaler(split, workspace, columns), columns)
     return workspace.save(scaled, TRAINING_DATASET, partition_by=["split"])

@@ -9,7 +9,7 @@ from signalframe.operators.history import current_prices
 from signalframe.operators.monitoring import usable_predictions
 from signalframe.operators.relational import spread
 from signalframe.operators.signals import signal_table
-from signalframe.operators.splitting import split_in_time
+from signalframe.operators.splitting import held_out_features, split_in_time
 from signalframe.sources.tables import read_table
 from signalframe.sources.workspace import Workspace
 from signalframe.stores import PriceStore
@@ -47,6 +47,10 @@ def split_features(spark: SparkSession, data_dir: str, settings: Settings) -> Da
     return split_in_time(features(spark, data_dir, settings), settings.training.train_share)
 
 
+def held_out(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return held_out_features(signals(spark, data_dir, settings), settings.training.train_share)
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of ``prediction_log``."""
     return usable_predictions(read_table(spark, data_dir, "prediction_log"))

@@ -9,7 +9,7 @@ from signalframe.models.linear import compare_models, production_model, score_wi
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS, as_scored
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.metrics import CONFUSION_RATIOS, evaluate, meets_threshold
-from signalframe.operators.splitting import TEST
+from signalframe.operators.relational import spread
 from signalframe.plans import inputs
 from signalframe.runs import Run
 from signalframe.sources.tables import read_table
@@ -38,9 +38,9 @@ def validate_model(
     """Validate the production model on each fund's test rows. A missed accuracy gate warns and never fails the job."""
     run, threshold = Run(Workspace(spark, output_dir), run_id), settings.monitoring.accuracy_threshold
     model = production_model(read_table(spark, data_dir, "model_registry"))
-    scored = score_with(model, inputs.split_features(spark, data_dir, settings).where(TEST))
+    scored = score_with(model, inputs.held_out(spark, data_dir, settings))
     predictions = run.record(scored.select(*DAY_KEY, "model_id", LABEL, *PREDICTION_COLUMNS), "validation_predictions")
-    metrics = evaluate(as_scored(predictions).repartition("fund_id"), ["fund_id", "model_id"]).selectExpr(
+    metrics = evaluate(spread(as_scored(predictions)), ["fund_id", "model_id"]).selectExpr(
         "fund_id",
         "model_id",
         "n_rows AS n_test",
@@ -57,5 +57,5 @@ def validate_model(
 
 def compare_registered_models(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Evaluate all registered models on the same pooled test rows, against the one in production."""
-    test = inputs.split_features(spark, data_dir, settings).where(TEST)
+    test = inputs.held_out(spark, data_dir, settings)
     return compare_models(read_table(spark, data_dir, "model_registry"), test, settings.monitoring.accuracy_threshold)

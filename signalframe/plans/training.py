@@ -1,6 +1,7 @@
 """Training, tuning and comparing models. No model sees a test row, or a future return among its inputs."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from itertools import product
 
@@ -11,23 +12,22 @@ from signalframe.models import baselines
 from signalframe.models.blocks import TrainingBlocks
 from signalframe.models.linear import LinearModel
 from signalframe.models.logistic import LogisticFit, fit_logistic
-from signalframe.models.per_fund import FundModels, accuracy_per_fund
+from signalframe.models.per_fund import FundModels
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS
 from signalframe.models.tuning import tune
 from signalframe.models.walk_forward import walk_forward
 from signalframe.operators import trials
 from signalframe.operators.features import MODEL_INPUTS, add_features
 from signalframe.operators.history import DAY_KEY
-from signalframe.operators.metrics import meets_threshold
-from signalframe.operators.relational import aggregate, spread
-from signalframe.operators.scaling import apply_scaler, fit_scaler
+from signalframe.operators.relational import spread
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import TEST, TRAIN, split_in_time
 from signalframe.plans import inputs
+from signalframe.plans.features import write_training_dataset
 from signalframe.plans.monitoring import drift_monitoring_run
 from signalframe.runs import Run
 from signalframe.sources.tables import read_table, small_table
-from signalframe.sources.workspace import Workspace, materialize
+from signalframe.sources.workspace import Workspace, cached, materialize
 
 BEST_MODEL = "best_model"
 CANDIDATES = "tuning_candidates"
@@ -109,17 +109,18 @@ def walk_forward_validation(
     spark: SparkSession, data_dir: str, *, quarters: Sequence[date] = QUARTERS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate how the pooled classifier would have done if it had been retrained each quarter on the past only."""
-    rows = _stored_for_training(inputs.split_features(spark, data_dir, settings))
-    return walk_forward(rows, quarters, settings.monitoring.accuracy_threshold)
+    with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
+        return materialize(walk_forward(rows, quarters, settings.monitoring.accuracy_threshold))
 
 
 def per_fund_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and save a classifier of its own for every fund with both classes, and score the fund's test rows with it."""
-    rows = _stored_for_training(inputs.split_features(spark, data_dir, settings))
-    models = FundModels.fit(rows.where(TRAIN), Workspace(spark, output_dir).save)
-    return models.score(rows.where(TEST)).select(*_TEST_PREDICTIONS)
+    workspace = Workspace(spark, output_dir)
+    with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
+        models = FundModels.fit(rows.where(TRAIN), workspace.save)
+        return workspace.save(models.score(rows.where(TEST)).select(*_TEST_PREDICTIONS), "fund_predictions")
 
 
 def triggered_retraining(
@@ -139,22 +140,9 @@ def triggered_retraining(
     flagged = run.folder.save(decisions.where("retrain").select("fund_id", "reason"), "flagged_funds")
     prices = spread(inputs.merged_prices(spark, data_dir).join(flagged, "fund_id", "left_semi"))
     features = add_features(signal_table(prices, rules=settings.rules))
-    rows = _stored_for_training(split_in_time(features, settings.training.train_share))
-    models = FundModels.fit(rows.where(TRAIN), run.folder.save)
-    sizes = aggregate(rows, ["fund_id"], {"n_train": f"count_if({TRAIN})", "n_test": f"count_if({TEST})"})
-    accuracy = accuracy_per_fund(models.score(rows.where(TEST)), "test_accuracy")
-    gate = meets_threshold("test_accuracy", settings.monitoring.accuracy_threshold)
-    outcome = flagged.join(sizes.where("n_train > 0"), "fund_id", "left").join(accuracy, "fund_id", "left")
-    report = outcome.fillna(0, ["n_train", "n_test"]).selectExpr(
-        "fund_id",
-        "reason",
-        "IF(test_accuracy IS NULL, 'skipped', 'retrained') AS status",
-        "n_train",
-        "n_test",
-        "test_accuracy",
-        f"IF(test_accuracy IS NULL, NULL, {gate}) AS meets_threshold",
-    )
-    return run.record(report, "retraining_log")
+    with _kept_for_training(split_in_time(features, settings.training.train_share)) as rows:
+        models = FundModels.fit(rows.where(TRAIN), run.folder.save)
+        return run.record(models.report(flagged, rows, settings.monitoring.accuracy_threshold), "retraining_log")
 
 
 def select_best_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -177,12 +165,12 @@ def tune_and_store(train: DataFrame, run: Run, settings: Settings) -> DataFrame:
     return run.record(tuned.candidates, CANDIDATES)
 
 
-def _stored_for_training(split: DataFrame) -> DataFrame:
-    """Training reads the features many times, so they are computed once."""
-    return materialize(split.select(*DAY_KEY, "split", LABEL, _RETURN_TARGET, *MODEL_INPUTS))
+def _kept_for_training(split: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Compute the features once and keep them partitioned by fund, so that scaling them needs no shuffle."""
+    return cached(split.select(*DAY_KEY, "split", LABEL, _RETURN_TARGET, *MODEL_INPUTS))
 
 
 def _standardized(spark: SparkSession, data_dir: str, folder: Workspace, settings: Settings) -> DataFrame:
-    """Train and test rows with standardized inputs. The scaler is saved in ``folder``, to go with the model."""
-    rows = _stored_for_training(inputs.split_features(spark, data_dir, settings))
-    return apply_scaler(rows, folder.save(fit_scaler(rows.where(TRAIN), MODEL_INPUTS), "scaler"), MODEL_INPUTS)
+    """Train and test rows with standardized inputs, saved in ``folder`` with their scaler to go with the model."""
+    with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
+        return write_training_dataset(rows, folder, MODEL_INPUTS)

@@ -14,7 +14,7 @@ from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS
 from signalframe.operators.drift import fund_drift
 from signalframe.operators.features import add_features
 from signalframe.operators.history import DAY_KEY
-from signalframe.operators.incremental import days_after, first_updates
+from signalframe.operators.incremental import days_after, first_days
 from signalframe.operators.monitoring import accuracy_by, retrain_decisions, usable_predictions
 from signalframe.operators.relational import aggregate, spread
 from signalframe.operators.signals import signal_table
@@ -91,7 +91,7 @@ class RetrainingLoop:
         """The state of the batch's funds, with the newly reported outcomes counted in."""
         monitoring = self._settings.monitoring
         reported = accuracy_by(reports, ["fund_id"], monitoring.accuracy_threshold)
-        touched = reported.unionByName(first_updates(updates).select("fund_id"), allowMissingColumns=True)
+        touched = reported.unionByName(first_days(updates).select("fund_id"), allowMissingColumns=True)
         stored = self._state.read().join(touched, "fund_id", "left_semi")
         return aggregate(
             stored.unionByName(touched, allowMissingColumns=True),
@@ -105,7 +105,7 @@ class RetrainingLoop:
         )
 
     def _serve(self, features: DataFrame, funds: DataFrame, updates: DataFrame) -> None:
-        changed = features.join(first_updates(updates), "fund_id").where("price_date >= since").drop("since")
+        changed = features.join(first_days(updates), "fund_id").where("price_date >= since").drop("since")
         self.predictions.upsert(self._score(changed, funds))
 
     def _score(self, rows: DataFrame, funds: DataFrame) -> DataFrame:

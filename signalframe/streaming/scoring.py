@@ -7,7 +7,7 @@ from signalframe.models.linear import LinearModel, score_with
 from signalframe.models.scoring import PREDICTION_COLUMNS
 from signalframe.operators.features import add_features
 from signalframe.operators.history import DAY_KEY, FETCH_PRECEDENCE, PRICE_COLUMNS, dated_fetches
-from signalframe.operators.incremental import days_after, first_updates, keep_recent, recompute_since
+from signalframe.operators.incremental import days_after, first_days, keep_recent, recompute_since
 from signalframe.operators.indicators import LOOKBACK, add_indicators
 from signalframe.operators.relational import latest_per_key
 from signalframe.sources.keyed_table import KeyedTable
@@ -36,6 +36,6 @@ class NewDayScorer:
             self._new_days.merge(new_days, FETCH_PRECEDENCE)
             prices = self._recent.select(*PRICE_COLUMNS).union(self._new_days.read().select(*PRICE_COLUMNS))
             inputs = recompute_since(
-                prices, first_updates(new_days), lambda rows: add_features(add_indicators(rows)), before=LOOKBACK
+                prices, first_days(new_days), lambda rows: add_features(add_indicators(rows)), before=LOOKBACK
             )
             self.predictions.upsert(score_with(self._model, inputs).select(*DAY_KEY, "model_id", *PREDICTION_COLUMNS))
