@@ -52,4 +52,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             details = {"type": _PARSERS[(get_args(kind) or [kind])[0]], "help": "default: %(default)s"}
             if get_origin(kind) in (tuple, Sequence):
                 details["nargs"] = "+"
-        command.add_argument(flag, default=parameter.default, **details)
+        required = parameter.default is parameter.empty
+        command.add_argument(flag, required=required, default=None if required else parameter.default, **details)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from signalframe.functions.text import month_start
-from signalframe.operators.quantiles import describe, sketch_quantiles
-from signalframe.operators.relational import aggregate, melt
+from signalframe.operators.quantiles import describe, sketch, sketch_quantiles
+from signalframe.operators.relational import aggregate, melt, with_columns
 from signalframe.sources.workspace import materialize
 
 _MONTH = f"{month_start('price_date')} AS month_start"
@@ -31,14 +31,10 @@ def monthly_distribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def monthly_sketch(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per month and feature with values: their exact count and five approximate quantiles, in a single pass."""
-    sketches = aggregate(
-        rows.selectExpr(_MONTH, *features),
-        ["month_start"],
-        {
-            feature: f"struct(count({feature}) AS n, {sketch_quantiles(feature, _TRACKED_LEVELS.values())} AS levels)"
-            for feature in features
-        },
+    sketches = aggregate(rows.selectExpr(_MONTH, *features), ["month_start"], {name: sketch(name) for name in features})
+    estimated = with_columns(
+        melt(sketches, ["month_start"], features).where("value.n > 0"),
+        {"levels": sketch_quantiles("value", _TRACKED_LEVELS.values())},
     )
-    quantiles = (f"value.levels[{index}] AS {name}" for index, name in enumerate(_TRACKED_LEVELS))
-    described = melt(sketches, ["month_start"], features).where("value.n > 0")
-    return described.selectExpr("month_start", "feature", "value.n AS n_values", *quantiles)
+    quantiles = (f"levels[{index}] AS {name}" for index, name in enumerate(_TRACKED_LEVELS))
+    return estimated.selectExpr("month_start", "feature", "value.n AS n_values", *quantiles)

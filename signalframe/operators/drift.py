@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from signalframe.functions.numeric import holds, number, ratio, rounded, uniform_draw
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.ordering import running_totals, sliced_running_totals
-from signalframe.operators.quantiles import sketch_points
+from signalframe.operators.quantiles import sketch, sketch_points
 from signalframe.operators.relational import aggregate, aggregate_features, melt, with_columns
 from signalframe.sources.tables import small_table
 
@@ -27,36 +27,28 @@ def fund_drift(rows: DataFrame, features: Sequence[str], is_current: str, coeffi
 
 
 def pooled_drift(rows: DataFrame, features: Sequence[str], is_current: str, coefficient: float) -> DataFrame:
-    """Test each feature exactly with all funds pooled. Every feature gets a row, even without values."""
+    """Test each feature exactly with all funds pooled."""
     samples = melt(rows, [f"{is_current} AS is_current"], features)
-    tested = small_table(rows.sparkSession, zip(features), "feature STRING").join(
-        _distance(samples, ["feature"], sliced_running_totals), "feature", "left"
-    )
-    return _add_verdict(tested.fillna(0, ["n_baseline", "n_current"]), coefficient)
+    distances = _distance(samples, ["feature"], sliced_running_totals)
+    return _add_verdict(_for_every_feature(distances, features), coefficient)
 
 
 def sketched_drift(rows: DataFrame, features: Sequence[str], is_current: str, coefficient: float) -> DataFrame:
-    """``pooled_drift`` with a statistic within 0.004 of the exact one, shuffling sketches in place of values."""
-    sketches = aggregate_features(
-        with_columns(rows, {"is_current": is_current}),
-        ["is_current"],
-        features,
-        {"n": "count(value)", "points": sketch_points("value")},
-    )
-    sized = with_columns(
-        sketches,
+    """``pooled_drift`` with a statistic within about 0.004 of the exact one, shuffling sketches in place of values."""
+    marked = with_columns(rows, {"is_current": is_current})
+    sketches = with_columns(
+        aggregate_features(marked, ["is_current"], features, {"summary": sketch("value")}),
         {
-            "baseline_size": "sum(IF(is_current, 0, n)) OVER (PARTITION BY feature)",
-            "current_size": "sum(IF(is_current, n, 0)) OVER (PARTITION BY feature)",
+            "baseline_size": "sum(IF(is_current, 0, summary.n)) OVER (PARTITION BY feature)",
+            "current_size": "sum(IF(is_current, summary.n, 0)) OVER (PARTITION BY feature)",
         },
     )
     keys = ["feature", "baseline_size", "current_size"]
-    stand_ins = sized.selectExpr(*keys, "is_current", "explode_outer(points) AS value")
+    stand_ins = sketches.selectExpr(*keys, "is_current", f"explode({sketch_points('summary')}) AS value")
     distances = _distance(stand_ins, keys, running_totals).selectExpr(
         "feature", "baseline_size AS n_baseline", "current_size AS n_current", "ks_statistic"
     )
-    tested = small_table(rows.sparkSession, zip(features), "feature STRING").join(distances, "feature", "left")
-    return _add_verdict(tested.fillna(0, ["n_baseline", "n_current"]), coefficient).drop("critical_value")
+    return _add_verdict(_for_every_feature(distances, features), coefficient).drop("critical_value")
 
 
 def detection_power(
@@ -106,6 +98,12 @@ def _distance(samples: DataFrame, keys: Sequence[str], totals: Callable[..., Dat
     )
 
 
+def _for_every_feature(distances: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A feature without values still gets its row."""
+    names = small_table(distances.sparkSession, zip(features), "feature STRING")
+    return names.join(distances, "feature", "left").fillna(0, ["n_baseline", "n_current"])
+
+
 def _add_verdict(distances: DataFrame, coefficient: float) -> DataFrame:
     spread = ratio("n_baseline + n_current", "double(n_baseline) * n_current")
     return distances.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from signalframe.functions.numeric import growth, holds, ratio, relative_gap
 from signalframe.functions.windows import DAILY, Series
 from signalframe.operators.relational import with_columns
-from signalframe.operators.signals import FUTURE_RETURNS, MAIN_INDICATORS
+from signalframe.operators.signals import MAIN_INDICATORS
 
 HORIZONS = (3, 7, 14, 21, 30)
 
@@ -34,11 +34,8 @@ def feature_names(horizons: Sequence[int] = HORIZONS) -> list[str]:
     return [f"{kind}_{rows}d" for rows in horizons for kind in FEATURE_KINDS]
 
 
-_TRAINED_FEATURES = tuple(name for name in feature_names() if name != UNUSED_FEATURE)
-
-# Training tables scale the future returns too, but no model may see them.
-SCALED_COLUMNS = (*MAIN_INDICATORS, *FUTURE_RETURNS, *_TRAINED_FEATURES)
-MODEL_INPUTS = (*MAIN_INDICATORS, *_TRAINED_FEATURES)
+# Training tables hold the future returns too, but no model may see them.
+MODEL_INPUTS = (*MAIN_INDICATORS, *(name for name in feature_names() if name != UNUSED_FEATURE))
 
 
 def add_features(prices: DataFrame, series: Series = DAILY, horizons: Sequence[int] = HORIZONS) -> DataFrame:

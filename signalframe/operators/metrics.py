@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.numeric import holds, number, ratio, rounded
 from signalframe.operators.ordering import running_totals, sliced_running_totals
-from signalframe.operators.quantiles import sketch_points
+from signalframe.operators.quantiles import sketch, sketch_points
 from signalframe.operators.relational import aggregate, with_columns
 
 DECISION_THRESHOLD = 0.5
 
-# `evaluate` ranks scores at this precision, which leaves a group about a million distinct ones at most.
-SCORE_DECIMALS = 6
-
 
 def predicted_class(score: str) -> str:
     return f"int({score} >= {number(DECISION_THRESHOLD)})"
@@ -43,18 +40,19 @@ def meets_threshold(accuracy: str, threshold: float) -> str:
     return holds(f"{accuracy} >= {number(threshold)}")
 
 
-def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n_rows``, the confusion counts and their ratios, and ``roc_auc`` on scores of six decimals."""
+def evaluate(scored: DataFrame, keys: Sequence[str], decimals: int = 6) -> DataFrame:
+    """Per group: ``n_rows``, the confusion counts and their ratios, and ``roc_auc``.
+
+    The area ranks scores rounded to ``decimals``, which bounds the distinct scores of a group however large it is.
+    """
     by_score = aggregate(
-        with_columns(scored, {"level": rounded("score", SCORE_DECIMALS)}),
+        with_columns(scored, {"level": rounded("score", decimals)}),
         [*keys, "level"],
         CONFUSION_CELLS | _CLASS_COUNTS,
     )
-    totals = aggregate(
-        running_totals(by_score, keys, "level", ["negatives"]),
-        keys,
-        {"n_rows": "sum(positives + negatives)", **{cell: f"sum({cell})" for cell in CONFUSION_CELLS}, "roc_auc": _AREA},
-    )
+    cells = {cell: f"sum({cell})" for cell in CONFUSION_CELLS}
+    ranked = running_totals(by_score, keys, "level", ["negatives"])
+    totals = aggregate(ranked, keys, {"n_rows": "sum(positives + negatives)", **cells, "roc_auc": _AREA})
     return with_columns(totals, CONFUSION_RATIOS)
 
 
@@ -64,20 +62,16 @@ def exact_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sketched_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The area within 0.004, from one quantile sketch per class, however closely the scores crowd together."""
-    sketches = aggregate(
-        scored,
-        keys,
-        {
-            "positive_size": _CLASS_COUNTS["positives"],
-            "negative_size": _CLASS_COUNTS["negatives"],
-            "by_outcome": f"array({', '.join(sketch_points(f'IF(outcome = {value}, score, NULL)') for value in (0, 1))})",
-        },
+    """The area within about 0.004, from one quantile sketch per class, however closely the scores crowd together."""
+    by_outcome = ", ".join(sketch(f"IF(outcome = {outcome}, score, NULL)") for outcome in (0, 1))
+    sketches = aggregate(scored, keys, {"summaries": f"array({by_outcome})"}).selectExpr(
+        *keys,
+        "summaries[1].n AS positive_size",
+        "summaries[0].n AS negative_size",
+        "posexplode_outer(summaries) AS (outcome, summary)",
     )
     sized_keys = [*keys, "positive_size", "negative_size"]
-    stand_ins = sketches.selectExpr(*sized_keys, "posexplode_outer(by_outcome) AS (outcome, points)").selectExpr(
-        *sized_keys, "outcome", "explode(points) AS score"
-    )
+    stand_ins = sketches.selectExpr(*sized_keys, "outcome", f"explode({sketch_points('summary')}) AS score")
     return _area_under_curve(stand_ins, sized_keys, running_totals).selectExpr(
         *keys, "positive_size AS n_positive", "negative_size AS n_negative", "roc_auc"
     )

@@ -9,26 +9,33 @@ from signalframe.operators.ordering import sliced_running_totals
 from signalframe.operators.relational import aggregate, with_columns
 from signalframe.sources.workspace import materialize
 
-# A sketched quantile's rank is off by at most this share of the values.
-SKETCH_ERROR = 0.001
+# A KLL sketch of this size takes about 50 KB, and its ranks are off by less than 0.0015 in 99 of 100 cases.
+_SKETCH_SIZE = 2_000
 
 # How many evenly spaced quantiles stand in for a sample in `sketch_points`.
-_POINTS = 500
+_POINTS = 1_000
 
-# An exact quantile is sought within this share of the ranks on either side of its level. Beyond the sketch's own
-# error that leaves at least four ranks in a group of `_NARROW_FROM` values.
-_MARGIN = 3 * SKETCH_ERROR
+# An exact quantile is sought within `_MARGIN` of the ranks on either side of its level. The edges come from
+# `approx_percentile`, whose error of one in `_EDGE_ACCURACY` ranks is guaranteed and not just likely. In a group of
+# `_NARROW_FROM` values that leaves four ranks to spare.
+_EDGE_ACCURACY = 1_000
+_MARGIN = 3 / _EDGE_ACCURACY
 _NARROW_FROM = 2_000
 
 
-def sketch_quantiles(value: str, levels: Iterable[float]) -> str:
-    """An aggregate that gives the array of approximate quantiles from mergeable sketches of bounded size."""
-    return f"approx_percentile({value}, array({', '.join(f'{level!r}D' for level in levels)}), {round(1 / SKETCH_ERROR)})"
+def sketch(value: str) -> str:
+    """An aggregate that gives a mergeable summary of bounded size: the count ``n`` and a KLL sketch."""
+    return f"struct(count({value}) AS n, kll_sketch_agg_double({value}, {_SKETCH_SIZE}) AS kll)"
 
 
-def sketch_points(value: str) -> str:
-    """An aggregate that gives a fixed number of values whose distribution is within 0.002 of the sample's everywhere."""
-    return sketch_quantiles(value, ((index + 0.5) / _POINTS for index in range(_POINTS)))
+def sketch_quantiles(summary: str, levels: Iterable[float]) -> str:
+    """The array of approximate quantiles of a ``sketch``; null if it saw no values."""
+    return f"IF({summary}.n > 0, kll_sketch_get_quantile_double({summary}.kll, {_array(levels)}), NULL)"
+
+
+def sketch_points(summary: str) -> str:
+    """A fixed number of values whose distribution is within about 0.002 of the sketched sample's everywhere."""
+    return sketch_quantiles(summary, ((index + 0.5) / _POINTS for index in range(_POINTS)))
 
 
 def describe(
@@ -42,9 +49,8 @@ def describe(
     """
     keys = list(keys)
     edges = [min(max(level + side, 0.0), 1.0) for level in sorted(levels.values()) for side in (-_MARGIN, _MARGIN)]
-    summary = materialize(
-        aggregate(values, keys, {"n_values": "count(value)", **statistics, "edges": sketch_quantiles("value", edges)})
-    )
+    brackets = f"approx_percentile(value, {_array(edges)}, {_EDGE_ACCURACY})"
+    summary = materialize(aggregate(values, keys, {"n_values": "count(value)", **statistics, "edges": brackets}))
     clamped = ", ".join(
         f"IF(value >= edges[{low}], least(value, edges[{low + 1}]), NULL)" for low in range(0, len(edges), 2)
     )
@@ -57,6 +63,10 @@ def describe(
     return summary.drop("edges").join(quantiles, keys, "left")
 
 
+def _array(levels: Iterable[float]) -> str:
+    return f"array({', '.join(f'{level!r}D' for level in levels)})"
+
+
 def _interpolated(level: float) -> str:
     rank = f"({number(level)} * (total_n - 1))"
     lower, upper = (f"min(IF(running_n > {side}({rank}), value, NULL))" for side in ("floor", "ceil"))

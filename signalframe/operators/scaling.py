@@ -9,6 +9,11 @@ from signalframe.functions.windows import DAILY
 from signalframe.operators.relational import aggregate, aggregate_features
 
 
+def scalable_columns(rows: DataFrame) -> list[str]:
+    """The measurements among the columns, which are the doubles. Keys, labels and counts are integers."""
+    return [name for name, kind in rows.dtypes if kind == "double"]
+
+
 def fit_scaler(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = DAILY.keys) -> DataFrame:
     """One row per key and feature: the count, mean and population deviation of its known values.
 

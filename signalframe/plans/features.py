@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.config import DEFAULTS, Settings
 from signalframe.functions.text import day
 from signalframe.operators import intraday, splitting
-from signalframe.operators.features import MODEL_INPUTS, SCALED_COLUMNS, UNUSED_FEATURE, add_features, align
+from signalframe.operators.features import MODEL_INPUTS, UNUSED_FEATURE, add_features, align
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.incremental import days_after, recompute_since
 from signalframe.operators.indicators import LOOKBACK, add_indicators
 from signalframe.operators.relational import spread
-from signalframe.operators.scaling import apply_scaler, fit_scaler
+from signalframe.operators.scaling import apply_scaler, fit_scaler, scalable_columns
 from signalframe.plans import inputs
 from signalframe.sources.tables import read_table
 from signalframe.sources.workspace import Workspace, cached
@@ -68,7 +68,8 @@ def scaler_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit each fund's standardization statistics on its train rows alone, and save them."""
-    return write_scaler(inputs.split_features(spark, data_dir, settings), Workspace(spark, output_dir))
+    train = inputs.split_features(spark, data_dir, settings).where(splitting.TRAIN).drop(UNUSED_FEATURE)
+    return Workspace(spark, output_dir).save(fit_scaler(train, scalable_columns(train)), SCALER)
 
 
 def scaler_reuse(
@@ -108,14 +109,12 @@ def tick_split_scaling(spark: SparkSession, data_dir: str, *, settings: Settings
     return intraday.split_and_scale(read_table(spark, data_dir, "price_ticks"), settings.training.train_share)
 
 
-def write_scaler(split: DataFrame, workspace: Workspace, columns: Sequence[str] = SCALED_COLUMNS) -> DataFrame:
-    return workspace.save(fit_scaler(split.where(splitting.TRAIN), columns), SCALER)
-
-
-def write_training_dataset(split: DataFrame, workspace: Workspace, columns: Sequence[str] = SCALED_COLUMNS) -> DataFrame:
+def write_training_dataset(split: DataFrame, workspace: Workspace, unscaled: Sequence[str] = ()) -> DataFrame:
     """Store the scaler, then the scaled rows with the train and the test table as partitions.
 
     ``split`` is read twice. If it is cached while partitioned by fund, its wide rows are never shuffled.
     """
-    scaled = apply_scaler(split.drop(UNUSED_FEATURE, "row_index"), write_scaler(split, workspace, columns), columns)
-    return workspace.save(scaled, TRAINING_DATASET, partition_by=["split"])
+    rows = split.drop(UNUSED_FEATURE, "row_index")
+    columns = [name for name in scalable_columns(rows) if name not in unscaled]
+    scaler = workspace.save(fit_scaler(rows.where(splitting.TRAIN), columns), SCALER)
+    return workspace.save(apply_scaler(rows, scaler, columns), TRAINING_DATASET, partition_by=["split"])

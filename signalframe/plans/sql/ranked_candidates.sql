@@ -7,7 +7,7 @@ WITH attempts AS (
 ), complete AS (
   SELECT fund_id, run_id, model_family, params, round(avg(fold_auc), 9) AS cv_score
   FROM attempts
-  WHERE fold BETWEEN 0 AND 4 AND fold_auc BETWEEN 0 AND 1
+  WHERE fold BETWEEN 0 AND 4 AND isfinite(fold_auc) AND fold_auc BETWEEN 0 AND 1
   GROUP BY fund_id, run_id, model_family, params
   HAVING count(*) = 5
 )

@@ -173,4 +173,4 @@ def _kept_for_training(split: DataFrame) -> AbstractContextManager[DataFrame]:
 def _standardized(spark: SparkSession, data_dir: str, folder: Workspace, settings: Settings) -> DataFrame:
     """Train and test rows with standardized inputs, saved in ``folder`` with their scaler to go with the model."""
     with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
-        return write_training_dataset(rows, folder, MODEL_INPUTS)
+        return write_training_dataset(rows, folder, unscaled=[_RETURN_TARGET])
