@@ -50,6 +50,8 @@ class Training:
             raise ValueError("train_share must lie between 0 and 1")
         if self.cv_folds < 2:
             raise ValueError("cv_folds must be at least 2")
+        if not all(1 <= depth <= 16 for depth in self.tree_depths):
+            raise ValueError("tree_depths must lie from 1 to 16")
         if self.scoring_metric not in SCORING_METRICS:
             raise ValueError(f"scoring_metric must be one of {SCORING_METRICS}")
         if not set(self.penalties) <= set(L1_SHARES):

@@ -12,7 +12,8 @@ _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 def label_date(label: str) -> str:
     """The day of a label like ``Jan 5, 2024``. Case is free and inner spaces may repeat."""
-    return f"CASE WHEN {label} RLIKE r'{_LABEL}' THEN try_to_date(regexp_replace({label}, ' +', ' '), '{LABEL_FORMAT}') END"
+    single_spaced = f"regexp_replace({label}, ' +', ' ')"
+    return f"CASE WHEN {label} RLIKE r'{_LABEL}' THEN try_to_date({single_spaced}, '{LABEL_FORMAT}') END"
 
 
 def iso_date(text: str) -> str:

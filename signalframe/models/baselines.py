@@ -15,7 +15,7 @@ from signalframe.sources.workspace import shared_folder
 def boosted_trees(train: DataFrame, trees: int, depth: int, seed: int) -> Estimator:
     """Gradient-boosted trees. MLlib cuts their growing lineage with checkpoints in the shared folder."""
     shared_folder(train.sparkSession)
-    return GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, seed=seed, checkpointInterval=10)
+    return GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
 
 
 def ridge_regression(train: DataFrame, target: str, alpha: float = 1.0) -> Estimator:

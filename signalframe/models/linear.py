@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 from math import isfinite
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +18,7 @@ from signalframe.operators.metrics import CONFUSION_CELLS, CONFUSION_RATIOS, mee
 from signalframe.operators.relational import aggregate, with_columns
 from signalframe.sources.tables import small_table
 
-_SCHEMA = "intercept DOUBLE, terms ARRAY<STRUCT<feature: STRING, center: DOUBLE, spread: DOUBLE, weight: DOUBLE>>"
+MODEL_SCHEMA = "intercept DOUBLE, terms ARRAY<STRUCT<feature: STRING, center: DOUBLE, spread: DOUBLE, weight: DOUBLE>>"
 
 # How many models are compared in one pass over the rows. It bounds the size of the generated code.
 _MODELS_PER_PASS = 32
@@ -42,24 +42,24 @@ class LinearModel:
     model_id: int | None = None
 
     @classmethod
-    def from_coefficients(cls, inputs: Sequence[str], coefficients: np.ndarray) -> "LinearModel":
+    def from_coefficients(cls, inputs: Sequence[str], coefficients: np.ndarray) -> Self:
         """The model of an intercept followed by one weight per standardized input."""
         intercept, *weights = coefficients.tolist()
         return cls(intercept, tuple(Term(name, 0.0, 1.0, weight) for name, weight in zip(inputs, weights, strict=True)))
 
     @classmethod
-    def from_row(cls, row: Row, inputs: Sequence[str] = MODEL_INPUTS) -> "LinearModel":
+    def from_row(cls, row: Row, inputs: Sequence[str] = MODEL_INPUTS) -> Self:
         """A stored model, without the terms that name none of ``inputs`` or whose numbers can't be used."""
         terms = (Term(*term) for term in row.terms if term is not None and term.feature in inputs)
         usable = (term for term in terms if term.spread and all(x is not None and isfinite(x) for x in term[1:]))
         return cls(row.intercept, tuple(usable), row.asDict().get("model_id"))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LinearModel":
+    def from_table(cls, table: DataFrame) -> Self:
         return cls.from_row(table.first())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, [(self.intercept, [term._asdict() for term in self.terms])], _SCHEMA)
+        return small_table(spark, [(self.intercept, [term._asdict() for term in self.terms])], MODEL_SCHEMA)
 
     def probability(self) -> str:
         """The chance of class 1 as a SQL expression."""

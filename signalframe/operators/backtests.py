@@ -1,7 +1,7 @@
 """What followed the signals: forward returns by rule, strength and strategy."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 
@@ -85,13 +85,13 @@ def crossover_sweep(prices: DataFrame, short_frames: Sequence[int], long_frames:
         {f"mean_{rows}": DAILY.if_full(DAILY.mean(rows), rows) for rows in (*short_frames, *long_frames)}
         | {"future_return": growth(DAILY.lead(DAILY.price, 30), DAILY.price)},
     )
-    crossed = ", ".join(
-        f"IF({crosses_above(f'mean_{short}', f'mean_{long}', DAILY)}, ({short} AS short_rows, {long} AS long_rows), NULL)"
-        for short, long in pairs
-    )
-    crosses = with_columns(means, {"crossed": f"array({crossed})"}).selectExpr(
-        "fund_id", "future_return", "inline_outer(crossed)"
-    )
+
+    def pair_if_crossed(short: int, long: int) -> str:
+        crossed = crosses_above(f"mean_{short}", f"mean_{long}", DAILY)
+        return f"IF({crossed}, ({short} AS short_rows, {long} AS long_rows), NULL)"
+
+    marked = with_columns(means, {"crossed": f"array({', '.join(starmap(pair_if_crossed, pairs))})"})
+    crosses = marked.selectExpr("fund_id", "future_return", "inline_outer(crossed)")
     every_pair = small_table(prices.sparkSession, pairs, "short_rows INT, long_rows INT")
     measured = aggregate(
         crosses.where("short_rows IS NOT NULL"),

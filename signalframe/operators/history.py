@@ -79,18 +79,12 @@ def opens_month(series: Series) -> str:
     return f"(NOT {month} <=> {series.lag(month)})"
 
 
-def add_change_kind(after: DataFrame, before: DataFrame, updates: DataFrame) -> DataFrame:
-    """Mark each day of a merged history as ``inserted``, ``updated`` or ``unchanged``.
-
-    Only days that ``updates`` name are compared, so the two full histories are never joined with each other.
-    """
+def change_kinds(rewritten: DataFrame, before: DataFrame) -> DataFrame:
+    """Whether each rewritten day is ``inserted``, ``updated``, or ``unchanged`` in price and label."""
     content = "(original_label, navpu_value)"
-    old = before.join(updates, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, f"{content} AS old")
-    touched = updates.selectExpr(*DAY_KEY, "true AS touched").distinct().join(old, DAY_KEY, "left")
-    kind = f"""CASE WHEN touched IS NULL OR old <=> {content} THEN 'unchanged'
-                    WHEN old IS NULL THEN 'inserted'
-                    ELSE 'updated' END"""
-    return after.join(touched, DAY_KEY, "left").selectExpr(*after.columns, f"{kind} AS change_kind")
+    old = before.join(rewritten, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, f"{content} AS old")
+    kind = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> {content} THEN 'unchanged' ELSE 'updated' END"
+    return rewritten.join(old, DAY_KEY, "left").selectExpr(*DAY_KEY, f"{kind} AS change_kind")
 
 
 def price_versions(fetches: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -15,17 +15,21 @@ from signalframe.operators.ordering import POSITION, number_rows
 from signalframe.operators.relational import aggregate, with_columns
 from signalframe.operators.scaling import apply_scaler, fit_scaler
 from signalframe.operators.signals import signal_table
+from signalframe.operators.skew import distinct_rows
 from signalframe.operators.splitting import TRAIN, split_name
 
+# Several blocks per task even out the luck of hashing them to partitions.
+_BLOCKS_PER_TASK = 16
+
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Each tick of a table or stream once, with prices that aren't finite set to null."""
+    """Each tick once, with prices that aren't finite set to null."""
     return with_columns(ticks, {"price": finite("price")}).distinct()
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
-    """Each tick with a finite price once."""
-    return ticks.where(f"{finite('price')} IS NOT NULL").distinct()
+    """Each tick of a table or stream once, if its price is finite."""
+    return distinct_rows(ticks.where(f"{finite('price')} IS NOT NULL"))
 
 
 def tick_signals(ticks: DataFrame, rules: Rules) -> DataFrame:
@@ -45,16 +49,15 @@ def split_and_scale(ticks: DataFrame, train_share: float) -> DataFrame:
 
     What is known per fund is repeated for each block of the fund's ticks, so no join gathers a whole series.
     """
-    numbered, size = number_rows(priced_ticks(ticks), TICKS.identity)
+    numbered, rows_per_task = number_rows(priced_ticks(ticks), TICKS.identity)
+    size = rows_per_task // _BLOCKS_PER_TASK + 1
     piece = ["fund_id", BLOCK]
     extents = aggregate(numbered, ["fund_id"], {"first": f"min({POSITION})", "n_ticks": "count(*)"}).selectExpr(
         "*", f"explode(sequence(first div {size}, (first + n_ticks - 1) div {size})) AS {BLOCK}"
     )
-    split = (
-        with_columns(numbered, {BLOCK: f"{POSITION} div {size}"})
-        .join(extents, piece)
-        .selectExpr("*", f"{POSITION} - first AS row_index", f"{split_name('row_index', 'n_ticks', train_share)} AS split")
-    )
+    placed = with_columns(numbered, {BLOCK: f"{POSITION} div {size}"}).join(extents, piece)
+    row_index = f"{POSITION} - first"
+    split = with_columns(placed, {"row_index": row_index, "split": split_name(row_index, "n_ticks", train_share)})
     scaler = fit_scaler(split.where(TRAIN), ["price"]).join(extents.select(*piece), "fund_id")
     scaled = apply_scaler(split, scaler, ["price"], piece, how="left")
     return scaled.selectExpr("tick_id", "fund_id", "row_index", "split", "price AS scaled_price")

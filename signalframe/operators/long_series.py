@@ -42,11 +42,12 @@ def over_long_series(
 
 def _last_priced_rows(numbered: DataFrame, series: Series, first_block_beyond_reach: str) -> DataFrame:
     """For each block, the series' last priced row among those too early for the block to have borrowed."""
-    whole_row = f"struct({', '.join(numbered.columns)})"
+    rank = f"IF({series.price} IS NULL, NULL, {POSITION})"
+    last_row = ", ".join(f"max_by({column}, {rank}) AS {column}" for column in numbered.columns)
     stretches = aggregate(
         with_columns(numbered, {BLOCK: first_block_beyond_reach}),
         [*series.keys, BLOCK],
-        {"priced": f"max_by({whole_row}, {POSITION}) FILTER (WHERE {series.price} IS NOT NULL)"},
+        {"priced": f"IF(count({series.price}) > 0, struct({last_row}), NULL)"},
     )
     carried = with_columns(stretches, {"priced": Series(series.keys, (BLOCK,)).forward_fill("priced")})
     return carried.where("priced IS NOT NULL").select("priced.*", BLOCK)

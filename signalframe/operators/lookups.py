@@ -10,9 +10,8 @@ from signalframe.functions.windows import Series
 from signalframe.operators.relational import spread, with_columns
 from signalframe.operators.skew import salted_join
 
-# A request can return a whole history, while a prediction matches a single row.
-_REQUESTS_PER_SALT = 100
-_EVENTS_PER_SALT = 100_000
+# Few, because each request can return a whole history.
+_REQUESTS_PER_SALT = 50
 
 
 def requested_ranges(requests: DataFrame, prices: DataFrame, default_start: date) -> DataFrame:
@@ -23,7 +22,7 @@ def requested_ranges(requests: DataFrame, prices: DataFrame, default_start: date
         f"coalesce(start_date, {day(default_start)}) AS first_day",
         "coalesce(end_date, CAST(requested_at AS DATE)) AS last_day",
     ).where("fund_id IS NOT NULL AND first_day <= last_day")
-    matched = salted_join(ranges, prices, ["fund_id"], "request_id", _REQUESTS_PER_SALT)
+    matched = salted_join(ranges, prices, ["fund_id"], "request_id", rows_per_salt=_REQUESTS_PER_SALT)
     return matched.where("price_date BETWEEN first_day AND last_day").select("request_id", *prices.columns)
 
 
@@ -42,4 +41,4 @@ def as_of(events: DataFrame, daily: DataFrame, event_id: str, time: str, columns
         {"in_force": Series(order=("_day", "asked")).forward_fill("in_force")},
     )
     lookup = timeline.where("asked").select("fund_id", "_day", "in_force.*")
-    return salted_join(dated, lookup, ["fund_id", "_day"], event_id, _EVENTS_PER_SALT, "left").drop("_day")
+    return salted_join(dated, lookup, ["fund_id", "_day"], event_id, "left").drop("_day")

@@ -11,6 +11,7 @@ from signalframe.operators.long_series import over_long_series
 from signalframe.operators.lookups import as_of
 from signalframe.operators.metrics import CONFUSION_CELLS, CONFUSION_RATIOS, meets_threshold, predicted_class
 from signalframe.operators.relational import aggregate, with_columns
+from signalframe.operators.skew import distinct_rows
 
 SERVED_MONTH = {"month_start": month_start("served_at")}
 
@@ -21,7 +22,7 @@ _CORRECT = f"{predicted_class('score')} = outcome"
 
 def usable_predictions(log: DataFrame) -> DataFrame:
     """Each prediction of a table or stream once, if its score is a probability and its outcome was reported."""
-    return log.where(_USABLE).distinct()
+    return distinct_rows(log.where(_USABLE))
 
 
 def accuracy_by(predictions: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:

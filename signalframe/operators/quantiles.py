@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from signalframe.functions.numeric import number
 from signalframe.operators.ordering import sliced_running_totals
 from signalframe.operators.relational import aggregate, with_columns
+from signalframe.operators.skew import broadcast_if_small
 from signalframe.sources.workspace import materialize
 
 # A KLL sketch of this size takes about 50 KB, and its ranks are off by less than 0.0015 in 99 of 100 cases.
@@ -55,7 +56,7 @@ def describe(
         f"IF(value >= edges[{low}], least(value, edges[{low + 1}]), NULL)" for low in range(0, len(edges), 2)
     )
     narrowed = with_columns(
-        values.where("value IS NOT NULL").join(summary.select(*keys, "n_values", "edges"), keys),
+        values.where("value IS NOT NULL").join(broadcast_if_small(summary.select(*keys, "n_values", "edges")), keys),
         {"value": f"IF(n_values < {_NARROW_FROM}, value, greatest(edges[0], {clamped}))"},
     )
     ranked = sliced_running_totals(aggregate(narrowed, [*keys, "value"], {"n": "count(*)"}), keys, "value", ["n"])

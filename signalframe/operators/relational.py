@@ -53,7 +53,7 @@ def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataF
 def aggregate_features(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], formulas: Mapping[str, str]
 ) -> DataFrame:
-    """One row per group and ``feature``, with aggregates of its ``value``. Grouping by number is faster than by name."""
+    """One row per group and ``feature``, with aggregates of its ``value``. Names are added last, for speed."""
     return _name_features(aggregate(_numbered_values(rows, keys, features), [*keys, "feature"], formulas), features)
 
 

@@ -1,15 +1,26 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins and deduplication where one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.operators.relational import aggregate, shuffle_partitions
 
+# More salts than partitions even out the luck of hashing them.
+_SALTS_PER_PARTITION = 8
+
+_MOST_BROADCAST_ROWS = 100_000
+
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, rows_per_salt: int, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    rows_per_salt: int = 10_000,
 ) -> DataFrame:
     """An inner or left join that spreads the busiest keys of ``rows`` over several tasks.
 
@@ -20,7 +31,8 @@ def salted_join(
     partitions = shuffle_partitions(rows)
     sizes = aggregate(rows, keys, {"size": "count(*)"}).where(f"size > {rows_per_salt}")
     busiest = sizes.orderBy(F.desc("size"), *keys).limit(partitions)
-    salts = F.broadcast(busiest.selectExpr(*keys, f"least(ceil(size / {rows_per_salt}), {partitions}) AS _salts"))
+    n_salts = f"least(ceil(size / {rows_per_salt}), {partitions * _SALTS_PER_PARTITION})"
+    salts = F.broadcast(busiest.selectExpr(*keys, f"{n_salts} AS _salts"))
     spread = rows.join(salts, keys, "left").selectExpr(
         *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
     )
@@ -28,3 +40,22 @@ def salted_join(
         *lookup.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
     )
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has few enough. Otherwise it is shuffled as usual."""
+    return F.broadcast(stored) if stored.count() <= _MOST_BROADCAST_ROWS else stored
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row of a table or stream once.
+
+    On a table Spark merges copies before the shuffle. On a stream it doesn't, and all copies of a row would meet in
+    one task, so each task first drops those it can see.
+    """
+    return (rows.mapInArrow(_drop_copies, rows.schema) if rows.isStreaming else rows).distinct()
+
+
+def _drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -20,11 +20,25 @@ from signalframe.plans import (
     workflow,
 )
 
-_MODULES = (ingestion, prices, signals, features, updates, reports, training, serving, drift, monitoring, workflow, streams)
+_AREAS = (
+    ingestion,
+    prices,
+    signals,
+    features,
+    updates,
+    reports,
+    training,
+    serving,
+    drift,
+    monitoring,
+    workflow,
+    streams,
+)
 
+# A job is a public function of one of these modules whose parameters begin with a session and the input folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _AREAS
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.config import DEFAULTS, Settings
 from signalframe.functions.text import day
 from signalframe.operators import intraday, splitting
-from signalframe.operators.features import MODEL_INPUTS, UNUSED_FEATURE, add_features, align
+from signalframe.operators.features import MODEL_INPUTS, UNUSED_FEATURE, add_features, align, feature_names
 from signalframe.operators.history import DAY_KEY
-from signalframe.operators.incremental import days_after, recompute_since
-from signalframe.operators.indicators import LOOKBACK, add_indicators
+from signalframe.operators.incremental import days_after, model_inputs_since
 from signalframe.operators.relational import spread
 from signalframe.operators.scaling import apply_scaler, fit_scaler, scalable_columns
+from signalframe.operators.signals import SIGNAL_SCHEMA
 from signalframe.plans import inputs
 from signalframe.sources.tables import read_table
 from signalframe.sources.workspace import Workspace, cached
 
 SCALER = "scaler"
 TRAINING_DATASET = "training_dataset"
+TRAINING_DATASET_SCHEMA = ", ".join(
+    [SIGNAL_SCHEMA, *(f"{name} DOUBLE" for name in feature_names() if name != UNUSED_FEATURE), "split STRING"]
+)
 
 
 def technical_features(spark: SparkSession, data_dir: str, *, horizon: int = 7) -> DataFrame:
@@ -79,13 +82,9 @@ def scaler_reuse(
     workspace = Workspace(spark, output_dir)
     if not workspace.finished(SCALER):
         scaler_fit(spark, data_dir, workspace.root, settings=settings)
-    new_days = recompute_since(
-        inputs.merged_prices(spark, data_dir),
-        days_after(read_table(spark, data_dir, "nav_prices")),
-        lambda prices: add_features(add_indicators(prices)),
-        before=LOOKBACK,
-    )
-    return apply_scaler(new_days.select(*DAY_KEY, *MODEL_INPUTS), workspace.load(SCALER), MODEL_INPUTS)
+    first_new_days = days_after(read_table(spark, data_dir, "nav_prices"))
+    new_days = model_inputs_since(inputs.merged_prices(spark, data_dir), first_new_days)
+    return apply_scaler(new_days, workspace.load(SCALER), MODEL_INPUTS)
 
 
 def training_dataset(

@@ -10,6 +10,10 @@ WITH findings AS (
   ) USING (fund_id)
 )
 SELECT *, drifted OR degraded AS retrain,
-  CASE WHEN drifted AND degraded THEN 'drift; accuracy' WHEN drifted THEN 'drift' WHEN degraded THEN 'accuracy' ELSE '' END
-    AS reason
+  CASE
+    WHEN drifted AND degraded THEN 'drift; accuracy'
+    WHEN drifted THEN 'drift'
+    WHEN degraded THEN 'accuracy'
+    ELSE ''
+  END AS reason
 FROM findings

@@ -1,6 +1,7 @@
 -- The points of the accepted payloads.
 WITH elements AS (
-  SELECT payload_id, fund_id, fetched_at, generate_subscripts(points, 1)::INT - 1 AS point_index, unnest(points) AS point
+  SELECT payload_id, fund_id, fetched_at,
+    generate_subscripts(points, 1)::INT - 1 AS point_index, unnest(points) AS point
   FROM (SELECT *, json_extract(if(status = 'ok', body, NULL), '$.data_point[*]') AS points FROM {{payload_statuses}})
 ), fields AS (
   SELECT *,

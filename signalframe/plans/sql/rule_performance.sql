@@ -1,7 +1,8 @@
 WITH cases AS (
   SELECT rule_name, unnest([7, 30]) AS horizon
   FROM unnest([
-    'Golden Cross', 'RSI Recovery', 'Dip Recovery', 'Near Support', 'Strong Uptrend', 'DCA Signal', 'Any Buy', 'All Days'
+    'Golden Cross', 'RSI Recovery', 'Dip Recovery', 'Near Support', 'Strong Uptrend', 'DCA Signal',
+    'Any Buy', 'All Days'
   ]) AS names(rule_name)
 ), covered AS (
   SELECT rule_name, horizon, buy, if(horizon = 7, future_return_7d, future_return_30d) AS outcome

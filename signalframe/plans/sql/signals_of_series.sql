@@ -35,7 +35,8 @@ WITH filled AS (
   WINDOW w AS (PARTITION BY series_id ORDER BY sort_key)
 )
 SELECT * EXCLUDE (series_id, sort_key, moment, p, q, row_count),
-  greatest(golden_cross, rsi_oversold_recovery, dip_recovery, if(rsi - 50 < -1e-9, near_support, 0), uptrend, dca) AS buy,
+  greatest(golden_cross, rsi_oversold_recovery, dip_recovery, if(rsi - 50 < -1e-9, near_support, 0), uptrend, dca)
+    AS buy,
   golden_cross + rsi_oversold_recovery + dip_recovery + near_support + uptrend + dca AS buy_strength,
   concat_ws(
     '; ',

@@ -12,7 +12,7 @@ from signalframe.models import baselines
 from signalframe.models.blocks import TrainingBlocks
 from signalframe.models.linear import LinearModel
 from signalframe.models.logistic import LogisticFit, fit_logistic
-from signalframe.models.per_fund import FundModels
+from signalframe.models.per_fund import fit_fund_models, retraining_report, score_by_fund
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS
 from signalframe.models.tuning import tune
 from signalframe.models.walk_forward import walk_forward
@@ -119,8 +119,8 @@ def per_fund_models(
     """Fit and save a classifier of its own for every fund with both classes, and score the fund's test rows with it."""
     workspace = Workspace(spark, output_dir)
     with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
-        models = FundModels.fit(rows.where(TRAIN), workspace.save)
-        return workspace.save(models.score(rows.where(TEST)).select(*_TEST_PREDICTIONS), "fund_predictions")
+        models = workspace.save(fit_fund_models(rows.where(TRAIN)), "fund_models")
+        return workspace.save(score_by_fund(rows.where(TEST), models).select(*_TEST_PREDICTIONS), "fund_predictions")
 
 
 def triggered_retraining(
@@ -133,7 +133,7 @@ def triggered_retraining(
 ) -> DataFrame:
     """Retrain the funds that monitoring flags, and no others, on the updated prices, and validate the new models.
 
-    The run id is the version under which the models and scalers are saved.
+    The run id is the version under which each new model is saved, together with its scaler.
     """
     run = Run(Workspace(spark, output_dir), run_id)
     decisions = drift_monitoring_run(spark, data_dir, run.workspace.root, settings=settings)
@@ -141,8 +141,9 @@ def triggered_retraining(
     prices = spread(inputs.merged_prices(spark, data_dir).join(flagged, "fund_id", "left_semi"))
     features = add_features(signal_table(prices, rules=settings.rules))
     with _kept_for_training(split_in_time(features, settings.training.train_share)) as rows:
-        models = FundModels.fit(rows.where(TRAIN), run.folder.save)
-        return run.record(models.report(flagged, rows, settings.monitoring.accuracy_threshold), "retraining_log")
+        models = run.record(fit_fund_models(rows.where(TRAIN)), "fund_model_versions")
+        report = retraining_report(flagged, rows, models, settings.monitoring.accuracy_threshold)
+        return run.record(report, "retraining_log")
 
 
 def select_best_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

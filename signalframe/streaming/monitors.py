@@ -18,8 +18,6 @@ from signalframe.sources.workspace import cached
 ACCURACY_KEY = ["model_id", "served_date"]
 DRIFT_KEY = ["fund_id", "quote_date"]
 
-_TICKS_PER_SALT = 100_000
-
 
 def monitor_accuracy(log: DataFrame, days: KeyedTable, threshold: float) -> DataStreamWriter:
     """Keep each model's daily accuracy in ``days``; the rows with ``below_threshold`` are the open alerts."""
@@ -40,7 +38,7 @@ def add_to_drift(ticks: DataFrame, batch_id: int, baseline: DataFrame, days: Key
     beyond = f"> {number(limit)}"
     sums = {"n_ticks": "count(*)", "n_outside": f"count_if(abs(shift) {beyond})", "total_shift": "sum(shift)"}
     with cached(ticks):
-        compared = salted_join(ticks, baseline, ["fund_id"], "tick_id", _TICKS_PER_SALT).selectExpr(
+        compared = salted_join(ticks, baseline, ["fund_id"], "tick_id").selectExpr(
             "fund_id", "CAST(quoted_at AS DATE) AS quote_date", "(price - mean) / scale AS shift"
         )
         totals = aggregate(compared, DRIFT_KEY, sums | {"last_batch": f"{batch_id}L"})
@@ -51,4 +49,5 @@ def add_to_drift(ticks: DataFrame, batch_id: int, baseline: DataFrame, days: Key
                 "is_new": f"count_if(last_batch = {batch_id}) = 1",
             }
             totals = aggregate(totals.union(stored), DRIFT_KEY, added).where("is_new").drop("is_new")
-        days.upsert(totals.selectExpr("*", "total_shift / n_ticks AS mean_shift", f"abs(mean_shift) {beyond} AS drifted"))
+        mean_shift = "total_shift / n_ticks"
+        days.upsert(with_columns(totals, {"mean_shift": mean_shift, "drifted": f"abs({mean_shift}) {beyond}"}))

@@ -1,22 +1,21 @@
 """The closed loop: score, watch, retrain and switch models while the stream keeps running."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.config import DEFAULTS, Settings
 from signalframe.functions.numeric import number, ratio
 from signalframe.functions.text import day
-from signalframe.models.linear import LinearModel, score_with
-from signalframe.models.per_fund import FundModels, accuracy_per_fund
-from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS
+from signalframe.models.linear import MODEL_SCHEMA, LinearModel
+from signalframe.models.per_fund import OWN_PROBABILITY, accuracy_per_fund, fit_fund_models, score_by_fund
+from signalframe.models.scoring import PREDICTION_COLUMNS, add_prediction
 from signalframe.operators.drift import fund_drift
 from signalframe.operators.features import add_features
 from signalframe.operators.history import DAY_KEY
-from signalframe.operators.incremental import days_after, first_days
+from signalframe.operators.incremental import days_after, first_days, model_inputs_since
+from signalframe.operators.indicators import add_indicators
 from signalframe.operators.monitoring import accuracy_by, retrain_decisions, usable_predictions
-from signalframe.operators.relational import aggregate, spread
+from signalframe.operators.relational import spread, with_columns
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import TEST, TRAIN, split_in_time
 from signalframe.sources.keyed_table import KeyedTable
@@ -27,8 +26,10 @@ from signalframe.stores import PriceStore
 # The version of the shared production model. A fund's own model fitted in batch n has the version n + 1.
 PRODUCTION_VERSION = 0
 
+# Per fund: the model that serves it, if it has its own, and the evidence gathered since its last retraining.
 _STATE_SCHEMA = (
-    "fund_id BIGINT, version BIGINT, watched_since DATE, n_predictions BIGINT, n_correct BIGINT, last_batch BIGINT"
+    f"fund_id BIGINT, version BIGINT, {MODEL_SCHEMA}, "
+    "watched_since DATE, n_predictions BIGINT, n_correct BIGINT, last_batch BIGINT"
 )
 
 
@@ -69,18 +70,16 @@ class RetrainingLoop:
 
     def process(self, updates: DataFrame, reports: DataFrame, batch_id: int) -> None:
         """Run the four steps on new prices and on usable predictions that haven't been seen before."""
-        self._store.merge(updates, delivery=batch_id)
+        self._store.merge(updates)
         if not self._state.read().where(f"last_batch = {batch_id}").isEmpty():
             return
         work = self._workspace.folder("loop_batch")
         funds = work.save(self._touched_funds(updates, reports), "funds")
-        prices = spread(self._store.prices().join(funds, "fund_id", "left_semi"))
-        features = work.save(add_features(signal_table(prices, rules=self._settings.rules)), "features")
-        self._serve(features, funds, updates)
-        findings = work.save(self._watch(features, funds), "findings")
-        decisions = self._retrain(features, funds, findings, version=batch_id + 1)
-        decisions = self._workspace.record(decisions, "loop_decisions", batch_id=batch_id)
-        self._state.upsert(_next_state(funds, decisions, days_after(features), batch_id))
+        prices = self._store.prices()
+        self._serve(prices, funds)
+        findings = work.save(self._watch(prices, funds), "findings")
+        new_models, decisions = self._retrain(prices, funds, findings, batch_id)
+        self._state.upsert(_next_state(funds, decisions, new_models, days_after(prices), batch_id))
 
     def decisions(self) -> DataFrame:
         """Per batch and fund: what was found, what was done, and the model version before and after."""
@@ -88,43 +87,35 @@ class RetrainingLoop:
         return log.selectExpr("bigint(batch_id) AS batch_id", *log.drop("batch_id").columns)
 
     def _touched_funds(self, updates: DataFrame, reports: DataFrame) -> DataFrame:
-        """The state of the batch's funds, with the newly reported outcomes counted in."""
+        """The state of the batch's funds with the new outcomes counted in, and their first updated day as ``since``."""
         monitoring = self._settings.monitoring
-        reported = accuracy_by(reports, ["fund_id"], monitoring.accuracy_threshold)
-        touched = reported.unionByName(first_days(updates).select("fund_id"), allowMissingColumns=True)
-        stored = self._state.read().join(touched, "fund_id", "left_semi")
-        return aggregate(
-            stored.unionByName(touched, allowMissingColumns=True),
-            ["fund_id"],
+        reported = accuracy_by(reports, ["fund_id"], monitoring.accuracy_threshold).selectExpr(
+            "fund_id", "n_predictions AS new_predictions", "n_correct AS new_correct"
+        )
+        touched = first_days(updates).join(reported, "fund_id", "full")
+        return with_columns(
+            touched.join(self._state.read(), "fund_id", "left"),
             {
-                "version": f"coalesce(max(version), {PRODUCTION_VERSION})",
-                "watched_since": f"coalesce(max(watched_since), {day(monitoring.period_start)})",
-                "n_predictions": "coalesce(sum(n_predictions), 0)",
-                "n_correct": "coalesce(sum(n_correct), 0)",
+                "version": f"coalesce(version, {PRODUCTION_VERSION})",
+                "watched_since": f"coalesce(watched_since, {day(monitoring.period_start)})",
+                "n_predictions": "coalesce(n_predictions, 0) + coalesce(new_predictions, 0)",
+                "n_correct": "coalesce(n_correct, 0) + coalesce(new_correct, 0)",
             },
         )
 
-    def _serve(self, features: DataFrame, funds: DataFrame, updates: DataFrame) -> None:
-        changed = features.join(first_days(updates), "fund_id").where("price_date >= since").drop("since")
-        self.predictions.upsert(self._score(changed, funds))
+    def _serve(self, prices: DataFrame, funds: DataFrame) -> None:
+        inputs = model_inputs_since(prices, funds.where("since IS NOT NULL").select("fund_id", "since"))
+        self.predictions.upsert(self._score(inputs, funds).select(*DAY_KEY, "version", *PREDICTION_COLUMNS))
 
     def _score(self, rows: DataFrame, funds: DataFrame) -> DataFrame:
-        """Score each row with the model version that serves its fund."""
-        columns = (*DAY_KEY, LABEL, "version", *PREDICTION_COLUMNS)
-        serving = funds.select("fund_id", "version")
-        versioned = rows.join(serving, "fund_id")
-        scored = score_with(self._production, versioned.where(f"version = {PRODUCTION_VERSION}")).select(*columns)
-        if serving.where(f"version <> {PRODUCTION_VERSION}").isEmpty():
-            return scored
-        scaler, coefficients = (
-            self._workspace.load(name).join(serving, ["fund_id", "version"], "left_semi")
-            for name in ("fund_scalers", "fund_models")
-        )
-        return scored.union(FundModels(scaler, coefficients).score(versioned).select(*columns))
+        """Score each row with the model that serves its fund; null if there is none."""
+        shared = self._production.probability() if self._production else "NULL"
+        served = rows.join(funds.select("fund_id", "version", "intercept", "terms"), "fund_id")
+        return add_prediction(served, f"IF(version = {PRODUCTION_VERSION}, {shared}, {OWN_PROBABILITY})")
 
-    def _watch(self, features: DataFrame, funds: DataFrame) -> DataFrame:
+    def _watch(self, prices: DataFrame, funds: DataFrame) -> DataFrame:
         monitoring = self._settings.monitoring
-        changes = features.select(*DAY_KEY, "price_change").join(funds, "fund_id")
+        changes = add_indicators(spread(prices.join(funds.select("fund_id", "watched_since"), "fund_id")))
         drift = fund_drift(changes, ["price_change"], "price_date >= watched_since", monitoring.ks_coefficient)
         too_low = f"n_predictions >= {self._min_outcomes} AND accuracy < {number(monitoring.accuracy_threshold)}"
         accuracy = funds.selectExpr(
@@ -133,31 +124,46 @@ class RetrainingLoop:
             f"{ratio('n_correct', 'n_predictions')} AS accuracy",
             f"{too_low} AS below_threshold",
         )
-        return retrain_decisions(drift, accuracy)
-
-    def _retrain(self, features: DataFrame, funds: DataFrame, findings: DataFrame, version: int) -> DataFrame:
-        flagged = features.join(findings.where("retrain"), "fund_id", "left_semi")
-        split = split_in_time(flagged, self._settings.training.train_share)
-        challengers = FundModels.fit(split.where(TRAIN), partial(self._workspace.record, version=version))
-        contest = (
-            findings.join(funds.select("fund_id", "version"), "fund_id")
-            .join(accuracy_per_fund(self._score(split.where(TEST), funds), "serving_accuracy"), "fund_id", "left")
-            .join(accuracy_per_fund(challengers.score(split.where(TEST)), "new_accuracy"), "fund_id", "left")
-        )
-        action = """CASE WHEN NOT retrain THEN 'none'
-                         WHEN new_accuracy IS NULL THEN 'skipped'
-                         WHEN new_accuracy < serving_accuracy THEN 'kept'
-                         ELSE 'switched' END"""
-        next_version = f"IF(action = 'switched', {version}L, version)"
-        return contest.selectExpr("*", f"{action} AS action", f"{next_version} AS next_version")
-
-
-def _next_state(funds: DataFrame, decisions: DataFrame, next_days: DataFrame, batch_id: int) -> DataFrame:
+        return retrain_decisions(drift, accuracy).join(funds.select("fund_id", "version"), "fund_id")
+
+    def _retrain(
+        self, prices: DataFrame, funds: DataFrame, findings: DataFrame, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store and return the flagged funds' new models, and the decision about every fund."""
+        flagged = spread(prices.join(findings.where("retrain"), "fund_id", "left_semi"))
+        features = add_features(signal_table(flagged, rules=self._settings.rules))
+        with cached(split_in_time(features, self._settings.training.train_share)) as split:
+            models = self._workspace.record(fit_fund_models(split.where(TRAIN)), "loop_models", version=batch_id + 1)
+            serving = accuracy_per_fund(self._score(split.where(TEST), funds), "serving_accuracy")
+            new = accuracy_per_fund(score_by_fund(split.where(TEST), models), "new_accuracy")
+            decisions = _decide(findings.join(serving, "fund_id", "left").join(new, "fund_id", "left"), batch_id + 1)
+            return models, self._workspace.record(decisions, "loop_decisions", batch_id=batch_id)
+
+
+def _decide(contests: DataFrame, new_version: int) -> DataFrame:
+    action = """CASE WHEN NOT retrain THEN 'none'
+                     WHEN new_accuracy IS NULL THEN 'skipped'
+                     WHEN new_accuracy < serving_accuracy THEN 'kept'
+                     ELSE 'switched' END"""
+    next_version = f"IF(action = 'switched', {new_version}L, version)"
+    return contests.selectExpr("*", f"{action} AS action", f"{next_version} AS next_version")
+
+
+def _next_state(
+    funds: DataFrame, decisions: DataFrame, new_models: DataFrame, next_days: DataFrame, batch_id: int
+) -> DataFrame:
     """After a retraining the evidence starts afresh, so the same finding doesn't set off another."""
-    decided = funds.join(decisions.select("fund_id", "retrain", "next_version"), "fund_id")
-    return decided.join(next_days, "fund_id", "left").selectExpr(
+    decided = (
+        funds.drop("since")
+        .join(decisions.select("fund_id", "retrain", "next_version"), "fund_id")
+        .join(new_models.selectExpr("fund_id", "(intercept, terms) AS new_model"), "fund_id", "left")
+        .join(next_days, "fund_id", "left")
+    )
+    return decided.selectExpr(
         "fund_id",
         "next_version AS version",
+        "IF(next_version = version, intercept, new_model.intercept) AS intercept",
+        "IF(next_version = version, terms, new_model.terms) AS terms",
         "IF(retrain, coalesce(since, watched_since), watched_since) AS watched_since",
         "IF(retrain, 0, n_predictions) AS n_predictions",
         "IF(retrain, 0, n_correct) AS n_correct",

@@ -5,10 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.models.linear import LinearModel, score_with
 from signalframe.models.scoring import PREDICTION_COLUMNS
-from signalframe.operators.features import add_features
 from signalframe.operators.history import DAY_KEY, FETCH_PRECEDENCE, PRICE_COLUMNS, dated_fetches
-from signalframe.operators.incremental import days_after, first_days, keep_recent, recompute_since
-from signalframe.operators.indicators import LOOKBACK, add_indicators
+from signalframe.operators.incremental import INPUT_LOOKBACK, days_after, first_days, keep_recent, model_inputs_since
 from signalframe.operators.relational import latest_per_key
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.workspace import Workspace, cached
@@ -23,7 +21,7 @@ class NewDayScorer:
     def __init__(self, workspace: Workspace, history: DataFrame, model: LinearModel | None):
         self.predictions = KeyedTable(workspace, "live_predictions", DAY_KEY)
         self._new_days = KeyedTable(workspace, "new_days", DAY_KEY)
-        self._recent = workspace.save_once("recent_history", lambda: keep_recent(history, LOOKBACK))
+        self._recent = workspace.save_once("recent_history", lambda: keep_recent(history, INPUT_LOOKBACK))
         self._model = model
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
@@ -35,7 +33,5 @@ class NewDayScorer:
         with cached(placed.where("since IS NULL OR price_date >= since").drop("since")) as new_days:
             self._new_days.merge(new_days, FETCH_PRECEDENCE)
             prices = self._recent.select(*PRICE_COLUMNS).union(self._new_days.read().select(*PRICE_COLUMNS))
-            inputs = recompute_since(
-                prices, first_days(new_days), lambda rows: add_features(add_indicators(rows)), before=LOOKBACK
-            )
+            inputs = model_inputs_since(prices, first_days(new_days))
             self.predictions.upsert(score_with(self._model, inputs).select(*DAY_KEY, "model_id", *PREDICTION_COLUMNS))

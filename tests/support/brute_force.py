@@ -65,7 +65,9 @@ def logistic_minimizer(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     raise AssertionError("no convergence")
 
 
-def optimality_gap(inputs: np.ndarray, labels: np.ndarray, coefficients: np.ndarray, c: float, l1_share: float) -> float:
+def optimality_gap(
+    inputs: np.ndarray, labels: np.ndarray, coefficients: np.ndarray, c: float, l1_share: float
+) -> float:
     """The largest violation, per row, of the conditions that hold only at the penalized minimum."""
     strength = np.r_[0, np.full(inputs.shape[1], 1 / c)]
     l1, l2 = strength * l1_share, strength * (1 - l1_share)

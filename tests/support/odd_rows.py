@@ -104,9 +104,10 @@ def _payloads(ids: count) -> list[tuple]:
 
 def _files(ids: count) -> list[tuple]:
     lines = ['2020-01-02,"Jan 02, 2020",1.5', "2020-01-02,b,2", "2020-01-02,B,2", "2020-01-02,,2", "2020-01-02,a,"]
-    lines += ['2020-01-03," say ""hi"" ","1e0"', '2020-01-04,"",N/A', '2020-01-05,open,"1.25', "2020-01-06,back\\slash,3"]
+    lines += ['2020-01-03," say ""hi"" ","1e0"', '2020-01-04,"",N/A', '2020-01-05,open,"1.25']
     lines += ["", " ", ",,", "2020-01-07,a", "2020-01-07,a,1,", '2020-01-07,"a,1', "2020-1-8,a,1", "2020-02-30,a,1"]
-    lines += [" 2020-01-09,a,1", "2020-01-10,a,NaN", "2020-01-10,a,1e999", "2020-01-10,a,1d", "#2020-01-11,a,1", _HEADER]
+    lines += [" 2020-01-09,a,1", "2020-01-10,a,NaN", "2020-01-10,a,1e999", "2020-01-10,a,1d"]
+    lines += ["2020-01-06,back\\slash,3", "#2020-01-11,a,1", _HEADER]
     texts = {
         DIRTY: ["\n".join([_HEADER, "2019-01-01,replaced,1"]), "\r\n".join([_HEADER, *lines])],
         SHORT: ["\n".join(["", *lines]) + "\n"],
@@ -129,8 +130,9 @@ def _models() -> list[tuple]:
     def term(*values: object) -> dict:
         return dict(zip(("feature", "center", "spread", "weight"), values, strict=True))
 
-    terms = [term("rsi", 50.0, 20.0, -0.4), term("rsi", 45.0, -10.0, 0.1), term("sr_position_30d", 0.5, 0.4, -1.5), None]
-    terms += [term(name, 0.0, 1.0, 5.0) for name in ("RSI", "buy", "future_return_7d", "sr_position_3d", "1); --", None)]
+    terms = [term("rsi", 50.0, 20.0, -0.4), term("rsi", 45.0, -10.0, 0.1), term("sr_position_30d", 0.5, 0.4, -1.5)]
+    no_inputs = ("RSI", "buy", "future_return_7d", "sr_position_3d", "1); --", None)
+    terms += [None, *(term(name, 0.0, 1.0, 5.0) for name in no_inputs)]
     terms += [term("ma_7", *numbers) for numbers in [(nan, 1, 1), (0, 0, 1), (0, inf, 1), (0, 1, None), (None, 1, 1)]]
     newest = datetime(2022, 1, 1)
     return [

@@ -1,7 +1,7 @@
 """Stops, retries and repeats of the batch jobs."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from signalframe.runs import Run, Stage
 from signalframe.sources.tables import read_table
 from signalframe.stores import DerivedTable
 from tests.support.compare import assert_same, run_sql
+from tests.support.rows import write_tables
 
 
 def test_a_failed_stage_is_retried_once_and_a_restart_skips_completed_stages(workspace):
@@ -68,16 +69,23 @@ def test_deployment_continues_after_a_failure_and_appends_nothing_twice(spark, s
     assert workspace.load("input_versions").first().n_rows == read_table(spark, sample_dir, "price_payloads").count()
 
 
+def test_the_drill_counts_funds_even_if_none_is_long_enough_to_train_on(spark, tmp_path):
+    body = '{"data_point": [{"label": "Jan 5, 2024", "y": 1.5}, {"label": "soon"}]}'
+    data_dir = write_tables(tmp_path, {"price_payloads": [(1, 7, datetime(2024, 1, 6), 200, body)]})
+    assert workflow.resume_stopped_run(spark, data_dir).collect() == [(7, 2, 1, 1, 0, 0, None)]
+
+
 def test_a_refresh_that_stopped_after_the_merge_is_made_up_and_repeats_change_nothing(spark, odd_dir, workspace):
     store = inputs.price_store(spark, odd_dir, workspace.root)
-    DerivedTable.of_signals(store, DEFAULTS.rules)
+    signals = DerivedTable.of_signals(store, DEFAULTS.rules).table
     store.merge(read_table(spark, odd_dir, "price_updates"))
     expected = run_sql(odd_dir, "incremental_signals")
     for _ in range(2):
         assert_same(updates.incremental_signals(spark, odd_dir, workspace.root), expected)
     assert_same(updates.price_upsert(spark, odd_dir, workspace.root), run_sql(odd_dir, "price_upsert"))
 
-    rewritten = workspace.load("current_signals/0000000001-changes")
+    assert signals.changes_after(signals.version() - 1).isEmpty()
+    rewritten = signals.changes_after(0)
     assert rewritten.count() < expected.num_rows / 2
     assert rewritten.join(read_table(spark, odd_dir, "price_updates"), "fund_id", "left_anti").isEmpty()
 

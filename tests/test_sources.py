@@ -107,6 +107,7 @@ class TestKeyedTable:
             expected |= change
             assert sorted(table.read().collect()) == sorted(expected.values())
         assert len(workspace.finished("table/*-snapshot")) == 2
+        assert sorted(table.changes_after(2).collect()) == [(0, 4, "busy"), (4, 0, None), (5, 0, None)]
         assert sorted(table.original().collect()) == [(0, 0, "busy"), (1, 0, None)]
 
     def test_merge_keeps_the_higher_rank(self, workspace, rows):
@@ -116,7 +117,7 @@ class TestKeyedTable:
         assert sorted(table.read().collect()) == [(1, 5, "stored"), (2, 7, "newest"), (3, 0, "first")]
 
     def test_a_half_written_version_is_never_read(self, workspace, rows):
-        KeyedTable(workspace, "table", ["key"]).replace(rows((1, 0, "stored")))
+        KeyedTable(workspace, "table", ["key"]).upsert(rows((1, 0, "stored")))
         KeyedTable(workspace, "table", ["key"]).upsert(rows((1, 0, "half written")))
         next(Path(workspace.root).glob("table/*-changes/_SUCCESS")).unlink()
         reopened = KeyedTable(workspace, "table", ["key"])
