@@ -1,8 +1,10 @@
 """Settings of all jobs: defaults here, overrides in a TOML file with one table per section."""
 
 import tomllib
+from collections.abc import Iterable
 from dataclasses import dataclass, fields, replace
 from datetime import date
+from typing import Self
 
 SCORING_METRICS = ("roc_auc", "accuracy", "precision_score", "recall_score", "f1_score")
 
@@ -80,6 +82,13 @@ class Settings:
     training: Training = Training()
     monitoring: Monitoring = Monitoring()
 
+    def override(self, section: str, **values: object) -> Self:
+        """These settings with some values of one section replaced. ``None`` keeps a value as it is."""
+        _check_names([section], self)
+        _check_names(values, getattr(self, section))
+        given = {name: value for name, value in values.items() if value is not None}
+        return replace(self, **{section: replace(getattr(self, section), **given)})
+
 
 DEFAULTS = Settings()
 
@@ -88,17 +97,14 @@ def load_settings(path: str) -> Settings:
     """Read a TOML file. Whatever it leaves out keeps its default; unknown names are errors."""
     with open(path, "rb") as file:
         document = tomllib.load(file)
-    _check_names(document, DEFAULTS)
-    sections = {}
-    for name, overrides in document.items():
-        section = getattr(DEFAULTS, name)
-        _check_names(overrides, section)
-        values = {key: tuple(value) if isinstance(value, list) else value for key, value in overrides.items()}
-        sections[name] = replace(section, **values)
-    return Settings(**sections)
+    settings = DEFAULTS
+    for section, entries in document.items():
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in entries.items()}
+        settings = settings.override(section, **values)
+    return settings
 
 
-def _check_names(given: dict, section: object) -> None:
+def _check_names(given: Iterable[str], section: object) -> None:
     unknown = sorted(set(given) - {field.name for field in fields(section)})
     if unknown:
         raise ValueError(f"unknown settings: {', '.join(unknown)}")

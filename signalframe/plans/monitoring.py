@@ -1,5 +1,7 @@
 """How well the served models do, and which funds should be retrained."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.config import DEFAULTS, Settings
@@ -54,13 +56,23 @@ def label_served_predictions(spark: SparkSession, data_dir: str, *, settings: Se
 
 
 def drift_monitoring_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period_start: date | None = None,
+    accuracy_threshold: float | None = None,
+    ks_coefficient: float | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Test each fund's daily price changes for drift, check its served accuracy, and say whether to retrain it.
 
-    The period's start and the thresholds come from ``settings.monitoring``. Results and alerts are stored by period,
+    The period's start and the thresholds default to the configured ones. Results and alerts are stored by period,
     so running a period again adds no second alert.
     """
+    settings = settings.override(
+        "monitoring", period_start=period_start, accuracy_threshold=accuracy_threshold, ks_coefficient=ks_coefficient
+    )
     workspace, limits = Workspace(spark, output_dir), settings.monitoring
 
     def record(rows: DataFrame, name: str) -> DataFrame:

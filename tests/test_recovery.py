@@ -1,6 +1,5 @@
 """Stops, retries and repeats of the batch jobs."""
 
-from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -91,9 +90,8 @@ def test_a_refresh_that_stopped_after_the_merge_is_made_up_and_repeats_change_no
 
 
 def test_monitoring_a_period_again_adds_no_second_alert(spark, sample_dir, workspace):
-    strict = replace(DEFAULTS.monitoring, period_start=date(2021, 12, 1), accuracy_threshold=1.01)
-    for settings in (DEFAULTS, replace(DEFAULTS, monitoring=strict), DEFAULTS):
-        decisions = monitoring.drift_monitoring_run(spark, sample_dir, workspace.root, settings=settings)
+    for options in ({}, {"period_start": date(2021, 12, 1), "accuracy_threshold": 1.01}, {}):
+        decisions = monitoring.drift_monitoring_run(spark, sample_dir, workspace.root, **options)
     alerts = workspace.load("retrain_alerts")
     assert_same(
         alerts.where("period_start = '2021-10-01'").select("fund_id", "reason"),

@@ -1,5 +1,6 @@
 """Payloads, CSV files and stored tables. The damaged text in here is made up for the tests."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +13,6 @@ from signalframe.plans import ingestion, signals
 from signalframe.sources.csv_tables import save_csv
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.payloads import parse_payloads, raw_prices
-from signalframe.sources.price_files import read_price_files, scan_lines
 from signalframe.sources.tables import SCHEMAS, read_table, small_table
 from signalframe.sources.workspace import Workspace, materialize, shared_folder
 from tests.support.compare import assert_same, run_sql
@@ -52,15 +52,23 @@ def test_csv_round_trip_changes_nothing(spark, workspace, rows):
     assert sorted(save_csv(table, workspace.path("table")).collect()) == numbered
 
 
-def test_price_files_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "fund_id=7").mkdir()
+def test_jobs_read_csv_files_from_a_folder(spark, tmp_path, workspace):
+    folder = tmp_path / "price_files" / "fund_id=7"
+    folder.mkdir(parents=True)
     text = 'date,original_label,navpu_value\r\n2024-01-04,"cut off\r\n2024-01-05,"Jan 05, 2024",1.5\r\n'
-    (tmp_path / "fund_id=7" / "history.csv").write_bytes(text.encode())
-    lines = scan_lines(read_price_files(spark, str(tmp_path))).orderBy("line_index")
-    assert lines.select("fund_id", "status", "original_label", "navpu_value", "bad_line").collect() == [
-        (7, "bad_shape", None, None, '2024-01-04,"cut off'),
-        (7, "ok", "Jan 05, 2024", 1.5, None),
-    ]
+    (folder / "history.csv").write_bytes(text.encode())
+    [signal] = ingestion.signals_from_csv(spark, str(tmp_path), workspace.root).collect()
+    assert signal[:5] == (7, date(2024, 1, 5), "Jan 05, 2024", 1.5, 1)
+    rejected = workspace.load("rejected_lines").select("status", "bad_line")
+    assert rejected.collect() == [("bad_shape", '2024-01-04,"cut off')]
+
+
+def test_jobs_read_landed_json_files(spark, tmp_path):
+    body = json.dumps({"data_point": [{"label": "Jan 5, 2024", "y": 1.5}]})
+    answer = {"payload_id": 1, "fund_id": 7, "fetched_at": "2024-01-06T06:00:00", "http_status": 200, "body": body}
+    (tmp_path / "price_payloads").mkdir()
+    (tmp_path / "price_payloads" / "answer.json").write_text(json.dumps(answer))
+    assert ingestion.payload_validation(spark, str(tmp_path), strict=True).collect() == [(1, 7, "ok", 1, 0, 0, 0)]
 
 
 def test_ingestion_quarantines_and_a_rerun_replaces_its_tables(spark, odd_dir, workspace):
