@@ -32,8 +32,8 @@ class Series:
         """The row's position in its series, from 0."""
         return f"(bigint(row_number() {self._over()}) - 1)"
 
-    def lag(self, value: str, rows: int = 1) -> str:
-        return f"lag({value}, {rows}) {self._over()}"
+    def lag(self, value: str, rows: int = 1, default: str = "NULL") -> str:
+        return f"lag({value}, {rows}, {default}) {self._over()}"
 
     def lead(self, value: str, rows: int = 1) -> str:
         return f"lead({value}, {rows}) {self._over()}"
@@ -54,20 +54,6 @@ class Series:
         """The last known ``value`` at or before this row."""
         return self.running(f"last({value}, true)")
 
-    def low(self, rows: int) -> str:
-        return self.trailing(f"min({self.price})", rows)
-
-    def high(self, rows: int) -> str:
-        return self.trailing(f"max({self.price})", rows)
-
-    def mean(self, rows: int) -> str:
-        """The mean of the known prices in the frame. That of a flat frame is exactly its price."""
-        return f"least(greatest({self.trailing(f'avg({self.price})', rows)}, {self.low(rows)}), {self.high(rows)})"
-
-    def if_full(self, statistic: str, rows: int) -> str:
-        """``statistic`` where the frame has all its ``rows`` prices, else null."""
-        return f"CASE WHEN {self.trailing(f'count({self.price})', rows)} = {rows} THEN {statistic} END"
-
     def _over(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)} {frame})"
 

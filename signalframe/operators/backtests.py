@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.numeric import above, growth, ratio
 from signalframe.functions.windows import DAILY
+from signalframe.operators.frames import add_frame_statistics, if_full
 from signalframe.operators.indicators import RETURN_HORIZONS
 from signalframe.operators.quantiles import describe
 from signalframe.operators.relational import aggregate, with_columns
@@ -79,10 +80,10 @@ def buying_strategies(signals: DataFrame) -> DataFrame:
 
 def crossover_sweep(prices: DataFrame, short_frames: Sequence[int], long_frames: Sequence[int]) -> DataFrame:
     """Crosses of every short mean above every long one, and the 30-row returns after them, from one sort."""
-    pairs = list(product(short_frames, long_frames))
+    pairs, lengths = list(product(short_frames, long_frames)), [*short_frames, *long_frames]
     means = with_columns(
-        prices,
-        {f"mean_{rows}": DAILY.if_full(DAILY.mean(rows), rows) for rows in (*short_frames, *long_frames)}
+        add_frame_statistics(prices, DAILY, lengths),
+        {f"mean_{rows}": if_full("mean", rows) for rows in lengths}
         | {"future_return": growth(DAILY.lead(DAILY.price, 30), DAILY.price)},
     )
 

@@ -7,31 +7,38 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.numeric import growth, holds, ratio, relative_gap
 from signalframe.functions.windows import DAILY, Series
+from signalframe.operators.frames import add_frame_statistics
 from signalframe.operators.relational import with_columns
 from signalframe.operators.signals import MAIN_INDICATORS
 
 HORIZONS = (3, 7, 14, 21, 30)
 
-# The features of one horizon, in column order. Each column's name ends in the horizon, as in `ma_7d`.
-FEATURE_KINDS = (
-    "pct_change",
-    "ma",
-    "support",
-    "resistance",
-    "ma_distance",
-    "sr_position",
-    "volatility",
-    "price_vs_support",
-    "price_vs_resistance",
-    "ma_trend",
-)
-
 # Left out of training: three rows are too few to give a meaningful position between low and high.
 UNUSED_FEATURE = "sr_position_3d"
 
 
+def _formulas(series: Series, rows: int) -> dict[str, str]:
+    """The features of one horizon, in column order."""
+    price, mean, low, high = series.price, f"mean_{rows}", f"min_{rows}", f"max_{rows}"
+    # The last mean before a frame without prices is that of a single price: the last one known.
+    filled_mean = f"coalesce({mean}, filled_price)"
+    return {
+        "pct_change": growth("filled_price", series.lag("filled_price", rows)),
+        "ma": mean,
+        "support": low,
+        "resistance": high,
+        "ma_distance": relative_gap(price, mean),
+        "sr_position": ratio(f"{price} - {low}", f"{high} - {low}"),
+        "volatility": f"deviation_{rows}",
+        "price_vs_support": relative_gap(price, low),
+        "price_vs_resistance": relative_gap(price, high),
+        "ma_trend": growth(filled_mean, series.lag(filled_mean)),
+    }
+
+
 def feature_names(horizons: Sequence[int] = HORIZONS) -> list[str]:
-    return [f"{kind}_{rows}d" for rows in horizons for kind in FEATURE_KINDS]
+    """Each column's name ends in its horizon, as in ``ma_7d``."""
+    return [f"{kind}_{rows}d" for rows in horizons for kind in _formulas(DAILY, rows)]
 
 
 # Training tables hold the future returns too, but no model may see them.
@@ -39,33 +46,16 @@ MODEL_INPUTS = (*MAIN_INDICATORS, *(name for name in feature_names() if name !=
 
 
 def add_features(prices: DataFrame, series: Series = DAILY, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Add ``feature_names(horizons)`` in two passes over one sort.
+    """Add ``feature_names(horizons)`` in three passes over one sort.
 
     A frame is the row and up to ``horizon - 1`` rows before it. Unlike the indicators' frames it may be short or have
     missing prices. A row depends on the ``max(horizons)`` rows before it, forward filling aside.
     """
-    price = series.price
-    frames = {"filled_price": series.forward_fill(price)}
-    derived = {}
-    for rows in horizons:
-        mean, low, high = f"ma_{rows}d", f"support_{rows}d", f"resistance_{rows}d"
-        # The last mean before a frame without prices is that of a single price: the last one known.
-        filled_mean = f"coalesce({mean}, filled_price)"
-        frames |= {
-            mean: series.mean(rows),
-            low: series.low(rows),
-            high: series.high(rows),
-            f"volatility_{rows}d": series.trailing(f"stddev_samp({price})", rows),
-        }
-        derived |= {
-            f"pct_change_{rows}d": growth("filled_price", series.lag("filled_price", rows)),
-            f"ma_distance_{rows}d": relative_gap(price, mean),
-            f"sr_position_{rows}d": ratio(f"{price} - {low}", f"{high} - {low}"),
-            f"price_vs_support_{rows}d": relative_gap(price, low),
-            f"price_vs_resistance_{rows}d": relative_gap(price, high),
-            f"ma_trend_{rows}d": growth(filled_mean, series.lag(filled_mean)),
-        }
-    return with_columns(with_columns(prices, frames), derived).selectExpr(*prices.columns, *feature_names(horizons))
+    filled = with_columns(prices, {"filled_price": series.forward_fill(series.price)})
+    features = (
+        f"{formula} AS {kind}_{rows}d" for rows in horizons for kind, formula in _formulas(series, rows).items()
+    )
+    return add_frame_statistics(filled, series, horizons).selectExpr(*prices.columns, *features)
 
 
 def align(feature_sets: Mapping[str, DataFrame], series: Series = DAILY) -> DataFrame:

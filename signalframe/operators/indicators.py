@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from signalframe.config import Rules
 from signalframe.functions.numeric import above, below, growth, ratio
 from signalframe.functions.windows import DAILY, Series
+from signalframe.operators.frames import add_frame_statistics, if_full
 from signalframe.operators.relational import with_columns
 
 RSI_ROWS = 14
@@ -16,7 +17,7 @@ LOOKAHEAD = max(RETURN_HORIZONS)
 
 
 def add_indicators(prices: DataFrame, series: Series = DAILY, rsi_rows: int = RSI_ROWS) -> DataFrame:
-    """Add all indicators in two passes over one sort. Spark computes only those that are selected afterwards.
+    """Add all indicators in three passes over one sort. Spark computes only those that are selected afterwards.
 
     - ``previous_price`` and ``price_diff``, which don't fill missing prices.
     - ``price_change``, ``price_change_7d`` and ``price_change_30d``, on forward-filled prices.
@@ -25,19 +26,25 @@ def add_indicators(prices: DataFrame, series: Series = DAILY, rsi_rows: int = RS
     - ``future_return_7d`` and ``future_return_30d``.
     """
     price = series.price
-    levels = with_columns(
+    neighbours = with_columns(
         prices,
         {
             "filled_price": series.forward_fill(price),
             "previous_price": series.lag(price),
-            "price_diff": f"{price} - {series.lag(price)}",
-            "ma_7": series.if_full(series.mean(7), 7),
-            "ma_30": series.if_full(series.mean(30), 30),
-            "low_30": series.if_full(series.low(30), 30),
-            "high_30": series.if_full(series.high(30), 30),
-            **{f"future_return_{rows}d": growth(series.lead(price, rows), price) for rows in RETURN_HORIZONS},
+            **{f"_price_in_{rows}": series.lead(price, rows) for rows in RETURN_HORIZONS},
         },
     )
+    levels = add_frame_statistics(neighbours, series, [7, 30]).selectExpr(
+        *prices.columns,
+        "filled_price",
+        "previous_price",
+        f"{price} - previous_price AS price_diff",
+        f"{if_full('mean', 7)} AS ma_7",
+        f"{if_full('mean', 30)} AS ma_30",
+        f"{if_full('min', 30)} AS low_30",
+        f"{if_full('max', 30)} AS high_30",
+        *(f"{growth(f'_price_in_{rows}', price)} AS future_return_{rows}d" for rows in RETURN_HORIZONS),
+    )
 
     def change(rows: int) -> str:
         return growth("filled_price", series.lag("filled_price", rows))
@@ -46,7 +53,7 @@ def add_indicators(prices: DataFrame, series: Series = DAILY, rsi_rows: int = RS
         total = series.trailing(f"sum(greatest({move}, 0))", rsi_rows)
         return f"CASE WHEN {series.row_index()} >= {rsi_rows - 1} THEN {total} / {rsi_rows} END"
 
-    # Spark adds up a sliding frame anew for every row, so the 90-row mean is put together from three 30-row means.
+    # The mean of three 30-row means, in a form that is exact when they are equal.
     ma_90 = f"ma_30 + (({series.lag('ma_30', 30)} - ma_30) + ({series.lag('ma_30', 60)} - ma_30)) / 3"
     moves = with_columns(
         levels,

@@ -46,7 +46,8 @@ def test_a_fund_filter_and_the_needed_columns_reach_the_scan(plan):
 
 
 def test_unused_features_are_not_computed(plan):
-    assert "stddev" not in plan(features.cleaning_report)
+    assert "var_pop" in plan(features.technical_features)
+    assert "var_pop" not in plan(features.cleaning_report)
 
 
 @pytest.mark.parametrize(
