@@ -23,7 +23,7 @@ def over_long_series(
     """The result of ``add_columns(rows, series)``, without ever holding a whole series in one task.
 
     The ordered table is cut into one equal block per task, however its rows are spread over series and time. Each
-    block borrows the ``before`` rows ahead of its start and the ``after`` rows past its end, which must be all that the
+    block borrows the ``before`` rows that precede it and the ``after`` rows that follow it, which must be all that the
     formulas look at. With ``forward_fill`` it also borrows the last priced row before those, however far back. The
     formulas then run on the blocks unchanged, and the borrowed rows are dropped.
     """

@@ -81,7 +81,21 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_same(salted_join(rows, lookup, ["key"], "id", rows_per_salt=10, how=how), rows.join(lookup, "key", how))
 
 
+@pytest.fixture
+def without_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("without_automatic_broadcast")
 def test_salted_join_spreads_a_busy_key(spark):
-    rows = spark.range(3_000).selectExpr("id % 1 AS key", "id").hint("shuffle_merge")
-    joined = salted_join(rows, spark.range(1).toDF("key"), ["key"], "id", rows_per_salt=10)
-    assert joined.select(F.spark_partition_id(), "id").toPandas().iloc[:, 0].nunique() > 1
+    rows = spark.range(40_000).selectExpr("id div 40000 AS key", "id")
+    lookup = spark.range(10).toDF("key")
+
+    def largest_share(joined):
+        tasks = joined.select(F.spark_partition_id().alias("task"), "id").toPandas().task
+        return tasks.value_counts(normalize=True).max()
+
+    assert largest_share(rows.join(lookup, "key")) == 1
+    assert largest_share(salted_join(rows, lookup, ["key"], "id", rows_per_salt=10)) < 0.5
