@@ -67,7 +67,7 @@ class _WordMemory:
         if len(self._ids) > _MOST_REMEMBERED_IDS:
             self._forget()
         data, text_bounds = _bytes_of(texts)
-        is_cut = _word_beginnings(data)
+        is_cut = _word_beginnings(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         entries = self._look_up(binary_runs(data, cuts))
@@ -90,7 +90,7 @@ class _WordMemory:
     def _learn(self, words: pa.Array) -> None:
         """Encode dozens of words as one text, wherever they still part, and tell their ids apart by length in bytes."""
         data, bounds = _bytes_of(words)
-        is_cut = ~_word_beginnings(data)[bounds]
+        is_cut = ~_word_beginnings(data, bounds)[bounds]
         is_cut[::64] = True
         ids, _ = _encode(self._tokenizer, binary_runs(data, bounds[is_cut]).view(pa.string()))
         self._words = pa.concat_arrays([self._words, words])
@@ -116,8 +116,8 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), offsets(pc.binary_length(texts).to_numpy())
 
 
-def _word_beginnings(data: np.ndarray) -> np.ndarray:
-    """Whether the byte-level split is sure to cut before each byte, with one more entry for the end.
+def _word_beginnings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether the byte-level split is sure to cut before each byte of consecutive texts, with one more entry for the end.
 
     It does before the last space or line feed ahead of a word, and between a letter and a comma or full stop.
     """
@@ -125,6 +125,8 @@ def _word_beginnings(data: np.ndarray) -> np.ndarray:
     before, after = data[:-1], data[1:]
     is_cut[:-2] = ((before == ord(" ")) | (before == ord("\n"))) & _BEGINS_WORD.take(after)
     is_cut[1:-1] |= ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    # What follows a text's last byte belongs to another text.
+    is_cut[bounds - 1] = False
     return is_cut
 
 
