@@ -17,7 +17,7 @@ from signalframe.sources.workspace import materialize
 def document_lengths(
     spark: SparkSession, location: str, separator: int, dtype: str = "<u2", block_tokens: int = 1 << 22
 ) -> DataFrame:
-    """One row per document in the files at ``location``, whose ids have the NumPy type ``dtype``.
+    """One row per document in the files under ``location``, whose ids have the NumPy type ``dtype``.
 
     The columns are ``path``, ``ordinal`` (from 0 in its file), ``start`` (ids before it), ``n_tokens`` (without the
     separator) and ``terminated``. Two separators in a row enclose a document of no tokens. Ids after the last
@@ -28,7 +28,7 @@ def document_lengths(
     of them. A prefix sum over the blocks' counts numbers the documents, and tells every block in which earlier one
     its first document began.
     """
-    files = spark.read.format("binaryFile").load(location)
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     sized = files.selectExpr("path", f"length DIV {np.dtype(dtype).itemsize} AS file_tokens").where("file_tokens > 0")
     blocks = sized.selectExpr("*", f"explode(sequence(0, file_tokens - 1, {block_tokens})) AS block")
     scan = partial(_find_ends, separator, np.dtype(dtype), block_tokens)
