@@ -47,16 +47,13 @@ class LanguageModel:
     intercepts: np.ndarray
     reliability: np.ndarray
 
-    def decode(self, logits: np.ndarray) -> np.ndarray:
-        """For each row of the bits' log odds, a probability for each language.
+    def distances(self, logits: np.ndarray) -> np.ndarray:
+        """For each row of the bits' log odds, its distance from each language's codeword.
 
-        The distance from a codeword is the logistic loss of its bits, each weighted by how often that bit's classifier
-        is right on the language.
+        That is the mean logistic loss of the bits, each weighted by how often its classifier is right on the language.
         """
         losses = np.logaddexp(0, -logits[:, None, :] * self.code)
-        distances = 2 * (losses * self.reliability).sum(axis=2) / self.reliability.sum(axis=1)
-        closeness = np.exp(distances.min(axis=1, keepdims=True) - distances)
-        return closeness / closeness.sum(axis=1, keepdims=True)
+        return (losses * self.reliability).sum(axis=2) / self.reliability.sum(axis=1)
 
 
 def codewords(n_languages: int) -> np.ndarray:
@@ -92,15 +89,16 @@ def fit_language_model(documents: DataFrame, calibration_rows: int = 10_000) ->
     return LanguageModel(languages, code, weights * slopes.astype(np.float32), intercepts, np.array(reliability))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, least_lead: float = 0.5) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, least_ratio: float = 4.0) -> DataFrame:
     """``doc_id``, ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` for every row, from the whole text alone.
 
-    A text is ambiguous if the next language's score comes within ``least_lead``; a tie goes to the first language in
-    the alphabet. A text that is null or has no letter is undetermined and ambiguous, with the score 0.
+    A text is ambiguous unless the second codeword is ``least_ratio`` times as far away as the nearest, as happens to
+    very short and to mixed texts. A tie goes to the first language in the alphabet. A text that is null or has no
+    letter is undetermined and ambiguous, with the score 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     schema = "doc_id BIGINT, lang_pred STRING, score DOUBLE, ambiguous BOOLEAN"
-    return ids_and_texts(documents).mapInArrow(partial(_identify, shared, least_lead), schema)
+    return ids_and_texts(documents).mapInArrow(partial(_identify, shared, least_ratio), schema)
 
 
 def _ngram_frequencies(labelled: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
@@ -175,19 +173,21 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return sums / (sizes + _EXTRA_NGRAMS)[:, None], sizes > 0
 
 
-def _identify(shared: Broadcast, least_lead: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _identify(shared: Broadcast, least_ratio: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = LanguageModel(**shared.value)
     names = pa.array([*model.languages, UNDETERMINED])
     for batch in text_slices(batches):
         margins, has_letters = _margins(batch["text"], model.weights)
         determined = has_letters & bool(model.languages)
-        scores = model.decode(margins + model.intercepts) * determined[:, None]
-        runner_up, best = np.sort(np.pad(scores, [(0, 0), (1, 0)]))[:, -2:].T
+        distances = model.distances(margins + model.intercepts)
+        nearest, second = np.sort(np.pad(distances, [(0, 0), (0, 1)], constant_values=np.inf))[:, :2].T
+        # Two codewords differ in about half their bits, so twice the gap in distance is the log odds between them.
+        scores = 1 / np.exp(2 * (nearest[:, None] - distances)).sum(axis=1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "lang_pred": names.take(np.where(determined, scores.argmax(axis=1), len(model.languages))),
-                "score": best,
-                "ambiguous": best - runner_up < least_lead,
+                "lang_pred": names.take(np.where(determined, distances.argmin(axis=1), len(model.languages))),
+                "score": scores * determined,
+                "ambiguous": (second < least_ratio * nearest) | ~determined,
             }
         )
