@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,12 @@ from signalframe.operators.relational import aggregate, with_columns
 from signalframe.operators.skew import broadcast_if_small, salted_join
 from signalframe.sources.workspace import materialize
 
+# A document takes one more place in a block for each this many shingles, which bounds the size of a block in bytes.
+_SHINGLES_PER_PLACE = 4096
+
+_TILE = ["bucket", "low", "high"]
+_LINKS = "doc_id BIGINT, partner BIGINT"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -35,7 +42,7 @@ class Similarity:
 
     They are linked if the weighted Jaccard similarity of their shingles, each weighing as often as it occurs, reaches
     ``threshold``. By default the search overlooks about one in 10,000 pairs that lie exactly at the threshold, and
-    fewer than one in a million at 0.85. A task compares at most two blocks of ``block_size`` documents at a time.
+    fewer than one in a million at 0.85. A task compares two blocks of about ``block_size`` documents at a time.
     """
 
     threshold: float = 0.8
@@ -59,8 +66,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     """One row per ``doc_id`` with its ``class_id``, the least id that a chain of links reaches, and ``is_duplicate``.
 
     Copies are reduced to one document first. Each member of a band's bucket is then compared with the bucket's first
-    member, which joins even a huge group at linear cost. Where a bucket still holds several classes, all pairs across
-    them are screened, block against block, so no bucket is ever cut short.
+    member, which joins even a huge group at linear cost. Where a bucket still holds several classes, these are compared
+    block against block, and only the links that join two of them leave the task. No bucket is ever cut short.
 
     Case and punctuation don't count. A text shorter than a shingle is one shingle. Texts without a word match only
     equal texts, and null equals empty. Rows that share a ``doc_id`` are one document; rows without one are left out.
@@ -81,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
-    schema = "doc_id BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>, sketch BINARY"
+    schema = "doc_id BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>, sketch BINARY, places BIGINT"
     signed = materialize(texts.mapInArrow(partial(_sign, similarity), schema))
 
     copied = aggregate(signed, ["fingerprint"], {"original": "min(doc_id)", "size": "count(*)"}).where("size > 1")
@@ -95,7 +102,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     spokes = members.where("doc_id > partner").select("doc_id", "partner").distinct()
     joined = connected_components(_confirmed(spokes, shingles, similarity))
-    others = _confirmed(_pairs_across_classes(members, joined, originals, similarity), shingles, similarity)
+    others = _links_across_classes(_tiles(members, joined, originals, similarity.block_size), shingles, similarity)
     classes = connected_components(joined.union(others).union(traced.select("doc_id", "original")))
     return _with_class(aggregate(signed, ["doc_id"], {"n_rows": "count(*)"}), classes)
 
@@ -107,7 +114,7 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of every bucket that has several, with its ``size`` and its first member as ``partner``."""
-    entries = signed.selectExpr("doc_id", "explode(buckets) AS bucket")
+    entries = signed.selectExpr("doc_id", "places", "explode(buckets) AS bucket")
     shared = aggregate(entries, ["bucket"], {"partner": "min(doc_id)", "size": "count(*)"}).where("size > 1")
     return materialize(entries.join(broadcast_if_small(materialize(shared)), "bucket").distinct())
 
@@ -115,25 +122,24 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """Those ``pairs`` of ``doc_id`` and ``partner`` whose shingles are similar enough."""
     half = salted_join(materialize(pairs), shingles.toDF("partner", "partner_shingles"), ["partner"], "doc_id")
-    compare = partial(_similar_pairs, similarity.threshold)
-    return half.join(shingles, "doc_id").mapInArrow(compare, "doc_id BIGINT, partner BIGINT")
+    return half.join(shingles, "doc_id").mapInArrow(partial(_similar_pairs, similarity.threshold), _LINKS)
 
 
-def _pairs_across_classes(members: DataFrame, classes: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but no class yet, and whose sketches agree well enough.
+def _tiles(members: DataFrame, classes: DataFrame, signed: DataFrame, block_size: int) -> DataFrame:
+    """The members of the buckets that still hold several classes, with their signatures, once for each of their tiles.
 
     A bucket's largest class is its core, and the other members are strays. Both are cut into blocks, and each block
     of strays meets every block in a tile. The core, however large, never meets itself.
     """
-    placed = _with_class(members.where("size > 2 AND doc_id > partner").select("bucket", "doc_id"), classes)
-    class_sizes = aggregate(placed, ["bucket", "class_id"], {"size": "count(*)"})
+    placed = _with_class(members.where("size > 2 AND doc_id > partner").select("bucket", "doc_id", "places"), classes)
+    class_sizes = aggregate(placed, ["bucket", "class_id"], {"size": "sum(places)"})
     layout = {
         "core": "max_by(class_id, struct(size, class_id))",
-        "core_blocks": f"ceil(max(size) / {similarity.block_size})",
-        "stray_blocks": f"ceil((sum(size) - max(size)) / {similarity.block_size})",
+        "core_blocks": f"ceil(max(size) / {block_size})",
+        "stray_blocks": f"ceil((sum(size) - max(size)) / {block_size})",
     }
-    mixed = materialize(aggregate(class_sizes, ["bucket"], layout).where("stray_blocks > 0"))
-    sketched = placed.join(broadcast_if_small(mixed), "bucket").join(signed.select("doc_id", "sketch"), "doc_id")
+    mixed = broadcast_if_small(materialize(aggregate(class_sizes, ["bucket"], layout).where("stray_blocks > 0")))
+    sketched = placed.join(mixed, "bucket").join(signed.select("doc_id", "buckets", "sketch"), "doc_id")
     core_block, stray_block = "stray_blocks + pmod(hash(doc_id), core_blocks)", "pmod(hash(doc_id), stray_blocks)"
     meetings = sketched.selectExpr(
         "*",
@@ -141,8 +147,17 @@ def _pairs_across_classes(members: DataFrame, classes: DataFrame, signed: DataFr
         "explode(sequence(0, stray_blocks + IF(class_id = core, 0, core_blocks) - 1)) AS other",
     )
     tiled = with_columns(meetings, {"low": "least(block, other)", "high": "greatest(block, other)"})
-    tiles = aggregate(tiled, ["bucket", "low", "high"], {"rows": "collect_list(struct(doc_id, class_id, block, sketch))"})
-    return tiles.mapInArrow(partial(_screen_tiles, similarity), "doc_id BIGINT, partner BIGINT").distinct()
+    return tiled.select(*_TILE, "block", "doc_id", "class_id", "buckets", "sketch")
+
+
+def _links_across_classes(tiles: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Screen every tile by its sketches, and fetch the shingles of only those members that have a likely partner."""
+
+    def gathered(members: DataFrame) -> DataFrame:
+        return aggregate(members, _TILE, {"members": "collect_list(struct(*))"}).select("members")
+
+    suspects = gathered(tiles).mapInArrow(partial(_suspects, similarity), tiles.schema)
+    return gathered(suspects.join(shingles, "doc_id")).mapInArrow(partial(_joining_links, similarity), _LINKS)
 
 
 def _weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,6 +194,7 @@ def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
                 "fingerprint": binary_rows(fingerprints),
                 "buckets": list_rows(buckets.view(np.int64)),
                 "sketch": binary_rows(signature.astype(np.uint8)),
+                "places": 1 + np.bincount(owners, counts).astype(np.int64) // _SHINGLES_PER_PLACE,
             }
         )
 
@@ -194,27 +210,54 @@ def _shingle_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
 
 
+def _sets_of(shingles: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(cell, np.uint32) for cell in shingles.to_pylist()]
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    shared = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
+    return shared / (len(left) + len(right) - shared)
+
+
 def _similar_pairs(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = np.zeros(len(batch), bool)
-        for index, pair in enumerate(zip(batch["shingles"], batch["partner_shingles"], strict=True)):
-            left, right = (np.frombuffer(side.as_buffer(), np.uint32) for side in pair)
-            shared = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
-            similar[index] = shared / (len(left) + len(right) - shared) >= threshold
-        yield batch.select(["doc_id", "partner"]).filter(similar)
+        similarities = map(_jaccard, _sets_of(batch["shingles"]), _sets_of(batch["partner_shingles"]))
+        yield batch.select(["doc_id", "partner"]).filter(np.fromiter(similarities, float) >= threshold)
 
 
-def _screen_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _screened(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each tile that has likely pairs, with their row numbers, the likeliest first.
+
+    A pair is likely if its classes differ and its sketches agree well enough. It belongs to the first band it shares.
+    """
     for batch in batches:
-        *numbers, sketches = batch["rows"].flatten().flatten()
-        ids, classes, blocks = (column.to_numpy() for column in numbers)
-        sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, similarity.coordinates)
-        bounds = offsets(batch["rows"].value_lengths().to_numpy())
-        for tile, (low, high) in enumerate(zip(batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True)):
-            rows = np.arange(bounds[tile], bounds[tile + 1])
-            left, right = rows[blocks[rows] == low], rows[blocks[rows] == high]
-            agreement = (sketches[left, None] == sketches[right]).sum(axis=2, dtype=np.uint16)
-            first, second = np.nonzero((agreement >= similarity.least_agreement) & (classes[left, None] != classes[right]))
+        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        bucket, low, high, block, classes = (members[name].to_numpy() for name in [*_TILE, "block", "class_id"])
+        buckets = members["buckets"].flatten().to_numpy().reshape(-1, similarity.bands)
+        sketches = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(-1, similarity.coordinates)
+        for start, stop in pairwise(offsets(batch["members"].value_lengths().to_numpy())):
+            left, right = (start + np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
+            band = (buckets[start:stop] == bucket[start]).any(axis=0).argmax()
+            agreement = (sketches[left, None] == sketches[right]).sum(axis=2, dtype=np.int16)
+            likely = (agreement >= similarity.least_agreement) & (classes[left, None] != classes[right])
+            likely &= (buckets[left, None, :band] != buckets[right, :band]).all(axis=2)
+            first, second = np.nonzero(np.triu(likely) if low[start] == high[start] else likely)
             if len(first):
-                ends = ids[left[first]], ids[right[second]]
-                yield pa.record_batch({"doc_id": np.maximum(*ends), "partner": np.minimum(*ends)})
+                pairs = np.column_stack([left[first], right[second]]) - start
+                yield members[start:stop], pairs[np.argsort(-agreement[first, second])]
+
+
+def _suspects(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (tile.take(np.unique(pairs)) for tile, pairs in _screened(similarity, batches))
+
+
+def _joining_links(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each class of a tile to the least that it reaches. Pairs whose classes are already joined are skipped."""
+    for tile, pairs in _screened(similarity, batches):
+        sets, given = _sets_of(tile["shingles"]), tile["class_id"].to_numpy()
+        classes = given.copy()
+        for first, second in pairs.tolist():
+            if classes[first] != classes[second] and _jaccard(sets[first], sets[second]) >= similarity.threshold:
+                kept, merged = sorted(classes[[first, second]])
+                classes[classes == merged] = kept
+        yield pa.record_batch({"doc_id": given, "partner": classes}).filter(given != classes)
