@@ -11,6 +11,16 @@ class Template(NamedTuple):
     key_words: str = ""
 
 
+# The Creative Commons licenses, by their short and their full terms.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # The SPDX identifier, the name in a one-line notice, and the words of the name that identify it.
 _NAMES = [
     ("MIT", "the MIT License", "MIT"),
@@ -25,9 +35,15 @@ _NAMES = [
     ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("AGPL-3.0", "the GNU Affero General Public License, version 3", "Affero 3"),
     ("CC0-1.0", "CC0 1.0", "CC0"),
-    *((f"CC-{terms}-4.0", f"CC {terms} 4.0", f"CC {terms} 4") for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
+    *((f"CC-{code}-4.0", f"CC {code} 4.0", f"CC {code} 4") for code in _COMMONS),
+    *(
+        (f"CC-{code}-4.0", f"a Creative Commons {terms} 4.0 International License", f"{terms} 4")
+        for code, terms in _COMMONS.items()
+    ),
 ]
 
+_NOTICES = ("Licensed under {}", "Released under {}")
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General "
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
@@ -43,7 +59,8 @@ _BSD_CONDITIONS = (
 )
 
 TEMPLATES = (
-    *(Template(name, f"{verb} under {title}", keys) for name, title, keys in _NAMES for verb in ("Licensed", "Released")),
+    *(Template(name, notice.format(title), keys) for name, title, keys in _NAMES for notice in _NOTICES),
+    *sorted({Template(name, f"SPDX-License-Identifier: {name}", name) for name, _, _ in _NAMES}),
     Template("Proprietary", "All rights reserved"),
     Template("GPL-2.0", _GNU_HEADER.format("", "2"), "2"),
     Template("GPL-3.0", _GNU_HEADER.format("", "3"), "3"),
