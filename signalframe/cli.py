@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
@@ -14,10 +14,10 @@ from signalframe.session import build_session
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then store its result or print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, result_dir = JOBS[options.pop("job")], options.pop("master"), options.pop("result_dir")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, master, result_dir = jobs[options.pop("job")], options.pop("master"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(master), **options)
@@ -27,11 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's own parameters."""
     parser = argparse.ArgumentParser(prog="signalframe", description="Signals, models and monitoring for fund prices.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
