@@ -10,6 +10,10 @@ from signalframe.operators.relational import latest_per_key, with_columns
 _LINE_SCHEMA = "date STRING, original_label STRING, navpu_value STRING, misshapen STRING"
 _LINE_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
+# Spark's parser fails outright on a line with very many fields, so it is given only lines that have three.
+_FIELD = '(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+_THREE_FIELDS = rf"\A{_FIELD},{_FIELD},{_FIELD}\z"
+
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files ``<folder>/fund_id=<id>/*.csv`` into the shape of the ``price_files`` table."""
@@ -36,11 +40,12 @@ def scan_lines(files: DataFrame) -> DataFrame:
     lines = files.selectExpr(
         "file_id", "fund_id", r"posexplode(split(replace(csv_text, '\r\n', '\n'), '\n')) AS (line_index, line)"
     ).where("line_index > 0 AND line <> ''")
+    fields = F.when(F.col("line").rlike(_THREE_FIELDS), F.from_csv("line", _LINE_SCHEMA, _LINE_OPTIONS))
     typed = with_columns(
-        lines.withColumn("fields", F.from_csv("line", _LINE_SCHEMA, _LINE_OPTIONS)),
+        lines.withColumn("fields", fields),
         {"day": iso_date("fields.date"), "price": finite_number("fields.navpu_value")},
     )
-    status = """CASE WHEN fields.misshapen IS NOT NULL THEN 'bad_shape'
+    status = """CASE WHEN fields IS NULL OR fields.misshapen IS NOT NULL THEN 'bad_shape'
                      WHEN day IS NULL THEN 'bad_date'
                      WHEN price IS NULL AND fields.navpu_value <> 'N/A' THEN 'bad_price'
                      ELSE 'ok' END"""
