@@ -51,10 +51,10 @@ def chances(inputs: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -with_intercept(inputs) @ coefficients))
 
 
-def logistic_minimizer(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Minimize the summed log loss plus half the squared weights, by half Newton steps until the gradient vanishes."""
+def logistic_minimizer(inputs: np.ndarray, labels: np.ndarray, c: float = 1.0) -> np.ndarray:
+    """Minimize ``c`` times the summed log loss plus half the squared weights, by half Newton steps."""
     design = with_intercept(inputs)
-    penalty = np.diag([0.0] + [1.0] * inputs.shape[1])
+    penalty = np.diag([0.0] + [1 / c] * inputs.shape[1])
     coefficients = np.zeros(design.shape[1])
     for _ in range(200):
         fitted = chances(inputs, coefficients)
