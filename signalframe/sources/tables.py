@@ -33,6 +33,9 @@ SCHEMAS = {
     ),
 }
 
+# The file that a row was read from. A file that has been rewritten counts as another.
+SOURCE_FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is a file or a folder of files."""

@@ -1,9 +1,11 @@
 """Where jobs keep their tables: a folder on a file system that every executor can reach."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,6 +55,28 @@ class Workspace:
         file_system, markers = _locate(self.spark, f"{self.path(pattern)}/{_FINISHED}")
         return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the files and folders that match a glob pattern."""
+        file_system, paths = _locate(self.spark, self.path(pattern))
+        return sorted(status.getPath().getName() for status in file_system.globStatus(paths) or ())
+
+    def write_note(self, name: str, content: Any) -> None:
+        """Store a small value as JSON under a new name. It appears whole or not at all."""
+        file_system, path = _locate(self.spark, self.path(f"{name}.json"))
+        draft = path.suffix(f".{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as file:
+            file.write(json.dumps(content).encode())
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(f"another writer has stored {path}")
+
+    def read_note(self, name: str) -> Any:
+        """The value stored by ``write_note``, or ``None``."""
+        file_system, path = _locate(self.spark, self.path(f"{name}.json"))
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as file:
+            return json.loads(file.readAllBytes())
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing ``rows`` to shared storage, where they outlive any executor."""
@@ -81,14 +105,18 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="signalframe-")
+        folder = _removed_at_exit(spark, tempfile.mkdtemp(prefix="signalframe-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def _new_scratch_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/signalframe-{uuid.uuid4().hex}"
+    return _removed_at_exit(spark, f"{shared_folder(spark)}/signalframe-{uuid.uuid4().hex}")
+
+
+def _removed_at_exit(spark: SparkSession, folder: str) -> str:
+    """Make a scratch folder of a new name, which goes when the application ends."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -14,9 +14,10 @@ from signalframe.plans import ingestion, signals
 from signalframe.sources.csv_tables import save_csv
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.payloads import parse_payloads, raw_prices
+from signalframe.sources.price_files import bad_lines, scan_lines
 from signalframe.sources.tables import SCHEMAS, read_table, small_table
 from signalframe.sources.workspace import Workspace, materialize, shared_folder
-from tests.support.compare import assert_same, run_sql
+from tests.support.compare import assert_same, column, run_sql
 
 
 def parse(spark, reader, texts):
@@ -42,6 +43,29 @@ def test_an_absent_price_is_zero_but_a_null_one_stays_null(spark):
     assert points.collect() == [("2024-01-05", None), ("soon", 0.0), ("", 1.5), (None, None)]
 
 
+def test_the_last_of_a_repeated_name_counts_and_nothing_may_follow_the_body(spark):
+    point = '{"label": "Jan 5, 2024", "y": 1.5}'
+    bodies = [
+        f'{{"data_point": [{point}], "note": 1, "note": 2}}',
+        f'{{"data_point": null, "data_point": [{point}]}}',
+        '{"data_point": [{"label": "soon", "y": 9, "label": "Jan 5, 2024", "y": 1.5}]}',
+        f'{{"data_point": [{point}]}},"end of body"]garbage',
+        f'{{"data_point": [{point}]}}, {{}}',
+    ]
+    rows = [(number, 1, datetime(2024, 1, 6), 200, body) for number, body in enumerate(bodies)]
+    parsed = parse_payloads(small_table(spark.newSession(), rows, SCHEMAS["price_payloads"]))
+    assert column(parsed, "status", order="payload_id") == ["ok", "ok", "ok", "bad_json", "bad_json"]
+    assert raw_prices(parsed).select("date_text", "navpu_value").collect() == [("2024-01-05", 1.5)] * 3
+
+
+def test_a_line_of_very_many_fields_is_quarantined(spark):
+    commas, quotes = "," * 21_000, '""' * 21_000
+    text = f'header\n{commas}\n2024-01-05,"{commas}{quotes}",1.5\n2024-01-06,"a"{commas}'
+    lines = scan_lines(small_table(spark, [(1, 7, datetime(2024, 1, 6), text)], SCHEMAS["price_files"]))
+    assert column(lines, "status", order="line_index") == ["bad_shape", "ok", "bad_shape"]
+    assert column(bad_lines(lines), "bad_line", order="line_index")[0] == commas
+
+
 TEXTS = st.none() | st.text(alphabet=' ,"\\\n\r\t#\'aé年')
 
 
@@ -114,16 +138,16 @@ class TestKeyedTable:
         return lambda *values: small_table(spark, values, "key INT, rank INT, value STRING")
 
     def test_later_upserts_win_before_and_after_compaction(self, workspace, rows):
-        table = KeyedTable(workspace, "table", ["key"], max_change_sets=3)
+        table = KeyedTable(workspace, "table", ["key"], buckets=1, max_change_sets=3)
         expected = {}
         for version in range(5):
             change = {0: (0, version, "busy"), version + 1: (version + 1, 0, None)}
             table.upsert(rows(*change.values()))
             expected |= change
             assert sorted(table.read().collect()) == sorted(expected.values())
-        assert len(workspace.finished("table/*-snapshot")) == 2
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
         assert sorted(table.changes_after(2).collect()) == [(0, 4, "busy"), (4, 0, None), (5, 0, None)]
-        assert sorted(table.original().collect()) == [(0, 0, "busy"), (1, 0, None)]
+        assert sorted(table.read(as_of=0).collect()) == [(0, 0, "busy"), (1, 0, None)]
 
     def test_merge_keeps_the_higher_rank(self, workspace, rows):
         table = KeyedTable(workspace, "table", ["key"])
@@ -131,15 +155,26 @@ class TestKeyedTable:
         table.merge(rows((1, 4, "older"), (2, 6, "newer"), (2, 7, "newest"), (3, 0, "first")), ["rank"])
         assert sorted(table.read().collect()) == [(1, 5, "stored"), (2, 7, "newest"), (3, 0, "first")]
 
-    def test_a_half_written_version_is_never_read(self, workspace, rows):
+    def test_a_half_written_version_is_never_read(self, workspace, rows, monkeypatch):
         KeyedTable(workspace, "table", ["key"]).upsert(rows((1, 0, "stored")))
-        KeyedTable(workspace, "table", ["key"]).upsert(rows((1, 0, "half written")))
-        next(Path(workspace.root).glob("table/*-changes/_SUCCESS")).unlink()
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(Workspace, "write_note", None)
+            KeyedTable(workspace, "table", ["key"]).upsert(rows((1, 0, "half written")))
         reopened = KeyedTable(workspace, "table", ["key"])
         assert reopened.read().collect() == [(1, 0, "stored")]
         reopened.upsert(rows((2, 0, "next")))
         assert sorted(reopened.read().collect()) == [(1, 0, "stored"), (2, 0, "next")]
 
+    def test_superseded_folders_are_those_that_no_kept_version_reads(self, workspace, rows):
+        table = KeyedTable(workspace, "table", ["key"], buckets=1, max_change_sets=2)
+        for version in range(6):
+            table.upsert(rows((1, version, None)))
+        written = {str(path) for path in Path(workspace.root).glob("table/data/*/key_bucket=0")}
+        files = (file for version in (0, 4, 5) for file in table.read(as_of=version).inputFiles())
+        needed = {str(Path(file.removeprefix("file://")).parent) for file in files}
+        assert set(table.superseded_paths(keep_versions=2)) == written - needed
+        assert (len(written), len(needed)) == (8, 3)
+
     def test_reading_before_any_write_is_an_error(self, workspace):
         with pytest.raises(FileNotFoundError):
             KeyedTable(workspace, "table", ["key"]).read()
