@@ -64,13 +64,15 @@ class Training:
 class Monitoring:
     """When a model counts as too inaccurate and a distribution as drifted.
 
-    The default ``ks_coefficient`` gives the Kolmogorov-Smirnov test a significance level of 5 percent.
+    The default ``ks_coefficient`` gives the Kolmogorov-Smirnov test a significance level of 5 percent. The retraining
+    loop judges a model's accuracy on a fund only once it has ``min_outcomes`` outcomes.
     """
 
     accuracy_threshold: float = 0.8
     period_start: date = date(2021, 10, 1)
     ks_coefficient: float = 1.358
     rolling_predictions: int = 50
+    min_outcomes: int = 20
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.operators.relational import aggregate, shuffle_partitions
+from signalframe.session import keep_state_on_disk
 
 # More salts than partitions even out the luck of hashing them.
 _SALTS_PER_PARTITION = 8
@@ -51,9 +52,12 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each row of a table or stream once.
 
     On a table Spark merges copies before the shuffle. On a stream it doesn't, and all copies of a row would meet in
-    one task, so each task first drops those it can see.
+    one task, so each task first drops those it can see. A stream remembers its rows for good, so off the heap.
     """
-    return (rows.mapInArrow(_drop_copies, rows.schema) if rows.isStreaming else rows).distinct()
+    if not rows.isStreaming:
+        return rows.distinct()
+    keep_state_on_disk(rows.sparkSession)
+    return rows.mapInArrow(_drop_copies, rows.schema).distinct()
 
 
 def _drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,22 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("signalframe").config(map={**TUNING, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the streams that start from now on keep their state in RocksDB, unless the session names another store."""
+    for option, value in _STATE_ON_DISK.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)

@@ -1,7 +1,7 @@
 """Live accuracy and drift per day.
 
 Neither stream sets a watermark: a row counts toward its own day however late it comes, and a repeat is recognized
-however long after the original. The rows seen are spread evenly over Spark's state store; at scale, use RocksDB.
+however long after the original. The rows seen are spread evenly over Spark's state store, on disk by default.
 """
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,7 @@ def add_to_drift(ticks: DataFrame, batch_id: int, baseline: DataFrame, days: Key
         )
         totals = aggregate(compared, DRIFT_KEY, sums | {"last_batch": f"{batch_id}L"})
         if days.exists():
-            stored = days.read().join(totals, DRIFT_KEY, "left_semi").select(*totals.columns)
+            stored = days.read(buckets_of=ticks).join(totals, DRIFT_KEY, "left_semi").select(*totals.columns)
             added = {name: f"sum({name})" for name in sums} | {
                 "last_batch": "max(last_batch)",
                 "is_new": f"count_if(last_batch = {batch_id}) = 1",

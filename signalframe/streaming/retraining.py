@@ -8,14 +8,13 @@ from signalframe.functions.numeric import number, ratio
 from signalframe.functions.text import day
 from signalframe.models.linear import MODEL_SCHEMA, LinearModel
 from signalframe.models.per_fund import OWN_PROBABILITY, accuracy_per_fund, fit_fund_models, score_by_fund
-from signalframe.models.scoring import PREDICTION_COLUMNS, add_prediction
+from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS, add_prediction
 from signalframe.operators.drift import fund_drift
 from signalframe.operators.features import add_features
-from signalframe.operators.history import DAY_KEY
+from signalframe.operators.history import DAY_KEY, PRICE_COLUMNS
 from signalframe.operators.incremental import days_after, first_days, model_inputs_since
-from signalframe.operators.indicators import add_indicators
 from signalframe.operators.monitoring import accuracy_by, retrain_decisions, usable_predictions
-from signalframe.operators.relational import spread, with_columns
+from signalframe.operators.relational import aggregate, spread, with_columns
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import TEST, TRAIN, split_in_time
 from signalframe.sources.keyed_table import KeyedTable
@@ -28,8 +27,7 @@ PRODUCTION_VERSION = 0
 
 # Per fund: the model that serves it, if it has its own, and the evidence gathered since its last retraining.
 _STATE_SCHEMA = (
-    f"fund_id BIGINT, version BIGINT, {MODEL_SCHEMA}, "
-    "watched_since DATE, n_predictions BIGINT, n_correct BIGINT, last_batch BIGINT"
+    f"fund_id BIGINT, version BIGINT, {MODEL_SCHEMA}, watched_since DATE, n_predictions BIGINT, n_correct BIGINT"
 )
 
 
@@ -39,19 +37,20 @@ class RetrainingLoop:
     For the funds that a batch of prices and reported outcomes touches, the loop
 
     1. scores the new and corrected days with the model that serves the fund;
-    2. tests the price changes since the fund's last retraining for drift, and the outcomes reported since for decay;
+    2. tests the price changes since the fund's last retraining for drift, and the serving model for decay;
     3. retrains the flagged funds and compares the new and the serving model on the same held-out rows;
-    4. lets the new model serve from the next batch on, if it is at least as accurate.
+    4. lets the new model serve from the next batch on, if it is more accurate.
+
+    A model answers only for its own predictions. The production model is judged by the outcomes reported for it in
+    the log, and a fund's own model by comparing what it has served here with the rules' advice on those days.
 
     The funds' state is written last and in one step, so a batch that is repeated decides exactly as before.
     """
 
-    def __init__(
-        self, store: PriceStore, production: LinearModel | None, settings: Settings = DEFAULTS, min_outcomes: int = 20
-    ):
+    def __init__(self, store: PriceStore, production: LinearModel | None, settings: Settings = DEFAULTS):
         self.predictions = KeyedTable(store.workspace, "loop_predictions", DAY_KEY)
         self._store, self._workspace = store, store.workspace
-        self._production, self._settings, self._min_outcomes = production, settings, min_outcomes
+        self._production, self._settings = production, settings
         self._state = KeyedTable(store.workspace, "loop_state", ["fund_id"])
         self._state.create_if_absent(lambda: small_table(store.workspace.spark, [], _STATE_SCHEMA))
 
@@ -71,15 +70,16 @@ class RetrainingLoop:
     def process(self, updates: DataFrame, reports: DataFrame, batch_id: int) -> None:
         """Run the four steps on new prices and on usable predictions that haven't been seen before."""
         self._store.merge(updates)
-        if not self._state.read().where(f"last_batch = {batch_id}").isEmpty():
+        if self._state.properties().get("batch_id") == batch_id:
             return
         work = self._workspace.folder("loop_batch")
         funds = work.save(self._touched_funds(updates, reports), "funds")
-        prices = self._store.prices()
-        self._serve(prices, funds)
-        findings = work.save(self._watch(prices, funds), "findings")
-        new_models, decisions = self._retrain(prices, funds, findings, batch_id)
-        self._state.upsert(_next_state(funds, decisions, new_models, days_after(prices), batch_id))
+        stored = self._store.table.read(buckets_of=funds).select(*PRICE_COLUMNS)
+        with cached(spread(stored.join(funds, "fund_id", "left_semi"))) as prices:
+            self._serve(prices, funds)
+            findings = work.save(self._watch(prices, funds), "findings")
+            new_models, decisions = self._retrain(prices, funds, findings, batch_id)
+            self._state.upsert(_next_state(funds, decisions, new_models, days_after(prices)), {"batch_id": batch_id})
 
     def decisions(self) -> DataFrame:
         """Per batch and fund: what was found, what was done, and the model version before and after."""
@@ -89,12 +89,13 @@ class RetrainingLoop:
     def _touched_funds(self, updates: DataFrame, reports: DataFrame) -> DataFrame:
         """The state of the batch's funds with the new outcomes counted in, and their first updated day as ``since``."""
         monitoring = self._settings.monitoring
-        reported = accuracy_by(reports, ["fund_id"], monitoring.accuracy_threshold).selectExpr(
+        of_production = reports.where(reports.model_id == (self._production and self._production.model_id))
+        reported = accuracy_by(of_production, ["fund_id"], monitoring.accuracy_threshold).selectExpr(
             "fund_id", "n_predictions AS new_predictions", "n_correct AS new_correct"
         )
         touched = first_days(updates).join(reported, "fund_id", "full")
         return with_columns(
-            touched.join(self._state.read(), "fund_id", "left"),
+            touched.join(self._state.read(buckets_of=touched), "fund_id", "left"),
             {
                 "version": f"coalesce(version, {PRODUCTION_VERSION})",
                 "watched_since": f"coalesce(watched_since, {day(monitoring.period_start)})",
@@ -115,10 +116,17 @@ class RetrainingLoop:
 
     def _watch(self, prices: DataFrame, funds: DataFrame) -> DataFrame:
         monitoring = self._settings.monitoring
-        changes = add_indicators(spread(prices.join(funds.select("fund_id", "watched_since"), "fund_id")))
-        drift = fund_drift(changes, ["price_change"], "price_date >= watched_since", monitoring.ks_coefficient)
-        too_low = f"n_predictions >= {self._min_outcomes} AND accuracy < {number(monitoring.accuracy_threshold)}"
-        accuracy = funds.selectExpr(
+        watched = prices.join(funds.select("fund_id", "version", "watched_since"), "fund_id")
+        is_current = "price_date >= watched_since"
+        signals = signal_table(watched, rules=self._settings.rules)
+        drift = fund_drift(signals, ["price_change"], is_current, monitoring.ks_coefficient)
+
+        served = self.predictions.read(buckets_of=funds).where(f"version != {PRODUCTION_VERSION}")
+        counts = {"n_predictions": "count(*)", "n_correct": f"count_if(predicted = {LABEL})"}
+        own = aggregate(signals.where(is_current).join(served, [*DAY_KEY, "version"]), ["fund_id"], counts)
+        logged = funds.where(f"version = {PRODUCTION_VERSION}").select(*own.columns)
+        too_low = f"n_predictions >= {monitoring.min_outcomes} AND accuracy < {number(monitoring.accuracy_threshold)}"
+        accuracy = logged.union(own).selectExpr(
             "fund_id",
             "n_predictions",
             f"{ratio('n_correct', 'n_predictions')} AS accuracy",
@@ -143,15 +151,13 @@ class RetrainingLoop:
 def _decide(contests: DataFrame, new_version: int) -> DataFrame:
     action = """CASE WHEN NOT retrain THEN 'none'
                      WHEN new_accuracy IS NULL THEN 'skipped'
-                     WHEN new_accuracy < serving_accuracy THEN 'kept'
+                     WHEN new_accuracy <= serving_accuracy THEN 'kept'
                      ELSE 'switched' END"""
     next_version = f"IF(action = 'switched', {new_version}L, version)"
     return contests.selectExpr("*", f"{action} AS action", f"{next_version} AS next_version")
 
 
-def _next_state(
-    funds: DataFrame, decisions: DataFrame, new_models: DataFrame, next_days: DataFrame, batch_id: int
-) -> DataFrame:
+def _next_state(funds: DataFrame, decisions: DataFrame, new_models: DataFrame, next_days: DataFrame) -> DataFrame:
     """After a retraining the evidence starts afresh, so the same finding doesn't set off another."""
     decided = (
         funds.drop("since")
@@ -167,5 +173,4 @@ def _next_state(
         "IF(retrain, coalesce(since, watched_since), watched_since) AS watched_since",
         "IF(retrain, 0, n_predictions) AS n_predictions",
         "IF(retrain, 0, n_correct) AS n_correct",
-        f"{batch_id}L AS last_batch",
     )

@@ -15,13 +15,15 @@ from signalframe.sources.workspace import Workspace, cached
 class NewDayScorer:
     """Scores the days that follow a stored price history; corrections of the stored days are ignored.
 
-    Only the end of each fund's history is kept at hand. A late or revised new day is scored again with all after it.
+    Only the end of each fund's history is kept at hand, and a batch reads only the buckets of its own funds. A late or
+    revised new day is scored again with all after it.
     """
 
     def __init__(self, workspace: Workspace, history: DataFrame, model: LinearModel | None):
         self.predictions = KeyedTable(workspace, "live_predictions", DAY_KEY)
         self._new_days = KeyedTable(workspace, "new_days", DAY_KEY)
-        self._recent = workspace.save_once("recent_history", lambda: keep_recent(history, INPUT_LOOKBACK))
+        self._recent = KeyedTable(workspace, "recent_history", DAY_KEY)
+        self._recent.create_if_absent(lambda: keep_recent(history, INPUT_LOOKBACK).select(*PRICE_COLUMNS))
         self._model = model
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
@@ -29,9 +31,10 @@ class NewDayScorer:
 
     def process(self, updates: DataFrame) -> None:
         latest = latest_per_key(dated_fetches(updates), DAY_KEY, FETCH_PRECEDENCE)
-        placed = latest.join(days_after(self._recent), "fund_id", "left")
+        recent = self._recent.read(buckets_of=updates)
+        placed = latest.join(days_after(recent), "fund_id", "left")
         with cached(placed.where("since IS NULL OR price_date >= since").drop("since")) as new_days:
             self._new_days.merge(new_days, FETCH_PRECEDENCE)
-            prices = self._recent.select(*PRICE_COLUMNS).union(self._new_days.read().select(*PRICE_COLUMNS))
+            prices = recent.union(self._new_days.read(buckets_of=new_days).select(*PRICE_COLUMNS))
             inputs = model_inputs_since(prices, first_days(new_days))
             self.predictions.upsert(score_with(self._model, inputs).select(*DAY_KEY, "model_id", *PREDICTION_COLUMNS))

@@ -1,20 +1,27 @@
 """What the streams do between batches and after failures. Their final results are compared with SQL elsewhere."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from signalframe import DEFAULTS
 from signalframe.models.linear import LinearModel
 from signalframe.operators.indicators import LOOKBACK
+from signalframe.operators.relational import with_columns
 from signalframe.plans import streams
+from signalframe.session import keep_state_on_disk
+from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import SCHEMAS, small_table
 from signalframe.stores import PriceStore
+from signalframe.streaming import signals
 from signalframe.streaming.retraining import RetrainingLoop
 from signalframe.streaming.signals import SignalPublisher
 from tests.support.compare import assert_same, column, run_sql
-from tests.support.rows import random_walk
+from tests.support.rows import random_walk, write_tables
 
 START = date(2021, 1, 1)
 
@@ -64,12 +71,61 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_dir, workspace, job
     assert_same(job(spark, odd_dir, workspace.root, deliveries=2), run_sql(odd_dir, job.__name__))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "second_file"),
+    [
+        (streams.stream_daily_close, "price_ticks", "first"),
+        (streams.stream_drift_monitor, "price_ticks", "first"),
+        (streams.stream_accuracy_monitor, "prediction_log", "second"),
+        (streams.stream_payload_ingest, "price_payloads", "second"),
+    ],
+)
+def test_a_second_run_takes_what_the_table_has_gained(spark, sample_dir, tmp_path, workspace, job, table, second_file):
+    """The table grows either by another file or by rewriting its only one."""
+    data_dir, path = write_tables(tmp_path, {}, base=sample_dir), tmp_path / f"{table}.parquet"
+    rows = pq.read_table(path)
+    path.unlink()
+    path.mkdir()
+    pq.write_table(rows[::2], path / "first")
+    job(spark, data_dir, workspace.root, deliveries=1)
+    pq.write_table(rows if second_file == "first" else rows[1::2], path / second_file)
+    for _ in range(2):
+        assert_same(job(spark, data_dir, workspace.root, deliveries=1), run_sql(sample_dir, job.__name__))
+    offsets = list(Path(workspace.root).glob("*/checkpoint/offsets/[0-9]*"))
+    assert len(offsets) == 2
+    assert table == "price_payloads" or "RocksDBStateStoreProvider" in offsets[0].read_text()
+
+
+def test_a_chosen_state_store_is_kept(spark):
+    session, option = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.set(option, "org.example.OwnStore")
+    keep_state_on_disk(session)
+    assert session.conf.get(option) == "org.example.OwnStore"
+
+
+def test_publisher_leaves_alone_the_funds_that_have_not_moved(spark, workspace, monkeypatch):
+    """Fund 1 is idle, fund 2 has a day that falls due, and fund 3 gets a price that must still wait."""
+    publisher, computed, signal_table = SignalPublisher(workspace, wait_days=5), [], signals.signal_table
+
+    def noting_funds(prices, rules):
+        computed.append({row.fund_id for row in prices.collect()})
+        return signal_table(prices, rules=rules)
+
+    monkeypatch.setattr(signals, "signal_table", noting_funds)
+    publisher.process(fetches(spark, [fetch(1, 0, 1.0), fetch(3, 0, 1.0), fetch(2, 20, 1.0)]), 0)
+    publisher.process(fetches(spark, [fetch(3, 40, 1.0)]), 1)
+    publisher.finish()
+    assert computed == [{1, 3}, {2}, {3}]
+    assert {row.fund_id for row in publisher.memory.changes_after(0).collect()} == {2, 3}
+    assert publisher.signals().count() == 4
+
+
 def test_publisher_waits_then_publishes_once_and_forgets_old_days(spark, workspace):
     publisher = SignalPublisher(workspace, wait_days=5)
     history = [fetch(1, day, 2.0 if day < 50 else None) for day in range(300)] + [fetch(2, 297, 1.0)]
     publisher.process(fetches(spark, history), 0)
     assert publisher.signals().count() == 295
-    assert publisher.memory().where("fund_id = 1").count() == LOOKBACK + 1 + 5
+    assert len(publisher.memory.read().where("fund_id = 1").first().days) == LOOKBACK + 1 + 5
 
     revised, too_late, out_of_order = fetch(1, 296, 3.0, delay=5), fetch(1, 297, 9.0, delay=6), fetch(1, 290, 9.0)
     publisher.process(fetches(spark, [revised, too_late, out_of_order]), 1)
@@ -107,14 +163,39 @@ def test_loop_switches_a_decaying_fund_to_its_own_model(spark, workspace):
     assert [row.version for row in served.collect()] == [0, 1, 0, 0]
 
 
+def test_a_successor_answers_for_its_own_predictions_and_stays_on_a_tie(spark, workspace):
+    stored = [fetch(1, day, price) for day, price in enumerate(random_walk(260, seed=1))]
+    settings = DEFAULTS.override("monitoring", min_outcomes=3, ks_coefficient=99.0, period_start=START)
+    loop = RetrainingLoop(PriceStore(workspace, fetches(spark, stored)), LinearModel(-5.0, (), model_id=1), settings)
+    state = KeyedTable(workspace, "loop_state", ["fund_id"])
+
+    def process(batch_id, wrong_model):
+        reports = [(0, wrong_model, 1, datetime(2021, 9, 1), 0.0, 1)] * 30
+        loop.process(fetches(spark, []), small_table(spark, reports, SCHEMAS["prediction_log"]), batch_id)
+        return loop.decisions().where(f"batch_id = {batch_id}").select("n_predictions", "reason", "action").first()
+
+    assert process(0, wrong_model=9) is None
+    assert process(1, wrong_model=1) == (30, "accuracy", "switched")
+    assert process(2, wrong_model=1) == (0, "", "none")
+
+    # The successor is made to have served the wrong advice on three first days of a month, which are always buys.
+    wrong = [(1, date(2021, month, 1), 2, 0.0, 0) for month in (6, 7, 8)]
+    loop.predictions.upsert(small_table(spark, wrong, loop.predictions.read().schema.toDDL()))
+    state.upsert(with_columns(state.read(), {"watched_since": "DATE '2021-06-01'"}))
+    assert process(3, wrong_model=1) == (3, "accuracy", "kept")
+    tie = loop.decisions().where("batch_id = 3").first()
+    assert (tie.accuracy, tie.new_accuracy, tie.next_version) == (0, tie.serving_accuracy, 2)
+
+
 @pytest.mark.usefixtures("crash_once")
 def test_continuous_retraining_decides_once_per_batch_and_serves_what_it_chose(spark, sample_dir, workspace):
     with pytest.raises(StreamingQueryException, match="lost the connection"):
         streams.continuous_retraining(spark, sample_dir, workspace.root)
     log = streams.continuous_retraining(spark, sample_dir, workspace.root).toPandas().sort_values("batch_id")
+    assert set(log.batch_id) == {0, 1, 2}
     assert not log.duplicated(["batch_id", "fund_id"]).any()
     assert (log.version == log.groupby("fund_id").next_version.shift(fill_value=0)).all()
     assert ((log.action != "none") == (log.drifted | log.degraded)).all()
     switched = log[log.action == "switched"]
     assert len(switched) > 0
-    assert (switched.new_accuracy >= switched.serving_accuracy).all()
+    assert (switched.new_accuracy > switched.serving_accuracy).all()
