@@ -68,7 +68,7 @@ def freshness(fetches: DataFrame, funds: DataFrame) -> DataFrame:
 
     A trading day is a date of any fund. The calendar bounds their number, so they are broadcast.
     """
-    days = fetches.where("price_date IS NOT NULL").select(*DAY_KEY)
+    days = fetches.select(*DAY_KEY)
     calendar = aggregate(days, [], {"days": "array_sort(collect_set(price_date))"}).selectExpr(
         "size(days) AS n_trading_days", "posexplode_outer(days) AS (day_number, trading_day)"
     )
@@ -77,9 +77,14 @@ def freshness(fetches: DataFrame, funds: DataFrame) -> DataFrame:
     spans = aggregate(
         with_columns(days.distinct(), {"gap": f"datediff(price_date, {DAILY.lag('price_date')})"}),
         ["fund_id"],
-        {"first_date": "min(price_date)", "last_date": "max(price_date)", "n_days": "count(*)", "gap": "max(gap)"},
+        {
+            "first_date": "min(price_date)",
+            "last_date": "max(price_date)",
+            "n_days": "count(price_date)",
+            "gap": "max(gap)",
+        },
     )
-    placed = spans.join(F.broadcast(first), "first_date").join(F.broadcast(last), "last_date")
+    placed = spans.join(F.broadcast(first), "first_date", "left").join(F.broadcast(last), "last_date", "left")
     return placed.join(funds.selectExpr("fund_id", "true AS listed"), "fund_id", "full").selectExpr(
         "fund_id",
         f"{holds('listed')} AS listed",
