@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from signalframe.functions.numeric import holds, number, ratio, rounded, uniform_draw
+from signalframe.functions.numeric import finite, holds, number, ratio, rounded, uniform_draw
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.ordering import running_totals, sliced_running_totals
 from signalframe.operators.quantiles import sketch, sketch_points
@@ -15,9 +15,9 @@ from signalframe.sources.tables import small_table
 DECIMALS = 8
 
 
-def inject_drift(prices: DataFrame, share: float, multiplier: float, seed: int) -> DataFrame:
-    """Multiply the price in a random share of the rows. A seed picks the same rows on any cluster."""
-    return _inject(prices, number(share), multiplier, seed)
+def inject_drift(prices: DataFrame, share: float, multiplier: float, seed: int, among: str = "true") -> DataFrame:
+    """Multiply the price in a random share of the rows where ``among`` holds. A seed always picks the same ones."""
+    return _inject(prices, f"IF({among}, {number(share)}, 0)", multiplier, seed)
 
 
 def fund_drift(rows: DataFrame, features: Sequence[str], is_current: str, coefficient: float) -> DataFrame:
@@ -74,7 +74,7 @@ def _inject(prices: DataFrame, share: str, multiplier: float, seed: int) -> Data
         {
             "original_price": "navpu_value",
             "selected": selected,
-            "navpu_value": f"IF({selected}, navpu_value * {number(multiplier)}, navpu_value)",
+            "navpu_value": f"IF({selected}, {finite(f'navpu_value * {number(multiplier)}')}, navpu_value)",
         },
     )
 

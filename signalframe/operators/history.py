@@ -46,11 +46,27 @@ def current_prices(fetches: DataFrame, updates: DataFrame | None = None) -> Data
     return current_fetches(fetches, updates).select(*PRICE_COLUMNS)
 
 
+def points_in_range(points: DataFrame, span: Ingestion) -> DataFrame:
+    """The payload points that are dated within the range to ingest."""
+    end = day(span.end) if span.end else "CAST(fetched_at AS DATE)"
+    return points.where(f"price_date BETWEEN {day(span.start)} AND {end}")
+
+
 def prices_from_points(points: DataFrame, span: Ingestion) -> DataFrame:
     """The price history of dated payload points, limited to a date range before anything is computed from it."""
-    end = day(span.end) if span.end else "CAST(fetched_at AS DATE)"
-    in_range = points.where(f"price_date BETWEEN {day(span.start)} AND {end}")
-    return latest_per_key(in_range, DAY_KEY, POINT_PRECEDENCE).select(*PRICE_COLUMNS)
+    return latest_per_key(points_in_range(points, span), DAY_KEY, POINT_PRECEDENCE).select(*PRICE_COLUMNS)
+
+
+def input_version(fetched: DataFrame, table: str) -> DataFrame:
+    """One row that identifies fetched rows by their number and a checksum which doesn't depend on their order."""
+    content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in fetched.columns)})"
+    version = {
+        "input_table": f"'{table}'",
+        "n_rows": "count(*)",
+        "last_fetched_at": "max(fetched_at)",
+        "checksum": f"string(sum(CAST({content} AS DECIMAL(28))))",
+    }
+    return aggregate(fetched, [], version)
 
 
 def numbered_history(fetches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from signalframe.functions.numeric import TOLERANCE, number
 from signalframe.functions.windows import DAILY
-from signalframe.operators.relational import aggregate, aggregate_features
+from signalframe.operators.relational import aggregate, aggregate_features, with_columns
 
 
 def scalable_columns(rows: DataFrame) -> list[str]:
@@ -39,3 +39,10 @@ def apply_scaler(
     statistics = by_key.selectExpr(*keys, *(f"fitted['{name}'] AS _{name}" for name in features))
     scores = {name: f"({name} - _{name}.mean) / _{name}.scale AS {name}" for name in features}
     return rows.join(statistics, list(keys), how).selectExpr(*(scores.get(name, name) for name in rows.columns))
+
+
+def undo_scaler(rows: DataFrame, scaler: DataFrame, feature: str, keys: Sequence[str] = DAILY.keys) -> DataFrame:
+    """Give one feature its own unit again, if the scaler has taken it away."""
+    statistics = scaler.where(f"feature = '{feature}'").selectExpr(*keys, "(mean, scale) AS _fitted")
+    restored = {feature: f"coalesce({feature} * _fitted.scale + _fitted.mean, {feature})"}
+    return with_columns(rows.join(statistics, list(keys), "left"), restored).select(*rows.columns)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,13 @@ from signalframe.plans import (
     ingestion,
     monitoring,
     prices,
+    promotion,
+    refresh,
     reports,
     serving,
     signals,
     streams,
+    tracking,
     training,
     updates,
     workflow,
@@ -26,22 +30,30 @@ _AREAS = (
     signals,
     features,
     updates,
+    refresh,
     reports,
     training,
+    tracking,
     serving,
+    promotion,
     drift,
     monitoring,
     workflow,
     streams,
 )
 
-# A job is a public function of one of these modules whose parameters begin with a session and the input folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _AREAS
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A job is a public function whose parameters begin with a session and the input folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_AREAS)

@@ -1,14 +1,23 @@
 """Distributions of the features over time, and tests for drift in them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.config import DEFAULTS, Settings
+from signalframe.functions.numeric import holds, number
+from signalframe.models.linear import production_model
+from signalframe.models.scoring import add_prediction
 from signalframe.operators import distributions, drift
-from signalframe.operators.features import MODEL_INPUTS
+from signalframe.operators.features import MODEL_INPUTS, add_features
 from signalframe.operators.history import DAY_KEY
+from signalframe.operators.indicators import add_indicators
+from signalframe.operators.relational import aggregate, with_columns
 from signalframe.operators.signals import MAIN_INDICATORS
 from signalframe.operators.splitting import TEST
 from signalframe.plans import inputs
+from signalframe.sources.tables import read_table
+from signalframe.sources.workspace import Workspace, cached
 
 
 def feature_distribution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,3 +68,50 @@ def injected_drift_detection(
     """Find out, per fund, how large a share of its prices must drift for the drift test to notice."""
     prices = inputs.histories(spark, data_dir)
     return drift.detection_power(prices, percents, multiplier, seed, settings.monitoring.ks_coefficient)
+
+
+def drift_impact_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    share: float = 0.1,
+    multiplier: float = 1.5,
+    seed: int = 42,
+    period_start: date | None = None,
+    accuracy_threshold: float | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Inject drift into the monitored period and follow it to the production model's accuracy and the retrain trigger.
+
+    Each day of the period is scored on the clean and on the altered prices, and both are judged by the clean label.
+    The funds' findings are stored, and the prices stay as they are. Both histories are computed one after the other in
+    the same partitions, so they never have to be joined.
+    """
+    settings = settings.override("monitoring", period_start=period_start, accuracy_threshold=accuracy_threshold)
+    workspace, limits, is_current = Workspace(spark, output_dir), settings.monitoring, inputs.in_period(settings)
+    model = production_model(read_table(spark, data_dir, "model_registry"))
+    probability = model.probability() if model else "double(NULL)"
+    measures = ("price_change", "probability", "predicted")
+
+    clean = add_prediction(inputs.features(spark, data_dir, settings), probability).selectExpr(
+        *DAY_KEY, "navpu_value", "buy", *(f"{measure} AS clean_{measure}" for measure in measures)
+    )
+    altered = add_features(add_indicators(drift.inject_drift(clean, share, multiplier, seed, among=is_current)))
+
+    def findings(days: DataFrame, prefix: str) -> DataFrame:
+        tested = drift.fund_drift(days, [f"{prefix}price_change"], is_current, limits.ks_coefficient)
+        accuracy = aggregate(days.where(is_current), ["fund_id"], {"accuracy": f"avg(int({prefix}predicted = buy))"})
+        too_low = holds(f"accuracy < {number(limits.accuracy_threshold)}")
+        judged = accuracy.join(tested.select("fund_id", "ks_statistic", "drifted"), "fund_id").selectExpr(
+            "*", f"{too_low} AS degraded", "drifted OR degraded AS retrain"
+        )
+        return judged.toDF("fund_id", *(f"{prefix}{name}" for name in judged.columns[1:]))
+
+    with cached(add_prediction(altered, probability).select(*clean.columns, "selected", *measures)) as days:
+        funds = workspace.save(findings(days, "clean_").join(findings(days, ""), "fund_id"), "drift_impact")
+        current = workspace.save(days.where(is_current), "drift_impact_days")
+    return current.join(funds, "fund_id").select(
+        *(*DAY_KEY, "selected", "navpu_value", "buy", "clean_probability", "probability"),
+        *("clean_accuracy", "accuracy", "ks_statistic", "drifted", "degraded", "clean_retrain", "retrain"),
+    )

@@ -9,7 +9,6 @@ from signalframe.functions.text import day
 from signalframe.operators import intraday, splitting
 from signalframe.operators.features import MODEL_INPUTS, UNUSED_FEATURE, add_features, align, feature_names
 from signalframe.operators.history import DAY_KEY
-from signalframe.operators.incremental import days_after, model_inputs_since
 from signalframe.operators.relational import spread
 from signalframe.operators.scaling import apply_scaler, fit_scaler, scalable_columns
 from signalframe.operators.signals import SIGNAL_SCHEMA
@@ -82,9 +81,7 @@ def scaler_reuse(
     workspace = Workspace(spark, output_dir)
     if not workspace.finished(SCALER):
         scaler_fit(spark, data_dir, workspace.root, settings=settings)
-    first_new_days = days_after(read_table(spark, data_dir, "nav_prices"))
-    new_days = model_inputs_since(inputs.merged_prices(spark, data_dir), first_new_days)
-    return apply_scaler(new_days, workspace.load(SCALER), MODEL_INPUTS)
+    return apply_scaler(inputs.new_days(spark, data_dir), workspace.load(SCALER), MODEL_INPUTS)
 
 
 def training_dataset(

@@ -6,8 +6,9 @@ from signalframe.config import Settings
 from signalframe.functions.text import day
 from signalframe.operators.features import add_features
 from signalframe.operators.history import current_prices
+from signalframe.operators.incremental import days_after, first_days, model_inputs_since
 from signalframe.operators.monitoring import usable_predictions
-from signalframe.operators.relational import spread
+from signalframe.operators.relational import aggregate, spread
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import held_out_features, split_in_time
 from signalframe.sources.tables import read_table
@@ -30,6 +31,14 @@ def merged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_prices(read_table(spark, data_dir, "nav_prices"), read_table(spark, data_dir, "price_updates"))
 
 
+def new_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unscaled model inputs of the days that ``price_updates`` adds after each fund's last one, if it has any."""
+    starts = days_after(read_table(spark, data_dir, "nav_prices")).union(
+        first_days(read_table(spark, data_dir, "price_updates"))
+    )
+    return model_inputs_since(merged_prices(spark, data_dir), aggregate(starts, ["fund_id"], {"since": "max(since)"}))
+
+
 def price_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> PriceStore:
     """The prices stored in ``output_dir``, which begin as those of ``nav_prices``."""
     return PriceStore(Workspace(spark, output_dir), read_table(spark, data_dir, "nav_prices"))

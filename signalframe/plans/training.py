@@ -1,4 +1,8 @@
-"""Training, tuning and comparing models. No model sees a test row, or a future return among its inputs."""
+"""Training, tuning and comparing models. No model sees a test row, or a future return among its inputs.
+
+A job that takes ``dataset_dir`` can start from the tables that ``training_dataset`` has stored there, and otherwise
+builds its own.
+"""
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -14,16 +18,17 @@ from signalframe.models.linear import LinearModel
 from signalframe.models.logistic import LogisticFit, fit_logistic
 from signalframe.models.per_fund import fit_fund_models, retraining_report, score_by_fund
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS
-from signalframe.models.tuning import tune
+from signalframe.models.tuning import Model, model_from_table, tune
 from signalframe.models.walk_forward import walk_forward
 from signalframe.operators import trials
 from signalframe.operators.features import MODEL_INPUTS, add_features
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.relational import spread
+from signalframe.operators.scaling import undo_scaler
 from signalframe.operators.signals import signal_table
 from signalframe.operators.splitting import TEST, TRAIN, split_in_time
 from signalframe.plans import inputs
-from signalframe.plans.features import write_training_dataset
+from signalframe.plans.features import SCALER, TRAINING_DATASET, write_training_dataset
 from signalframe.plans.monitoring import drift_monitoring_run
 from signalframe.runs import Run
 from signalframe.sources.tables import read_table, small_table
@@ -31,22 +36,29 @@ from signalframe.sources.workspace import Workspace, cached, materialize
 
 BEST_MODEL = "best_model"
 CANDIDATES = "tuning_candidates"
+TEST_PREDICTIONS = "test_predictions"
 QUARTERS = (date(2021, 1, 1), date(2021, 4, 1), date(2021, 7, 1), date(2021, 10, 1))
 
 _RETURN_TARGET = "future_return_30d"
-_TEST_PREDICTIONS = (*DAY_KEY, LABEL, *PREDICTION_COLUMNS)
+_PREDICTED_DAY = (*DAY_KEY, LABEL, *PREDICTION_COLUMNS)
 
 
 def train_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = 1.0, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    c: float = 1.0,
+    dataset_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit the baseline logistic classifier on all funds' train rows, save it, and score the test rows with it."""
     folder = Workspace(spark, output_dir).folder("logistic")
-    rows = _standardized(spark, data_dir, folder, settings)
+    rows = standardized(folder, data_dir, dataset_dir, settings)
     with TrainingBlocks(rows.where(TRAIN), MODEL_INPUTS) as blocks:
         [fitted] = fit_logistic(blocks, [LogisticFit(c)])
     model = LinearModel.from_table(folder.save(fitted.to_table(spark), "model"))
-    return model.score(rows.where(TEST)).select(*_TEST_PREDICTIONS)
+    return model.score(rows.where(TEST)).select(*_PREDICTED_DAY)
 
 
 def train_boosted_trees(
@@ -56,22 +68,30 @@ def train_boosted_trees(
     *,
     trees: int = 100,
     depth: int = 3,
+    dataset_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit gradient-boosted trees on all funds' train rows, save them, and score the test rows with them."""
     folder = Workspace(spark, output_dir).folder("boosted_trees")
-    rows = _standardized(spark, data_dir, folder, settings)
+    rows = standardized(folder, data_dir, dataset_dir, settings)
     estimator = baselines.boosted_trees(rows.where(TRAIN), trees, depth, settings.training.seed)
     model = baselines.fit_and_store(estimator, rows.where(TRAIN), folder.path("model"))
-    return baselines.classify(model, rows.where(TEST)).select(*_TEST_PREDICTIONS)
+    return baselines.classify(model, rows.where(TEST)).select(*_PREDICTED_DAY)
 
 
 def forward_return_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    dataset_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit a ridge regression of the 30-row forward return, save it, and predict that return for the test rows."""
     folder = Workspace(spark, output_dir).folder("forward_return")
-    rows = _standardized(spark, data_dir, folder, settings)
+    rows = standardized(folder, data_dir, dataset_dir, settings)
+    if dataset_dir:
+        rows = undo_scaler(rows, folder.load(SCALER), _RETURN_TARGET)
     train = rows.where(TRAIN)
     model = baselines.fit_and_store(baselines.ridge_regression(train, _RETURN_TARGET), train, folder.path("model"))
     predicted = baselines.regress(model, rows.where(TEST), "predicted_return")
@@ -84,16 +104,19 @@ def train_best_model(
     output_dir: str | None = None,
     *,
     run_id: str | None = None,
+    dataset_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Cross-validate the configured grid of both model families, and save the best candidate refitted."""
     run = Run(Workspace(spark, output_dir), run_id)
-    return tune_and_store(_standardized(spark, data_dir, run.folder, settings).where(TRAIN), run, settings)
+    return tune_and_store(standardized(run.folder, data_dir, dataset_dir, settings).where(TRAIN), run, settings)
 
 
-def logistic_penalty_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def logistic_penalty_path(
+    spark: SparkSession, data_dir: str, *, dataset_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit the logistic model at every penalty setting of the grid, to show which inputs keep their weight."""
-    train = _standardized(spark, data_dir, Workspace(spark), settings).where(TRAIN)
+    train = standardized(Workspace(spark), data_dir, dataset_dir, settings).where(TRAIN)
     fits = [LogisticFit(c, penalty) for c, penalty in product(settings.training.c_values, settings.training.penalties)]
     with TrainingBlocks(train, MODEL_INPUTS) as blocks:
         models = fit_logistic(blocks, fits)
@@ -120,7 +143,7 @@ def per_fund_models(
     workspace = Workspace(spark, output_dir)
     with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
         models = workspace.save(fit_fund_models(rows.where(TRAIN)), "fund_models")
-        return workspace.save(score_by_fund(rows.where(TEST), models).select(*_TEST_PREDICTIONS), "fund_predictions")
+        return workspace.save(score_by_fund(rows.where(TEST), models).select(*_PREDICTED_DAY), "fund_predictions")
 
 
 def triggered_retraining(
@@ -166,12 +189,41 @@ def tune_and_store(train: DataFrame, run: Run, settings: Settings) -> DataFrame:
     return run.record(tuned.candidates, CANDIDATES)
 
 
-def _kept_for_training(split: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Compute the features once and keep them partitioned by fund, so that scaling them needs no shuffle."""
-    return cached(split.select(*DAY_KEY, "split", LABEL, _RETURN_TARGET, *MODEL_INPUTS))
+def fit_and_test(rows: DataFrame, run: Run, fit: LogisticFit = LogisticFit()) -> DataFrame:
+    """Fit the run's model on the standardized train rows and test it. Without any, the model has no terms."""
+    model = LinearModel(0.0, ())
+    if not rows.where(TRAIN).isEmpty():
+        with TrainingBlocks(rows.where(TRAIN), MODEL_INPUTS) as blocks:
+            [model] = fit_logistic(blocks, [fit])
+    run.folder.save(model.to_table(rows.sparkSession), BEST_MODEL)
+    return record_test_predictions(rows, run)
 
 
-def _standardized(spark: SparkSession, data_dir: str, folder: Workspace, settings: Settings) -> DataFrame:
-    """Train and test rows with standardized inputs, saved in ``folder`` with their scaler to go with the model."""
-    with _kept_for_training(inputs.split_features(spark, data_dir, settings)) as rows:
+def stored_model(run: Run) -> Model:
+    return model_from_table(run.folder.load(BEST_MODEL))
+
+
+def record_test_predictions(rows: DataFrame, run: Run) -> DataFrame:
+    """Score the standardized test rows with the run's model as it was saved."""
+    return run.record(stored_model(run).score(rows.where(TEST)).select("split", *_PREDICTED_DAY), TEST_PREDICTIONS)
+
+
+def standardized(folder: Workspace, data_dir: str, dataset_dir: str | None, settings: Settings) -> DataFrame:
+    """Train and test rows with standardized inputs. Their scaler is saved in ``folder``, to go with the model."""
+    if dataset_dir is None:
+        return store_standardized(inputs.split_features(folder.spark, data_dir, settings), folder)
+    stored = Workspace(folder.spark, dataset_dir)
+    if stored.root != folder.root:
+        folder.save(stored.load(SCALER), SCALER)
+    return stored.load(TRAINING_DATASET)
+
+
+def store_standardized(split: DataFrame, folder: Workspace) -> DataFrame:
+    """Save just the columns of the training dataset that models need, with their scaler."""
+    with _kept_for_training(split) as rows:
         return write_training_dataset(rows, folder, unscaled=[_RETURN_TARGET])
+
+
+def _kept_for_training(split: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Compute the features once and keep them partitioned by fund, so that scaling them needs no shuffle."""
+    return cached(split.select(*DAY_KEY, "split", LABEL, _RETURN_TARGET, *MODEL_INPUTS))

@@ -4,14 +4,19 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from signalframe import DEFAULTS
-from signalframe.plans import inputs, monitoring, updates, workflow
+from signalframe.operators.history import DAY_KEY
+from signalframe.operators.signals import signal_table
+from signalframe.plans import features, inputs, monitoring, promotion, updates, workflow
 from signalframe.runs import Run, Stage
+from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import read_table
+from signalframe.sources.workspace import Workspace
 from signalframe.stores import DerivedTable
 from tests.support.compare import assert_same, run_sql
-from tests.support.rows import write_tables
+from tests.support.rows import price_table, random_walk, write_tables
 
 
 def test_a_failed_stage_is_retried_once_and_a_restart_skips_completed_stages(workspace):
@@ -67,6 +72,11 @@ def test_deployment_continues_after_a_failure_and_appends_nothing_twice(spark, s
     assert workspace.load("run_summaries").where("completed_at IS NOT NULL").count() == 1
     assert workspace.load("input_versions").first().n_rows == read_table(spark, sample_dir, "price_payloads").count()
 
+    lenient = DEFAULTS.override("monitoring", accuracy_threshold=0.5)
+    served = promotion.serve_trained_model(spark, sample_dir, workspace.root, run_id="daily", settings=lenient)
+    served = served.toPandas()
+    assert set(served.version[served.promoted]) == {"daily"} and served.probability.between(0, 1).all()
+
 
 def test_the_drill_counts_funds_even_if_none_is_long_enough_to_train_on(spark, tmp_path):
     body = '{"data_point": [{"label": "Jan 5, 2024", "y": 1.5}, {"label": "soon"}]}'
@@ -76,19 +86,73 @@ def test_the_drill_counts_funds_even_if_none_is_long_enough_to_train_on(spark, t
 
 def test_a_refresh_that_stopped_after_the_merge_is_made_up_and_repeats_change_nothing(spark, odd_dir, workspace):
     store = inputs.price_store(spark, odd_dir, workspace.root)
-    signals = DerivedTable.of_signals(store, DEFAULTS.rules).table
+    signals = DerivedTable.of_signals(store.table, DEFAULTS.rules).table
     store.merge(read_table(spark, odd_dir, "price_updates"))
     expected = run_sql(odd_dir, "incremental_signals")
     for _ in range(2):
         assert_same(updates.incremental_signals(spark, odd_dir, workspace.root), expected)
     assert_same(updates.price_upsert(spark, odd_dir, workspace.root), run_sql(odd_dir, "price_upsert"))
 
-    assert signals.changes_after(signals.version() - 1).isEmpty()
+    assert signals.version() == store.table.version() == 1
     rewritten = signals.changes_after(0)
     assert rewritten.count() < expected.num_rows / 2
     assert rewritten.join(read_table(spark, odd_dir, "price_updates"), "fund_id", "left_anti").isEmpty()
 
 
+def test_an_update_of_one_fund_reads_and_writes_only_its_bucket(spark, workspace, monkeypatch):
+    def labelled(rows, fetch):
+        return rows.selectExpr(*DAY_KEY, "'' AS original_label", "navpu_value", f"{fetch} AS fetch")
+
+    def update(fetch):
+        prices.merge(labelled(price_table(spark, [float(fetch)]), fetch), ["fetch"])
+        signals.refresh()
+
+    def files():
+        return set(Path(workspace.root).rglob("part-*"))
+
+    prices = KeyedTable(workspace, "prices", DAY_KEY, max_change_sets=2)
+    prices.upsert(labelled(price_table(spark, *(random_walk(40, fund) for fund in range(16))), 0))
+    signals, stored, opened = DerivedTable.of_signals(prices, DEFAULTS.rules), files(), []
+    with monkeypatch.context() as patch:
+        read = DataFrameReader.parquet
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+        for fetch in (1, 2, 3, 3):
+            update(fetch)
+
+    [bucket] = {file.parent.name for file in files() - stored}
+    assert len({file.parent.name for file in stored}) == 4
+    assert {Path(path).name for path in opened if "key_bucket" in path} == {bucket}
+    assert prices.version() == signals.table.version() == 3
+    assert_same(signals.table.read(), signal_table(prices.read().drop("fetch")))
+
+
+def test_other_rules_rebuild_a_stored_signal_table(spark, sample_dir, workspace):
+    settings = DEFAULTS.override("rules", support_margin=0.1)
+    usual = updates.incremental_signals(spark, sample_dir, workspace.root)
+    rebuilt = updates.incremental_signals(spark, sample_dir, workspace.root, settings=settings)
+    assert_same(rebuilt, signal_table(inputs.merged_prices(spark, sample_dir), rules=settings.rules))
+    assert rebuilt.where("buy = 1").count() > usual.where("buy = 1").count()
+
+
+def test_a_half_written_train_table_is_never_taken_for_finished(spark, sample_dir, workspace, monkeypatch):
+    save = Workspace.save
+
+    def save_part_and_stop(folder, rows, name, partition_by=()):
+        if name != features.TRAINING_DATASET:
+            return save(folder, rows, name, partition_by)
+        rows.where("split = 'train'").limit(7).write.parquet(folder.path(name), partitionBy=partition_by)
+        Path(folder.path(name), "_SUCCESS").unlink()
+        raise workflow.RunStopped
+
+    flow = workflow.Workflow(sample_dir, Run(workspace, "stopped"))
+    with monkeypatch.context() as patch, pytest.raises(workflow.RunStopped):
+        patch.setattr(Workspace, "save", save_part_and_stop)
+        flow.run.execute(flow.data_stages())
+    assert flow.run.folder.load(features.TRAINING_DATASET).count() == 7 and not flow.run.completed("preprocess")
+    flow.run.execute(flow.data_stages())
+    assert_same(flow.counts_per_fund(), run_sql(sample_dir, "resume_stopped_run"))
+
+
 def test_monitoring_a_period_again_adds_no_second_alert(spark, sample_dir, workspace):
     for options in ({}, {"period_start": date(2021, 12, 1), "accuracy_threshold": 1.01}, {}):
         decisions = monitoring.drift_monitoring_run(spark, sample_dir, workspace.root, **options)
