@@ -21,7 +21,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('Infinity'))"
     usable = embeddings.where(f"vec_id IS NOT NULL AND {finite}")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
+    vector = f"transform(embedding, x -> floor({scale} * double(x)))"
+    return usable.selectExpr("bigint(vec_id) AS vec_id", f"{vector} AS vector")
 
 
 def top_k(

@@ -47,7 +47,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_item_word
     usable = seeds.where(f"n_words >= {min_item_words}").selectExpr(
         "*", "context AS item_context", f"least(n_words, {WINDOW - SUBSTITUTIONS}) AS needed"
     )
-    known = materialize(aggregate(usable, ["seed", "item_id", "item_context", "needed"], {"item_position": "min(position)"}))
+    first_use = {"item_position": "min(position)"}
+    known = materialize(aggregate(usable, ["seed", "item_id", "item_context", "needed"], first_use))
 
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
     hits = texts.mapInArrow(partial(_seed_rows, "doc_id", _bloom_filter(known)), f"doc_id BIGINT, {_SEEDS}")
@@ -81,8 +82,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
     bits = min(1 << (_FILTER_BITS_PER_SEED * (seeds.count() + 1)).bit_length(), _MOST_FILTER_BITS)
     probes = ", ".join(f"shiftrightunsigned(seed, {shift}) & {bits - 1}" for shift in _PROBES)
-    marks = seeds.selectExpr(f"explode(array({probes})) AS bit").selectExpr("bit DIV 64 AS word", "int(bit % 64) AS bit")
-    filled = aggregate(marks, ["word"], {"bits": "bit_or(shiftleft(1L, bit))"}).toArrow()
+    marks = seeds.selectExpr(f"explode(array({probes})) AS bit").selectExpr("bit", "bit DIV 64 AS word")
+    filled = aggregate(marks, ["word"], {"bits": "bit_or(shiftleft(1L, int(bit % 64)))"}).toArrow()
     words = np.zeros(bits // 64, "<i8")
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return seeds.sparkSession.sparkContext.broadcast(words.view(np.uint8))
@@ -91,9 +92,11 @@ def _bloom_filter(seeds: DataFrame) -> Broadcast:
 def _verified(hits: DataFrame) -> DataFrame:
     """The hits that lie in a window with enough equal words, each with the span from the first to the last of those.
 
-    Bit ``i`` of a mask stands for the word ``i`` of the context, in whose middle the seed begins.
+    Bit ``i`` of a mask stands for the word ``i`` of the context, in whose middle the seed begins. Beyond the ends of a
+    text the context is 0.
     """
-    equal = " + ".join(f"IF(context[{i}] = item_context[{i}] AND context[{i}] != 0, {1 << i}, 0)" for i in range(2 * WINDOW - 1))
+    places = range(2 * WINDOW - 1)
+    equal = " + ".join(f"IF(context[{i}] = item_context[{i}] AND context[{i}] != 0, {1 << i}, 0)" for i in places)
     windows = [f"equal & {(1 << WINDOW) - 1 << first}" for first in range(WINDOW)]
     matched = " | ".join(f"IF(bit_count({window}) >= needed, {window}, 0)" for window in windows)
     # The generator keeps the optimizer from copying the long comparison into each of its uses.

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over the stored tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
+"""The corpus operators as jobs over a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

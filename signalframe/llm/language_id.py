@@ -77,7 +77,8 @@ def fit_language_model(documents: DataFrame, calibration_rows: int = 10_000) ->
     labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", readable_text())
     languages, frequencies = _ngram_frequencies(labelled)
     if len(languages) < 2:
-        return LanguageModel(languages, np.ones((1, 1)), np.zeros((_BUCKETS, 1), np.float32), np.zeros(1), np.ones((1, 1)))
+        one_bit = np.ones((1, 1))
+        return LanguageModel(languages, one_bit, np.zeros((_BUCKETS, 1), np.float32), np.zeros(1), one_bit)
     code = codewords(len(languages))
     set_side, clear_side = (frequencies.T @ (side / side.sum(axis=0)) + _SMOOTHING for side in (code > 0, code < 0))
     weights = np.log(set_side / clear_side).astype(np.float32)

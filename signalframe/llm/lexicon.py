@@ -80,7 +80,8 @@ def _stand_ins(kinds: np.ndarray) -> np.ndarray:
     places = np.flatnonzero((kinds == _SIGN) | (kinds == _DIGIT))
     opens, closes = np.diff(places, prepend=-2) > 1, np.diff(places, append=len(kinds) + 2) > 1
     run = np.cumsum(opens) - 1
-    after_letter, before_letter = (kinds[places[opens] - 1] == _LETTER)[run], (kinds[places[closes] + 1] == _LETTER)[run]
+    after_letter = (kinds[places[opens] - 1] == _LETTER)[run]
+    before_letter = (kinds[places[closes] + 1] == _LETTER)[run]
     is_digit = kinds[places] == _DIGIT
     digits = np.cumsum(is_digit)
     return places[before_letter | (after_letter & (is_digit | (digits < digits[closes][run])))]
@@ -106,7 +107,8 @@ class Matcher:
         """The index of the term for each of its occurrences."""
         matches = list(self._automaton.iter(folded.replace("l", "i"))) if len(self._automaton) else []
         found, excused_until = [], -1
-        for _, is_term, end, index in sorted((end - size, index is not None, end, index) for end, (index, size) in matches):
+        by_start = sorted((end - size, index is not None, end, index) for end, (index, size) in matches)
+        for _, is_term, end, index in by_start:
             if not is_term:
                 excused_until = max(excused_until, end)
             elif end > excused_until:

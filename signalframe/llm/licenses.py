@@ -32,7 +32,9 @@ _MATCH = pa.struct(zip(Match._fields, [pa.string(), pa.int64(), pa.int64(), pa.i
 _RESULT = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(_MATCH)})
 
 
-def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
+def find_licenses(
+    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
+) -> DataFrame:
     """``doc_id`` and its ``matches`` in the order of the text, for every row, without a shuffle.
 
     A match has the ``license``, its ``start`` and exclusive ``end`` in code points, its ``matched_words`` and their

@@ -43,7 +43,8 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
 def _anchors(text: Sequence[Hashable], left: range, template: Sequence[Hashable], right: range) -> list[Pair]:
     """The words unique to both ranges. Failing those, the first occurrences of the template's first shared word."""
     in_text, in_template = Counter(text[left.start : left.stop]), Counter(template[right.start : right.stop])
-    unique = {template[place]: place for place in right if in_template[template[place]] == in_text[template[place]] == 1}
+    placed = ((template[place], place) for place in right)
+    unique = {word: place for word, place in placed if in_template[word] == in_text[word] == 1}
     if unique:
         return [(place, unique[text[place]]) for place in left if text[place] in unique]
     shared = next((place for place in right if template[place] in in_text), None)

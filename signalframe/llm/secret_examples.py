@@ -115,7 +115,7 @@ class _Maker(Random):
     def _word(self, vowels: str = "aeiou") -> str:
         onsets = [*"bcdfghklmnprstvw", "", "", "ch", "st", "th", "pl", "sch"]
         codas = ["", "", *"nrsltx", "ng", "mp"]
-        return "".join(self.choice(onsets) + self.choice(vowels) + self.choice(codas) for _ in range(self.randint(1, 4)))
+        return "".join(self.choice(sounds) for sounds in [onsets, vowels, codas] * self.randint(1, 4))
 
     def _string(self, characters: str, shortest: int, longest: int) -> str:
         return "".join(self.choices(characters, k=self.randint(shortest, longest)))

@@ -49,7 +49,8 @@ class Network:
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The values of every layer. The last are the log odds of a secret."""
         embedding, kernel, kernel_bias, hidden_weights, hidden_bias, output_weights, output_bias = self.parameters
-        neighbours = np.lib.stride_tricks.sliding_window_view(np.pad(windows, [(0, 0), (_KERNEL // 2,) * 2]), _KERNEL, 1)
+        padded = np.pad(windows, [(0, 0), (_KERNEL // 2, _KERNEL // 2)])
+        neighbours = np.lib.stride_tricks.sliding_window_view(padded, _KERNEL, axis=1)
         patches = embedding.take(neighbours, axis=0).reshape(len(windows), _WIDTH, -1)
         responses = (patches @ kernel).reshape(len(windows), -1, _POOL, _FILTERS)
         pooled = np.maximum(responses.max(axis=2) + kernel_bias, 0).reshape(len(windows), -1)
@@ -119,7 +120,7 @@ def train(examples: Sequence[tuple[Finding, bool]], min_recall: float, seed: int
 
 
 def encode(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of all findings as ASCII codes, with a question mark for any other character, and how many each has."""
+    """The windows of all findings as ASCII codes, with ``?`` for any other character, and how many each has."""
     firsts = [range(0, max(len(finding.value), 1), _VALUE) for finding in findings]
     windows = "".join(
         before[-BEFORE:].rjust(BEFORE) + value[first : first + _VALUE].ljust(_VALUE, "\0") + after[:AFTER].ljust(AFTER)

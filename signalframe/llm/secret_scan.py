@@ -4,6 +4,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -159,7 +160,7 @@ def _covers(merged: list[list[int]], start: int, end: int) -> bool:
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
-    cuts = [0, *(cut for extent in _merged((span.value_start, span.end) for span in spans) for cut in extent), len(text)]
+    cuts = [0, *chain.from_iterable(_merged((span.value_start, span.end) for span in spans)), len(text)]
     return mask.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2], strict=True))
 
 

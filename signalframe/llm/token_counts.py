@@ -1,5 +1,6 @@
 """The lengths of the documents in flat token files, which have no index and only a separator after each document."""
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
@@ -50,7 +51,8 @@ def document_lengths(
 
 def file_system_of(path: str) -> tuple[FileSystem, str]:
     """PyArrow's file system for a path as Spark spells it, and the path within it."""
-    return FileSystem.from_uri(quote(f"file:{path}" if path.startswith("/") else path, safe=":/@").replace("s3a:", "s3:", 1))
+    uri = f"file:{path}" if path.startswith("/") else re.sub("^s3a:", "s3:", path)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
 def _find_ends(

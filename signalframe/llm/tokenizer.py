@@ -117,7 +117,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_beginnings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether the byte-level split is sure to cut before each byte of consecutive texts, with one more entry for the end.
+    """Whether the byte-level split is sure to cut before each byte of some texts, with one more entry for the end.
 
     It does before the last space or line feed ahead of a word, and between a letter and a comma or full stop.
     """
@@ -135,7 +135,9 @@ def _splits_at_words(definition: dict) -> bool:
     split, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split["add_prefix_space"]
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(_is_plain_special(token) for token in definition["added_tokens"])
@@ -144,4 +146,5 @@ def _splits_at_words(definition: dict) -> bool:
 
 def _is_plain_special(token: dict) -> bool:
     name = token["content"]
-    return name.isascii() and name.startswith("<") and name.strip("<|>").isidentifier() and not (token["lstrip"] or token["rstrip"])
+    is_one_word = name.isascii() and name.startswith("<") and name.strip("<|>").isidentifier()
+    return is_one_word and not (token["lstrip"] or token["rstrip"])

@@ -63,7 +63,7 @@ class Lexicon:
 
 
 def toxicity_scores(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row. A null or empty text has no hit, so the bias is its score."""
+    """``doc_id`` and a ``score`` from 0 to 1 for every row. A null or empty text scores like any without a hit."""
     return documents.select("doc_id", _score(lexicon).alias("score"))
 
 
@@ -144,7 +144,9 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in telling.orderBy(F.desc("toxic_mass"), "term").limit(max_terms).collect()]
 
 
-def _hit_rates(terms: list[str], exceptions: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hit_rates(
+    terms: list[str], exceptions: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     matcher = Matcher(terms, exceptions)
     for batch in text_slices(batches):
         hits = [(Counter(matcher.find(text)), _length_factor(text)) for text in batch["text"].to_pylist()]

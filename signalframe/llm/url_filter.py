@@ -52,7 +52,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     """
     links = materialize(links.select("source", "target"))
     urls = pages.select("url").union(links.selectExpr("explode(array(source, target))")).distinct()
-    parsed = materialize(urls.select("url", _host().alias("host"), _path().alias("path"), _address("url").alias("address")))
+    parsed = materialize(urls.withColumns({"host": _host(), "path": _path(), "address": _address("url")}))
     ruled = parsed.join(_deciding_rules(parsed, rules), "url", "left")
 
     classes = connected_components(links.select(_address("source"), _address("target"))).toDF("address", "alias_of")

@@ -53,7 +53,8 @@ def test_overlaps_equal_brute_force(spark):
         for number, item in enumerate(items)
         for span in brute_force(text, item)
     ]
-    found = benchmark_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    corpus = documents(spark, map(" ".join, texts))
+    found = benchmark_overlaps(corpus, benchmark(spark, enumerate(map(" ".join, items))))
     assert 50 < len(expected) < 190
     assert sorted(found.collect()) == expected
 
@@ -73,9 +74,10 @@ def test_a_short_item_must_occur_whole_and_a_tiny_one_matches_nothing(spark):
 
 def test_odd_rows(spark):
     item, other = prose(20, 1), prose(20, 2)
-    rows = [(0, None), (1, ""), (2, f"{prose(150_000, 3)} {item}"), (3, other), (3, other), (4, "a"), (4, "a"), (None, item)]
+    rows = [(0, None), (1, ""), (2, f"{prose(150_000, 3)} {item}"), *[(3, other), (4, "a")] * 2, (None, item)]
     odd = with_clashing_columns(document_rows(spark, rows))
-    items = with_clashing_columns(benchmark(spark, [(9, item), (5, item), (5, item), (None, other), (1, None), (2, "")]))
+    items = benchmark(spark, [(9, item), (5, item), (5, item), (None, other), (1, None), (2, "")])
+    items = with_clashing_columns(items)
     judged = contamination(odd, items)
     assert ids(judged) == [0, 1, 2, 3, 3, 4, 4]
     assert [by_id(judged)[doc][1:] for doc in (2, 3)] == [(True, 2, 5, 20), (True, 1, None, 20)]

@@ -15,7 +15,8 @@ LANGUAGES = {f"l{number}": "".join(Random(number).sample("bdfgkmnprsжλ", 6)) f
 
 
 def labelled(spark, rows):
-    return small_table(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id BIGINT, text STRING, lang STRING")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return small_table(spark, numbered, "doc_id BIGINT, text STRING, lang STRING")
 
 
 @pytest.fixture(scope="module")
@@ -77,4 +78,5 @@ def test_odd_rows(spark, model):
     [([], ("und", 0, True)), ([("abc", "x")], ("x", 1, False)), ([("abc", "y"), ("abc", "x")], ("x", 0.5, True))],
 )
 def test_no_language_one_language_and_a_tie(spark, rows, expected):
-    assert identify_languages(documents(spark, ["abc"]), fit_language_model(labelled(spark, rows))).first()[1:] == expected
+    model = fit_language_model(labelled(spark, rows))
+    assert identify_languages(documents(spark, ["abc"]), model).first()[1:] == expected

@@ -55,7 +55,8 @@ def test_sequences_give_back_every_document(spark):
     restored, filled = defaultdict(list), Counter()
     for piece in sorted(packed.collect()):
         assert piece.start == len(restored[piece.doc_id]) and piece.offset in rows[piece.sequence_id].piece_offsets
-        restored[piece.doc_id] += np.frombuffer(rows[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length].tolist()
+        sequence = np.frombuffer(rows[piece.sequence_id].ids, "<u4")
+        restored[piece.doc_id] += sequence[piece.offset : piece.offset + piece.length].tolist()
         filled[piece.sequence_id] += piece.length
     whole = Tokenizer.from_file(default_tokenizer())
     assert list(restored.values()) == [[*whole.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]

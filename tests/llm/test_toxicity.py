@@ -48,7 +48,8 @@ def test_an_exception_excuses_only_the_hits_inside_it():
 def test_the_score_falls_with_the_length(spark):
     texts = [f"b1ighted trash {prose(n_words - 2, 0)}" for n_words in (25, 900)]
     found = by_id(toxicity_scores(documents(spark, texts), LEXICON))
-    assert [found[row].score for row in (0, 1)] == pytest.approx([1 / (1 + math.exp(3 - 10 * share)) for share in (0.8, 0.1)])
+    expected = [1 / (1 + math.exp(3 - 10 * share)) for share in (0.8, 0.1)]
+    assert [found[row].score for row in (0, 1)] == pytest.approx(expected)
 
 
 def test_a_learned_lexicon_finds_held_out_documents_and_unseen_endings(spark):
