@@ -35,7 +35,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask, and bring ``n_chars`` up to date where there is a text."""
     masked = redact_secrets(docs, fit_secret_model(settled_findings(docs)))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars")) if "n_chars" in docs.columns else masked
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
