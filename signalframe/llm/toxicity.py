@@ -47,14 +47,15 @@ _STEM_LENGTHS = range(3, 9)
 _LEAST_SUPPORT, _LEAST_RATIO = 3, 10
 # A stem must gather several words. One that owes more than this to a single word would only add false hits.
 _MOST_TOP_WORD_SHARE = 0.6
-_L1_PENALTY, _L2_PENALTY, _STEPS = 0.15, 0.01, 600
+_L1_PENALTY, _L2_PENALTY, _STEPS = 0.15, 0.003, 600
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with their weights, as ``Matcher`` reads them.
 
-    The log odds that a text is toxic are ``bias`` plus the weights of all hits, times 100 / (100 + its words).
+    The log odds that a text is toxic are ``bias`` plus the weights of all hits, times the square root of
+    100 / (100 + its words). The root keeps a toxic passage from vanishing in a long text.
     """
 
     weights: Mapping[str, float]
@@ -111,7 +112,7 @@ def _score(lexicon: Lexicon) -> Column:
 
 
 def _length_factor(folded: str) -> float:
-    return _EXTRA_WORDS / (_EXTRA_WORDS + folded.count(" ") - 1)
+    return math.sqrt(_EXTRA_WORDS / (_EXTRA_WORDS + folded.count(" ") - 1))
 
 
 def _fold_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,16 +162,21 @@ def _hit_rates(
 
 
 def _fit_weights(examples: pa.Table, n_terms: int) -> tuple[list[float], float]:
-    """Non-negative weights and a bias under an elastic-net penalty, by projected steps of falling size."""
+    """Non-negative weights and a bias. An L1 penalty selects the terms, and a second fit undoes its shrinkage."""
     rows = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy()
     terms, rates = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "rates"))
     toxic, repeats = examples["toxic"].to_numpy(), examples["count"].to_numpy()
     weights, bias = np.zeros(n_terms), np.array(_MOST_BIAS)
-    optimizer = Adam([weights, bias])
-    for step in range(_STEPS):
-        errors = repeats * (sigmoid(bias + np.bincount(rows, weights[terms] * rates, len(toxic))) - toxic)
-        gradient = np.bincount(terms, errors[rows] * rates, n_terms) + _L1_PENALTY + _L2_PENALTY * weights
-        optimizer.step([gradient, errors.sum()], rate=0.2 * (1 - step / _STEPS))
-        np.maximum(weights, 0, out=weights)
-        np.minimum(bias, _MOST_BIAS, out=bias)
+
+    def descend(l1_penalty: float, limits: np.ndarray | float) -> None:
+        optimizer = Adam([weights, bias])
+        for step in range(_STEPS):
+            errors = repeats * (sigmoid(bias + np.bincount(rows, weights[terms] * rates, len(toxic))) - toxic)
+            gradient = np.bincount(terms, errors[rows] * rates, n_terms) + l1_penalty + _L2_PENALTY * weights
+            optimizer.step([gradient, errors.sum()], rate=0.2 * (1 - step / _STEPS))
+            np.clip(weights, 0, limits, out=weights)
+            np.minimum(bias, _MOST_BIAS, out=bias)
+
+    descend(_L1_PENALTY, limits=np.inf)
+    descend(0, limits=np.where(weights > 0, np.inf, 0))
     return weights.round(3).tolist(), round(float(bias), 3)

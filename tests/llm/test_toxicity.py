@@ -46,9 +46,9 @@ def test_an_exception_excuses_only_the_hits_inside_it():
 
 
 def test_the_score_falls_with_the_length(spark):
-    texts = [f"b1ighted trash {prose(n_words - 2, 0)}" for n_words in (25, 900)]
+    texts = [f"b1ighted trash {prose(n_words - 2, 0)}" for n_words in (300, 2400)]
     found = by_id(toxicity_scores(documents(spark, texts), LEXICON))
-    expected = [1 / (1 + math.exp(3 - 10 * share)) for share in (0.8, 0.1)]
+    expected = [1 / (1 + math.exp(3 - 10 * share)) for share in (0.5, 0.2)]
     assert [found[row].score for row in (0, 1)] == pytest.approx(expected)
 
 
