@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from signalframe.llm.learning import bounded_sample, platt_scaling
+from signalframe.llm.learning import platt_scaling, stratified_sample
 from signalframe.llm.text import alphabet, code_points, ids_and_texts, list_rows, readable_text, text_slices
 from signalframe.operators.relational import aggregate
 from signalframe.operators.skew import broadcast_if_small
@@ -72,7 +72,8 @@ def fit_language_model(documents: DataFrame, calibration_rows: int = 10_000) ->
 
     N-grams are counted in all rows, and a bit's weights are the log ratios of their frequencies on its two sides.
     Every language weighs the same there, however common it is. The classifiers' scale and their reliability are
-    measured on at most ``calibration_rows`` documents. A model learned from nothing calls every text undetermined.
+    measured on at most ``calibration_rows`` documents, an equal share for each language. A model learned from nothing
+    calls every text undetermined.
     """
     labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", readable_text())
     languages, frequencies = _ngram_frequencies(labelled)
@@ -124,8 +125,9 @@ def _sample_margins(
             margins, has_letters = _margins(batch["text"], shared.value)
             yield batch.drop_columns("text").append_column("margins", list_rows(margins)).filter(has_letters)
 
-    chosen = broadcast_if_small(materialize(bounded_sample(labelled.select("doc_id"), ["doc_id"], size)))
-    measured = labelled.join(chosen, "doc_id", "left_semi").mapInArrow(
+    known = labelled.select("doc_id", "lang").where(labelled.lang.isin(*languages))
+    chosen = materialize(stratified_sample(known, ["doc_id"], "lang", size // len(languages)))
+    measured = labelled.join(broadcast_if_small(chosen), chosen.columns, "left_semi").mapInArrow(
         measure, "doc_id BIGINT, lang STRING, margins ARRAY<DOUBLE>"
     )
     table = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOTS = 1 << 62
@@ -14,9 +14,24 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame
 
     A filter thins the rows out to about twice that many first, so the final ranking doesn't grow with the table.
     """
-    lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
-    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
-    return rows.where(lot < int(share * _LOTS)).orderBy(lot).limit(size)
+    return rows.where(_lot(keys) < _cutoff(size, rows.count())).orderBy(_lot(keys)).limit(size)
+
+
+def stratified_sample(rows: DataFrame, keys: Sequence[str], label: str, size: int) -> DataFrame:
+    """A ``bounded_sample`` of ``size`` rows for each value of the column ``label``, which must have few."""
+    counts = rows.groupBy(label).count().collect()
+    cutoffs = F.create_map(*(F.lit(item) for value, n_rows in counts for item in (value, _cutoff(size, n_rows))))
+    place = F.row_number().over(Window.partitionBy(label).orderBy(_lot(keys)))
+    ranked = rows.where(_lot(keys) < cutoffs[F.col(label)]).withColumn("_place", place)
+    return ranked.where(f"_place <= {size}").drop("_place")
+
+
+def _lot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
+
+
+def _cutoff(size: int, n_rows: int) -> int:
+    return min(_LOTS, _LOTS * (2 * size + 100) // max(n_rows, 1))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

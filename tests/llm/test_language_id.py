@@ -63,6 +63,14 @@ def test_the_whole_text_decides_and_a_mixture_is_ambiguous(spark, model):
     assert (found[0].lang_pred, found[0].ambiguous, found[1].ambiguous) == ("l2", False, True)
 
 
+def test_a_rare_language_is_calibrated_like_the_others(spark):
+    names = ["l0", "l1"] * 1500 + ["l2"] * 4
+    rows = [(prose(60, seed, LANGUAGES[name]), name) for seed, name in enumerate(names)]
+    model = fit_language_model(labelled(spark, rows), calibration_rows=60)
+    found = identify_languages(documents(spark, [prose(60, -1, LANGUAGES["l2"])]), model).first()
+    assert (found.lang_pred, found.ambiguous) == ("l2", False)
+
+
 def test_odd_rows(spark, model):
     rows = [(0, None), (1, ""), (2, "12 ?!"), (3, "中"), (3, "中"), (None, "bada")]
     result = identify_languages(with_clashing_columns(document_rows(spark, rows)), model)
