@@ -25,10 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node skip to its grandparent, until only stars are left. The edges never grow in number, no task gathers a node's
     neighbours, and each round is stored in the shared folder.
     """
-    edges = edges.toDF("node", "parent")
+    edges = edges.toDF("node", "parent").where("node != parent").distinct()
     while True:
-        proper = edges.where("node != parent").distinct()
-        links = materialize(proper.mapInArrow(_stars, proper.schema))
+        links = materialize(edges.mapInArrow(_stars, edges.schema))
         parents = materialize(_least_parents(links))
         if parents.where("unsettled").isEmpty():
             return parents.selectExpr("node", "least AS component")
