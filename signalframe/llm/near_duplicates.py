@@ -154,7 +154,7 @@ def _links_across_classes(tiles: DataFrame, shingles: DataFrame, similarity: Sim
     """Screen every tile by its sketches, and fetch the shingles of only those members that have a likely partner."""
 
     def gathered(members: DataFrame) -> DataFrame:
-        return aggregate(members, _TILE, {"members": "collect_list(struct(*))"}).select("members")
+        return aggregate(members, _TILE, {"members": "collect_set(struct(*))"}).select("members")
 
     suspects = gathered(tiles).mapInArrow(partial(_suspects, similarity), tiles.schema)
     return gathered(suspects.join(shingles, "doc_id")).mapInArrow(partial(_joining_links, similarity), _LINKS)

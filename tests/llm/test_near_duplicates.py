@@ -81,6 +81,12 @@ def test_large_groups_of_exact_and_near_copies(spark):
     assert classes_of(documents(spark, texts)) == [0] * 700 + [700] * 700 + list(range(1400, 2100))
 
 
+def test_repeating_every_row_changes_no_class(spark):
+    random, base = Random(2), words(150, 0)
+    texts = [" ".join(replaced(base, random.sample(range(150), 4 - copy // 10), f"c{copy}x")) for copy in range(40)]
+    assert classes_of(document_rows(spark, [*enumerate(texts)] * 20)) == brute_force_classes(texts)
+
+
 def test_odd_rows(spark):
     long = words(150_000, 5)
     texts = [None, "", "?!", "?!", "...", "Two words", "two WORDS.", "two", " ".join(long), " ".join(long[900:])]
