@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from signalframe.llm.text import binary_runs, offsets, slice_ranges, text_slices
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 # A task forgets the words that it has met once they have this many ids between them.
 _MOST_REMEMBERED_IDS = 4_000_000
@@ -103,7 +103,7 @@ class _WordMemory:
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = [np.empty(0, "<u4")], []
-    for rows in slice_ranges(texts, _SLICE_BYTES // 64):
+    for rows in slice_ranges(texts, _SLICE_BYTES // 16):
         encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
         ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4"))
         lengths += map(len, encodings)
