@@ -33,8 +33,13 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have the streams that start from now on keep their state in RocksDB, unless the session names another store."""
-    for option, value in _STATE_ON_DISK.items():
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set those of ``options`` that the session's owner has left unset."""
+    for option, value in options.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the streams that start from now on keep their state in RocksDB, unless the session names another store."""
+    set_defaults(spark, _STATE_ON_DISK)
