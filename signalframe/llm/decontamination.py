@@ -42,7 +42,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_item_word
     The corpus is read once and its texts are never shuffled. A Bloom filter of the benchmark's seeds, 64 MB at most,
     lets through the few seeds that are worth joining, and each carries the words around it for the verification.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), readable_text())
+    items = benchmark.select(F.col("item_id").cast("long"), readable_text(benchmark))
     seeds = items.mapInArrow(partial(_seed_rows, "item_id", None), f"item_id BIGINT, {_SEEDS}")
     usable = seeds.where(f"n_words >= {min_item_words}").selectExpr(
         "*", "context AS item_context", f"least(n_words, {WINDOW - SUBSTITUTIONS}) AS needed"

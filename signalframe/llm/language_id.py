@@ -75,7 +75,7 @@ def fit_language_model(documents: DataFrame, calibration_rows: int = 10_000) ->
     measured on at most ``calibration_rows`` documents, an equal share for each language. A model learned from nothing
     calls every text undetermined.
     """
-    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", readable_text())
+    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", readable_text(documents))
     languages, frequencies = _ngram_frequencies(labelled)
     if len(languages) < 2:
         one_bit = np.ones((1, 1))

@@ -91,7 +91,7 @@ def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = "[REDAC
         ]
         return pa.array(changed, pa.string())
 
-    return documents.withColumn("text", F.coalesce(redacted(readable_text()), "text"))
+    return documents.withColumn("text", F.coalesce(redacted(readable_text(documents)), "text"))
 
 
 def settled_findings(documents: DataFrame) -> DataFrame:

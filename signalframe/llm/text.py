@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.session import set_defaults
+
 # Arrays made from a slice of this size stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 # Every row counts as this much longer than its text, which bounds the rows in a slice of very short texts.
@@ -33,13 +35,18 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def readable_text() -> Column:
-    """The column ``text``, with null as the empty string and with bytes that aren't UTF-8 replaced."""
+def readable_text(documents: DataFrame) -> Column:
+    """The column ``text``, ready for a Python task: null is empty, and bytes that aren't UTF-8 are replaced.
+
+    A task holds several copies of each Arrow batch, all outside the JVM's heap, and long texts fill Spark's default
+    batches to the brim. So the session is also told to send small ones, unless it has a limit of its own.
+    """
+    set_defaults(documents.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), readable_text())
+    return documents.select(F.col("doc_id").cast("long"), readable_text(documents))
 
 
 def slice_ranges(texts: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:

@@ -65,12 +65,12 @@ class Lexicon:
 
 def toxicity_scores(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row. A null or empty text scores like any without a hit."""
-    return documents.select("doc_id", _score(lexicon).alias("score"))
+    return documents.select("doc_id", _score(documents, lexicon).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, each judged on its own and without a shuffle."""
-    return documents.where(_score(lexicon) < threshold)
+    return documents.where(_score(documents, lexicon) < threshold)
 
 
 def learn_lexicon(
@@ -99,7 +99,7 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0}, bias, exceptions)
 
 
-def _score(lexicon: Lexicon) -> Column:
+def _score(documents: DataFrame, lexicon: Lexicon) -> Column:
     @F.arrow_udf("double")
     def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher, weights = Matcher(lexicon.weights, lexicon.exceptions), list(lexicon.weights.values())
@@ -108,7 +108,7 @@ def _score(lexicon: Lexicon) -> Column:
             evidence = [sum(weights[term] for term in matcher.find(text)) * _length_factor(text) for text in folded]
             yield pa.array(sigmoid(lexicon.bias + np.array(evidence, float)))
 
-    return toxicity(readable_text())
+    return toxicity(readable_text(documents))
 
 
 def _length_factor(folded: str) -> float:
