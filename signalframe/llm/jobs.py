@@ -58,13 +58,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences, and list every piece's place and checksum."""
-    return packing_manifest(corpus_table(spark, data_dir, "documents"))
-
-
-def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The packed pieces of ``documents``, with a checksum in place of their ids, which thus are never shuffled."""
+def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and list every piece's place with a checksum of its ids."""
+    documents = corpus_table(spark, data_dir, "documents")
     pieces = token_pieces(documents, tokenizer_path or default_tokenizer(), WINDOW, END_ID)
     return pack(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), WINDOW)
 

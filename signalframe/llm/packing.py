@@ -42,23 +42,25 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
 
     Only the histogram of lengths is collected, and the size of the plan made from it depends on the window alone. All
     pieces are numbered by length in range slices, which also splits a very common length, and each finds its place
-    in the plan from its number.
+    in the plan from its number. The further columns, such as the ids, take no part in that and rejoin at the end.
     """
     carried = pieces.drop("sequence_id", "offset")
-    stored = materialize(carried.selectExpr("length", "doc_id", "start", "struct(*) AS piece"))
+    order = ["length", "doc_id", "start"]
+    stored = materialize(carried.selectExpr(*order, "monotonically_increasing_id() AS piece_id", "struct(*) AS piece"))
     histogram = np.zeros(window + 1, np.int64)
     for length, count in stored.groupBy(F.expr(f"IF(length BETWEEN 1 AND {window}, length, 0)")).count().collect():
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
     slots = small_table(pieces.sparkSession, _slots(plan_sequences(histogram), histogram), _SLOTS)
-    numbered = number_rows(stored, ["length", "doc_id", "start"]).rows
-    placed = numbered.join(F.broadcast(slots), "length").where(f"{POSITION} >= first AND {POSITION} < stop")
-    return placed.selectExpr(
-        "piece.*",
+    numbered = number_rows(stored.drop("piece"), [*order, "piece_id"]).rows
+    slotted = numbered.join(F.broadcast(slots), "length").where(f"{POSITION} >= first AND {POSITION} < stop")
+    places = slotted.selectExpr(
+        "piece_id",
         f"first_sequence + ({POSITION} - first) DIV copies AS sequence_id",
         f"first_offset + ({POSITION} - first) % copies * length AS offset",
     )
+    return stored.join(places.hint("shuffle_hash"), "piece_id").select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
