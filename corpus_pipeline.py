@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.decontamination import drop_contaminated
-from signalframe.llm.jobs import corpus_table, packing_manifest
+from signalframe.llm.jobs import END_ID, WINDOW, corpus_table
 from signalframe.llm.near_duplicates import drop_near_duplicates
+from signalframe.llm.packing import pack, token_pieces
 from signalframe.llm.secret_scan import fit_secret_model, redact_secrets, settled_findings
+from signalframe.llm.tokenizer import default_tokenizer
 from signalframe.llm.toxicity import drop_toxic, learn_lexicon
 from signalframe.sources.workspace import Workspace
 
@@ -41,8 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each of their pieces its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and return every piece with its ids, their checksum and its place in a sequence."""
+    pieces = token_pieces(docs, default_tokenizer(), WINDOW, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), WINDOW)
 
 
 STAGES = [
