@@ -3,10 +3,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from signalframe.operators import skew
+
+_AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture
-def uncoalesced(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny shuffles spread over all partitions, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan tiny tables as large ones would be: spread over all partitions, and never broadcast."""
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_ROWS", -1)
+    for option, value in _AS_IF_LARGE.items():
+        spark.conf.set(option, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for option in _AS_IF_LARGE:
+        spark.conf.unset(option)

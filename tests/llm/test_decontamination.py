@@ -39,7 +39,7 @@ def test_some_mask_avoids_the_substitutions_wherever_they_fall():
     assert all(any(seed.isdisjoint(wrong) for seed in placed) for wrong in combinations(range(WINDOW), SUBSTITUTIONS))
 
 
-def test_overlaps_equal_brute_force(spark):
+def test_overlaps_equal_brute_force(spark, as_if_large):
     random = Random(0)
     items = [words(random.randint(10, 40), -seed) for seed in range(1, 9)]
     texts = []

@@ -56,7 +56,7 @@ def test_platt_scaling_recovers_the_true_log_odds():
     assert np.isfinite(platt_scaling(margins, margins > 0)).all()
 
 
-def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, uncoalesced):
+def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, as_if_large):
     chain = Random(0).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (7, 7), (900, 900), (901, None)]
     found = connected_components(small_table(spark, edges * 2, "a BIGINT, b BIGINT"))

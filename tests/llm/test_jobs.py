@@ -90,3 +90,10 @@ def test_benchmark_contamination(run, data_dir):
     items = [" ".join(plain_words(text)) for text in pd.read_parquet(f"{data_dir}/benchmark.parquet").text]
     verbatim = np.array([any(item in text for item in items) for text in rows.text.map(plain_words).str.join(" ")])
     assert rows.contaminated[verbatim].all() and 0 < rows.contaminated.sum() <= 1.2 * verbatim.sum()
+
+
+@pytest.mark.parametrize("job", [jobs.document_licenses, jobs.document_languages, jobs.document_toxicity])
+def test_scoring_is_one_pass_over_ids_and_texts(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+    assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1

@@ -56,7 +56,7 @@ def test_a_signature_does_not_depend_on_the_other_sets():
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=12, band_size=1, block_size=8)])
-def test_classes_equal_those_of_all_pairs(spark, uncoalesced, similarity):
+def test_classes_equal_those_of_all_pairs(spark, as_if_large, similarity):
     """Families of edits on both sides of the threshold. Wide buckets and tiny blocks leave most links to the tiles."""
     random = Random(1)
     versions = [words(120, seed) for seed in range(4)]
