@@ -12,6 +12,8 @@ from signalframe.session import keep_state_on_disk
 # More salts than partitions even out the luck of hashing them.
 _SALTS_PER_PARTITION = 8
 
+_ROWS_PER_SALT = 10_000
+
 _MOST_BROADCAST_ROWS = 100_000
 
 
@@ -21,21 +23,27 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_salt: int = 10_000,
+    rows_per_salt: int = _ROWS_PER_SALT,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads the busiest keys of ``rows`` over several tasks.
 
     Such a key is split by a hash of the column ``spread_by``, and only its ``lookup`` rows are repeated. Fewer keys
-    than there are shuffle partitions can exceed one partition's fair share, which bounds the broadcast list.
+    than there are shuffle partitions can exceed one partition's fair share, which bounds the broadcast list. Rows with
+    a null key match nothing and go to any task.
+
+    ``rows`` is read a second time to count its keys, unless ``sizes`` has one row per busy key with its ``size``.
     """
     keys = list(keys)
     partitions = shuffle_partitions(rows)
-    sizes = aggregate(rows, keys, {"size": "count(*)"}).where(f"size > {rows_per_salt}")
-    busiest = sizes.orderBy(F.desc("size"), *keys).limit(partitions)
+    if sizes is None:
+        sizes = aggregate(rows, keys, {"size": "count(*)"})
+    busiest = sizes.where(f"size > {rows_per_salt}").orderBy(F.desc("size"), *keys).limit(partitions)
     n_salts = f"least(ceil(size / {rows_per_salt}), {partitions * _SALTS_PER_PARTITION})"
     salts = F.broadcast(busiest.selectExpr(*keys, f"{n_salts} AS _salts"))
+    has_null_key, lot = " OR ".join(f"{key} IS NULL" for key in keys), f"xxhash64({spread_by})"
     spread = rows.join(salts, keys, "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
+        *rows.columns, f"IF({has_null_key}, {lot}, pmod({lot}, coalesce(_salts, 1))) AS _salt"
     )
     repeated = lookup.join(salts, keys, "left").selectExpr(
         *lookup.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
@@ -43,9 +51,26 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join a stored table of short rows on keys that may be busy: by broadcast if it is small, and else salted.
+
+    Adaptive execution is no substitute: it leaves a busy key whole where the next step relies on the join's partitions.
+    """
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, spread_by, how, _ROWS_PER_SALT, sizes)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has few enough. Otherwise it is shuffled as usual."""
-    return F.broadcast(stored) if stored.count() <= _MOST_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -60,6 +85,10 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_drop_copies, rows.schema).distinct()
 
 
+def _is_small(stored: DataFrame) -> bool:
+    return stored.count() <= _MOST_BROADCAST_ROWS
+
+
 def _drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

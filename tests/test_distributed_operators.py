@@ -13,7 +13,7 @@ from signalframe.operators.ordering import POSITION, number_rows, running_totals
 from signalframe.operators.quantiles import describe
 from signalframe.operators.relational import with_columns
 from signalframe.operators.signals import signal_table
-from signalframe.operators.skew import salted_join
+from signalframe.operators.skew import lookup_join, salted_join
 from signalframe.sources.tables import small_table
 from tests.support.compare import assert_same, column
 from tests.support.rows import random_walk
@@ -88,14 +88,32 @@ def without_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def largest_share(joined):
+    tasks = joined.select(F.spark_partition_id().alias("task"), "*").toPandas().task
+    return tasks.value_counts(normalize=True).max()
+
+
 @pytest.mark.usefixtures("without_automatic_broadcast")
 def test_salted_join_spreads_a_busy_key(spark):
     rows = spark.range(40_000).selectExpr("id div 40000 AS key", "id")
     lookup = spark.range(10).toDF("key")
-
-    def largest_share(joined):
-        tasks = joined.select(F.spark_partition_id().alias("task"), "id").toPandas().task
-        return tasks.value_counts(normalize=True).max()
-
     assert largest_share(rows.join(lookup, "key")) == 1
     assert largest_share(salted_join(rows, lookup, ["key"], "id", rows_per_salt=10)) < 0.5
+
+
+@pytest.mark.usefixtures("without_automatic_broadcast")
+def test_salted_join_spreads_rows_without_a_key(spark):
+    rows = spark.range(40_000).selectExpr("IF(id < 5, id, NULL) AS key", "id")
+    lookup = spark.range(10).selectExpr("id AS key", "id AS value")
+    assert largest_share(rows.join(lookup, "key", "left")) > 0.99
+    assert largest_share(salted_join(rows, lookup, ["key"], "id", "left")) < 0.5
+
+
+@pytest.mark.usefixtures("without_automatic_broadcast")
+@pytest.mark.parametrize("sizes_known", [False, True])
+def test_a_lookup_too_large_to_broadcast_still_spreads_a_busy_key(spark, sizes_known):
+    rows = spark.range(300_000).selectExpr("id div 300000 AS key", "id")
+    lookup = spark.range(100_001).selectExpr("id AS key", "IF(id = 0, 300000, 0) AS size")
+    joined = lookup_join(rows, lookup, ["key"], "id", sizes=lookup if sizes_known else None).distinct()
+    assert joined.count() == 300_000
+    assert largest_share(joined) < 0.5
