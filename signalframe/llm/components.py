@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from signalframe.operators.relational import aggregate
-from signalframe.operators.skew import broadcast_if_small
+from signalframe.operators.skew import broadcast_if_small, lookup_join
 from signalframe.sources.workspace import materialize
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
@@ -31,11 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = materialize(_least_parents(links))
         if parents.where("unsettled").isEmpty():
             return parents.selectExpr("node", "least AS component")
-        lookup = broadcast_if_small(parents.drop("unsettled"))
-        grandparents = lookup.selectExpr("node AS parent", "least AS grandparent")
+        grandparents = parents.selectExpr("node AS parent", "least AS grandparent")
         edges = (
-            links.join(lookup, "node")
-            .join(grandparents, "parent", "left")
+            lookup_join(links, grandparents, ["parent"], "node", "left")
+            .join(broadcast_if_small(parents.drop("unsettled")), "node")
             .selectExpr("IF(parent = least, node, least) AS node", "coalesce(grandparent, parent) AS parent")
         )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.text import GOLDEN, Words, ids_and_texts, list_rows, mix, readable_text, split_words, text_slices
 from signalframe.operators.relational import aggregate, with_columns
-from signalframe.operators.skew import broadcast_if_small
+from signalframe.operators.skew import broadcast_if_small, lookup_join
 from signalframe.sources.workspace import materialize
 
 WINDOW, SUBSTITUTIONS = 13, 3
@@ -41,6 +41,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_item_word
 
     The corpus is read once and its texts are never shuffled. A Bloom filter of the benchmark's seeds, 64 MB at most,
     lets through the few seeds that are worth joining, and each carries the words around it for the verification.
+    The seeds of a passage that many documents share are spread over several tasks.
     """
     items = benchmark.select(F.col("item_id").cast("long"), readable_text(benchmark))
     seeds = items.mapInArrow(partial(_seed_rows, "item_id", None), f"item_id BIGINT, {_SEEDS}")
@@ -52,7 +53,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_item_word
 
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
     hits = texts.mapInArrow(partial(_seed_rows, "doc_id", _bloom_filter(known)), f"doc_id BIGINT, {_SEEDS}")
-    spans = _verified(hits.join(broadcast_if_small(known), "seed"))
+    spans = _verified(lookup_join(materialize(hits), known, ["seed"], "doc_id"))
     extent = {"start_word": "min(start_word)", "end_word": "max(end_word)"}
     return aggregate(spans, ["doc_id", "item_id", "shift"], extent).drop("shift")
 

@@ -26,7 +26,7 @@ from signalframe.llm.text import (
     text_slices,
 )
 from signalframe.operators.relational import aggregate, with_columns
-from signalframe.operators.skew import broadcast_if_small, salted_join
+from signalframe.operators.skew import broadcast_if_small, lookup_join, salted_join
 from signalframe.sources.workspace import materialize
 
 # A document takes one more place in a block for each this many shingles, which bounds the size of a block in bytes.
@@ -91,8 +91,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>, sketch BINARY, places BIGINT"
     signed = materialize(texts.mapInArrow(partial(_sign, similarity), schema))
 
-    copied = aggregate(signed, ["fingerprint"], {"original": "min(doc_id)", "size": "count(*)"}).where("size > 1")
-    traced = signed.join(broadcast_if_small(materialize(copied.drop("size"))), "fingerprint", "left")
+    traced = _with_first_of_group(signed, "fingerprint", "original", "left")
     originals = traced.where("original IS NULL OR original = doc_id")
 
     members = _shared_buckets(originals)
@@ -112,11 +111,16 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     return with_columns(known, {"class_id": "coalesce(class_id, doc_id)"})
 
 
+def _with_first_of_group(rows: DataFrame, key: str, name: str, how: str) -> DataFrame:
+    """Join to the rows that share a ``key`` their number as ``size`` and their least id as ``name``."""
+    groups = materialize(aggregate(rows, [key], {name: "min(doc_id)", "size": "count(*)"}).where("size > 1"))
+    return lookup_join(rows, groups, [key], "doc_id", how, sizes=groups)
+
+
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of every bucket that has several, with its ``size`` and its first member as ``partner``."""
     entries = signed.selectExpr("doc_id", "places", "explode(buckets) AS bucket")
-    shared = aggregate(entries, ["bucket"], {"partner": "min(doc_id)", "size": "count(*)"}).where("size > 1")
-    return materialize(entries.join(broadcast_if_small(materialize(shared)), "bucket").distinct())
+    return materialize(_with_first_of_group(entries, "bucket", "partner", "inner").distinct())
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,9 +141,11 @@ def _tiles(members: DataFrame, classes: DataFrame, signed: DataFrame, block_size
         "core": "max_by(class_id, struct(size, class_id))",
         "core_blocks": f"ceil(max(size) / {block_size})",
         "stray_blocks": f"ceil((sum(size) - max(size)) / {block_size})",
+        "size": "sum(size)",
     }
-    mixed = broadcast_if_small(materialize(aggregate(class_sizes, ["bucket"], layout).where("stray_blocks > 0")))
-    sketched = placed.join(mixed, "bucket").join(signed.select("doc_id", "buckets", "sketch"), "doc_id")
+    mixed = materialize(aggregate(class_sizes, ["bucket"], layout).where("stray_blocks > 0"))
+    laid_out = lookup_join(placed, mixed, ["bucket"], "doc_id", sizes=mixed)
+    sketched = laid_out.join(signed.select("doc_id", "buckets", "sketch"), "doc_id")
     core_block, stray_block = "stray_blocks + pmod(hash(doc_id), core_blocks)", "pmod(hash(doc_id), stray_blocks)"
     meetings = sketched.selectExpr(
         "*",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.components import connected_components
 from signalframe.operators.relational import aggregate, with_columns
-from signalframe.operators.skew import broadcast_if_small
+from signalframe.operators.skew import lookup_join, salted_join
 from signalframe.sources.workspace import materialize
 
 _ALIAS_TAG = (
@@ -53,17 +53,16 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     links = materialize(links.select("source", "target"))
     urls = pages.select("url").union(links.selectExpr("explode(array(source, target))")).distinct()
     parsed = materialize(urls.withColumns({"host": _host(), "path": _path(), "address": _address("url")}))
-    ruled = parsed.join(_deciding_rules(parsed, rules), "url", "left")
 
     classes = connected_components(links.select(_address("source"), _address("target"))).toDF("address", "alias_of")
-    placed = ruled.join(broadcast_if_small(classes), "address", "left")
-    judged = materialize(with_columns(placed, {"alias_of": "coalesce(alias_of, address)"}))
+    placed = lookup_join(parsed, classes, ["address"], "url", "left")
+    ruled = placed.join(_deciding_rules(parsed, rules), "url", "left")
+    judged = materialize(with_columns(ruled, {"alias_of": "coalesce(alias_of, address)"}))
     blocked = materialize(aggregate(judged.where("verdict = 'block'"), ["alias_of"], {"class_rule": "min(rule)"}))
 
-    known = judged.join(broadcast_if_small(blocked), "alias_of", "left")
+    known = lookup_join(judged, blocked, ["alias_of"], "url", "left")
     return (
-        pages.select("page_id", "url")
-        .join(known, "url", "left")
+        salted_join(pages.select("page_id", "url"), known, ["url"], "page_id", "left")
         .fillna("", ["host", "path"])
         .selectExpr(
             "page_id",
@@ -82,9 +81,8 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     named = rules.selectExpr("host AS domain", "coalesce(path, '') AS prefix", "verdict").dropna().distinct()
     labels = urls.selectExpr("url", "path", "split(host, '[.]') AS labels")
     domains = "transform(labels, (label, place) -> array_join(slice(labels, place + 1, size(labels)), '.'))"
-    fitting = labels.selectExpr("url", "path", f"explode({domains}) AS domain").join(
-        broadcast_if_small(materialize(named)), "domain"
-    )
+    above = labels.selectExpr("url", "path", f"explode({domains}) AS domain")
+    fitting = lookup_join(above, materialize(named), ["domain"], "url")
     ranked = fitting.where("startswith(path, prefix)").selectExpr("url", "domain || prefix AS rule", "verdict")
     best = aggregate(ranked, ["url"], {"best": "min(struct(-length(rule), verdict, rule))"})
     return best.select("url", "best.rule", "best.verdict")

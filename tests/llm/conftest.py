@@ -10,8 +10,9 @@ _AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.s
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan tiny tables as large ones would be: spread over all partitions, and never broadcast."""
+    """Plan tiny tables as large ones would be: spread over all partitions, salted and never broadcast."""
     monkeypatch.setattr(skew, "_MOST_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "_ROWS_PER_SALT", 2)
     for option, value in _AS_IF_LARGE.items():
         spark.conf.set(option, value)
     yield
