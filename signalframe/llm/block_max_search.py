@@ -7,11 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalframe.llm.text import expand
+from signalframe.operators.ordering import POSITION, number_rows
+from signalframe.operators.relational import aggregate, with_columns
+from signalframe.sources.workspace import materialize
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_TILE = ["query_group", "shard"]
 
-# A shard is not made smaller than this just to keep a core busy.
-_LEAST_SHARD_ROWS = 1024
+_LOWEST_SCORE = np.iinfo(np.int64).min
+
+# A range of ids is not made smaller than this just to keep a core busy.
+_LEAST_RANGE_ROWS = 1024
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -39,32 +45,46 @@ def top_k(
     one. A shorter vector continues with zeros. Of rows that share an id, the greatest vector counts, once. Vectors so
     large that a score could overflow 64 bits raise an error.
 
-    A task searches one shard of about ``shard_rows`` candidates for one group of about ``group_rows`` queries and
-    passes on ``k`` hits per query. Neither side is broadcast, so both may be of any size.
+    A task searches one shard, a range of at most ``shard_rows`` consecutive ids, for at most ``group_rows`` queries.
+    Each query first searches the shard that holds its own id, or any one if none does. The kth score found there is
+    the bar for all other shards, which skip the blocks whose bound is lower. Neither side is broadcast, so both may be
+    of any size.
     """
-    n_candidates, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(n_candidates / shard_rows), min(cores, n_candidates // _LEAST_SHARD_ROWS))
-    groups = max(1, math.ceil(queries.count() / group_rows))
 
-    def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
+    def search_tile(asked: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(asked, shard, k, block_size) if len(asked) and len(shard) else _HITS.empty_table()
 
-    tiles = _tiles(queries, "query_group", groups, "shard", shards).cogroup(
-        _tiles(candidates, "shard", shards, "query_group", groups)
-    )
-    hits = tiles.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+    def search(asked: DataFrame, shards: DataFrame) -> DataFrame:
+        # Both sides descend from the same tables, and Spark tells their columns apart only once they are named anew.
+        left, right = (side.toDF(*side.columns).groupBy(*_TILE) for side in (asked, shards))
+        return left.cogroup(right).applyInArrow(search_tile, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+
+    shards, n_shards = _id_ranges(candidates, "shard", shard_rows)
+    groups, n_groups = _id_ranges(queries, "query_group", group_rows)
+    located = groups.join(shards.drop("vector"), "vec_id", "left")
+    at_home = materialize(with_columns(located, {"shard": f"coalesce(shard, query_group % {n_shards})"}))
+    visited = shards.join(at_home.select(*_TILE).distinct(), "shard")
+    near = materialize(search(with_columns(at_home, {"bar": "bigint(NULL)"}), visited))
+
+    bars = aggregate(near, ["query_id"], {"bar": f"IF(count(*) = {k}, min(score), NULL)"}).toDF("vec_id", "bar")
+    barred = at_home.withColumnRenamed("shard", "home").join(bars, "vec_id", "left")
+    abroad = _to_every(barred, "shard", n_shards).where("shard != home")
+    hits = near.union(search(abroad, _to_every(shards, "query_group", n_groups)))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def _tiles(vectors: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int):
-    """Deal ``vectors`` out along one axis of the grid of tiles, and repeat them along the other."""
-    distinct = vectors.groupBy("vec_id").agg({"vector": "max"}).toDF("vec_id", "vector")
-    return distinct.selectExpr(
-        "*",
-        f"pmod(hash(vec_id, '{own_axis}'), {own_parts}) AS {own_axis}",
-        f"explode(sequence(0, {other_parts - 1})) AS {other_axis}",
-    ).groupBy("query_group", "shard")
+def _id_ranges(vectors: DataFrame, axis: str, most_rows: int) -> tuple[DataFrame, int]:
+    """One vector per id with the number of its range as ``axis``, and how many ranges there are."""
+    numbered = number_rows(aggregate(vectors, ["vec_id"], {"vector": "max(vector)"}), ["vec_id"]).rows
+    n_rows, cores = numbered.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(1, math.ceil(n_rows / most_rows), min(cores, n_rows // _LEAST_RANGE_ROWS))
+    size = max(1, math.ceil(n_rows / n_ranges))
+    return numbered.selectExpr("vec_id", "vector", f"{POSITION} DIV {size} AS {axis}"), n_ranges
+
+
+def _to_every(rows: DataFrame, axis: str, n_ranges: int) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0L, {n_ranges - 1})) AS {axis}")
 
 
 class BlockIndex:
@@ -80,15 +100,15 @@ class BlockIndex:
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k``.
+    def search(self, query: np.ndarray, own_id: int, k: int, bar: int = _LOWEST_SCORE) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` among those that score at least ``bar``.
 
         Blocks are scored by falling bound, in runs that double in length. One whose bound equals the kth score is
         still scored, since it may hold a tie with a smaller id.
         """
         bounds = self._maxima @ np.maximum(np.concatenate([query, -query]), 0)
         order = np.argsort(-bounds, kind="stable")
-        ids, scores, kth = np.empty(0, np.int64), np.empty(0, query.dtype), -np.inf
+        ids, scores, kth = np.empty(0, np.int64), np.empty(0, query.dtype), bar
         for run in range(len(order).bit_length()):
             blocks = order[2**run - 1 : 2 ** (run + 1) - 1]
             blocks = blocks[bounds[blocks] >= kth]
@@ -108,8 +128,9 @@ class BlockIndex:
 def _search_shard(asked: pa.Table, shard: pa.Table, k: int, block_size: int) -> pa.Table:
     vectors = _exact_matrix(pa.concat_arrays(asked["vector"].chunks + shard["vector"].chunks))
     index = BlockIndex(shard["vec_id"].to_numpy(), vectors[len(asked) :], block_size)
-    query_ids = asked["vec_id"].to_numpy()
-    ids, scores = zip(*(index.search(vectors[row], own_id, k) for row, own_id in enumerate(query_ids)), strict=True)
+    query_ids, bars = asked["vec_id"].to_numpy(), asked["bar"].fill_null(_LOWEST_SCORE).to_numpy()
+    found = (index.search(vectors[row], query_ids[row], k, bars[row]) for row in range(len(asked)))
+    ids, scores = zip(*found, strict=True)
     return pa.table([np.repeat(query_ids, [*map(len, ids)]), np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 
 
