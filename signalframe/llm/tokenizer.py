@@ -18,6 +18,7 @@ _SLICE_BYTES = 1 << 20
 
 # A task forgets the words that it has met once they have this many ids between them.
 _MOST_REMEMBERED_IDS = 4_000_000
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.large_list(pa.uint32())})
 
 # Whether a byte after a space surely begins a word: it is no white space, nor the first byte of a white space
 # character beyond ASCII or of a special token.
@@ -59,46 +60,45 @@ class _WordMemory:
     """The words that a task has met, with their ids."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # Without added special tokens it would only copy each encoding to adjust offsets that aren't used.
+        tokenizer.post_processor = None
         self._tokenizer = tokenizer
         self._token_bytes = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._ids) > _MOST_REMEMBERED_IDS:
+        if self._n_ids > _MOST_REMEMBERED_IDS:
             self._forget()
         data, text_bounds = _bytes_of(texts)
         is_cut = _word_beginnings(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        entries = self._look_up(binary_runs(data, cuts))
-        lengths = self._lengths[entries]
-        bounds = offsets(lengths)
-        shifts = offsets(self._lengths)[entries] - bounds[:-1]
-        return self._ids[np.repeat(shifts, lengths) + np.arange(bounds[-1])], bounds[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        coded = words.dictionary_encode()
+        words = binary_runs(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each of some distinct words."""
         # The remembered words probe the far smaller table of those at hand, not the other way round.
-        at_hand = pc.index_in(self._words, coded.dictionary)
-        entries = np.full(len(coded.dictionary), -1)
-        entries[at_hand.drop_null().to_numpy()] = np.flatnonzero(at_hand.is_valid())
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
-        return entries[coded.indices.to_numpy()]
-
-    def _learn(self, words: pa.Array) -> None:
+        at_hand = pc.index_in(self._known["word"], words)
+        old, old_ids = at_hand.drop_null().to_numpy(), self._known["ids"].filter(at_hand.is_valid())
+        new = np.delete(np.arange(len(words)), old)
+        ids = pa.concat_arrays([*old_ids.chunks, self._learn(words.take(new))])
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _learn(self, words: pa.Array) -> pa.LargeListArray:
         """Encode dozens of words as one text, wherever they still part, and tell their ids apart by length in bytes."""
         data, bounds = _bytes_of(words)
         is_cut = ~_word_beginnings(data, bounds)[bounds]
         is_cut[::64] = True
-        ids, _ = _encode(self._tokenizer, binary_runs(data, bounds[is_cut]).view(pa.string()))
-        self._words = pa.concat_arrays([self._words, words])
-        self._lengths = np.append(self._lengths, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds)))
-        self._ids = np.append(self._ids, ids)
+        flat, _ = _encode(self._tokenizer, binary_runs(data, bounds[is_cut]).view(pa.string()))
+        ids = pa.LargeListArray.from_arrays(np.searchsorted(offsets(self._token_bytes[flat]), bounds), flat)
+        self._known = pa.concat_tables([self._known, pa.table([words, ids], schema=_KNOWN_WORDS)])
+        self._n_ids += len(flat)
+        return ids
 
     def _forget(self) -> None:
-        self._words, self._lengths, self._ids = pa.array([], pa.binary()), np.empty(0, np.int64), np.empty(0, "<u4")
+        self._known, self._n_ids = _KNOWN_WORDS.empty_table(), 0
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +123,8 @@ def _word_beginnings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """
     is_cut = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
-    is_cut[:-2] = ((before == ord(" ")) | (before == ord("\n"))) & _BEGINS_WORD.take(after)
+    gaps = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+    is_cut[gaps] = _BEGINS_WORD[after[gaps]]
     is_cut[1:-1] |= ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     # What follows a text's last byte belongs to another text.
     is_cut[bounds - 1] = False
