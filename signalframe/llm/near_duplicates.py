@@ -71,19 +71,26 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
     Case and punctuation don't count. A text shorter than a shingle is one shingle. Texts without a word match only
     equal texts, and null equals empty. Rows that share a ``doc_id`` are one document; rows without one are left out.
+    Texts of any length count whole, other columns are not read, and no rows give no rows.
     """
     return _classify(documents, similarity).selectExpr("doc_id", "class_id", "class_id < doc_id AS is_duplicate")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class of ``near_duplicate_classes``: one with the least ``doc_id``."""
+    """Keep one row of each class of ``near_duplicate_classes``, with all its columns: that with the least ``doc_id``.
+
+    Of different rows with that id, the longest text stays, and then the row whose JSON form comes first. So a task
+    that is run again keeps the same row.
+    """
     affected = _classify(documents, similarity).where("class_id < doc_id OR n_rows > 1")
     affected = broadcast_if_small(materialize(affected))
     single = documents.where("doc_id IS NOT NULL").join(affected, "doc_id", "left_anti")
     repeated = affected.where("class_id = doc_id")
     if not repeated.isEmpty():
-        single = single.unionByName(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return single.to(documents.schema)
+        choice = {"kept": "min_by(struct(*), struct(-coalesce(length(text), 0), to_json(struct(*))))"}
+        chosen = aggregate(documents.join(repeated, "doc_id", "left_semi"), ["doc_id"], choice)
+        single = single.unionByName(chosen.select("kept.*"))
+    return single.to(documents.schema.toNullable())
 
 
 def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -40,15 +40,17 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``alias_of`` and ``inherited_rule`` for every row.
 
-    ``rules`` has a ``host``, a ``path`` and a ``verdict``, which is allow or block. A rule fits its host and all
-    subdomains if the URL's path begins with its own. The longest one decides; among equally long ones, allow does.
+    ``rules`` has a ``host`` in any case, a ``path`` and a ``verdict``, which is allow or block. A rule fits its host and
+    all subdomains if the URL's path begins with its own. The longest one decides; among equally long ones, allow does.
+    A rule without a path fits every path, and one without a host or a verdict is ignored.
 
     ``links`` has the ``source`` and ``target`` URL of redirects and canonical links, such as ``alias_links`` finds or a
     crawler logs. URLs that they connect, in any direction and through any number of steps, are aliases; ``alias_of``
     is the least of their addresses. A page that no rule fits is blocked if a rule blocks one of its aliases, even one
     that was never fetched, and that rule is its ``inherited_rule``. A page that a rule allows is always allowed.
 
-    A URL that is null or has no ``://`` has an empty host and path, is nobody's alias, and is allowed.
+    A URL that is null or has no ``://`` has an empty host and path, is nobody's alias, and is allowed. Repeated pages
+    are each judged alike, other columns are not read, and no pages give no rows.
     """
     links = materialize(links.select("source", "target"))
     urls = pages.select("url").union(links.selectExpr("explode(array(source, target))")).distinct()
@@ -77,19 +79,29 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
 
 
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url``, ``rule`` and ``verdict``. Each URL looks up the domains above its host, so there may be many rules."""
-    named = rules.selectExpr("host AS domain", "coalesce(path, '') AS prefix", "verdict").dropna().distinct()
+    """``url``, ``rule`` and ``verdict``.
+
+    A URL looks up the domains above its host, and then its own path cut to each length that their rules have. So it
+    meets only the rules that fit it, however many a busy domain has.
+    """
+    spelled = rules.select(_lower_ascii("host"), F.coalesce("path", F.lit("")), "verdict")
+    named = materialize(spelled.toDF("domain", "prefix", "verdict").dropna().distinct())
+    reaches = materialize(named.selectExpr("domain", "length(prefix) AS reach").distinct())
     labels = urls.selectExpr("url", "path", "split(host, '[.]') AS labels")
     domains = "transform(labels, (label, place) -> array_join(slice(labels, place + 1, size(labels)), '.'))"
-    above = labels.selectExpr("url", "path", f"explode({domains}) AS domain")
-    fitting = lookup_join(above, materialize(named), ["domain"], "url")
-    ranked = fitting.where("startswith(path, prefix)").selectExpr("url", "domain || prefix AS rule", "verdict")
-    best = aggregate(ranked, ["url"], {"best": "min(struct(-length(rule), verdict, rule))"})
+    above = lookup_join(labels.selectExpr("url", "path", f"explode({domains}) AS domain"), reaches, ["domain"], "url")
+    cut = above.where("reach <= length(path)").selectExpr("url", "domain", "left(path, reach) AS prefix")
+    fitting = lookup_join(cut, named, ["domain", "prefix"], "url").selectExpr("*", "domain || prefix AS rule")
+    best = aggregate(fitting, ["url"], {"best": "min(struct(-length(rule), verdict, rule))"})
     return best.select("url", "best.rule", "best.verdict")
 
 
+def _lower_ascii(text: Column | str) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _host(url: str = "url") -> Column:
-    return F.translate(F.regexp_extract(url, "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    return _lower_ascii(F.regexp_extract(url, "://([^/?#]*)", 1))
 
 
 def _path(url: str = "url") -> Column:

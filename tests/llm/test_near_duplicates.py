@@ -10,6 +10,7 @@ import pytest
 from signalframe.llm.dart_minhash import signatures
 from signalframe.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from signalframe.llm.text import mix
+from signalframe.sources.tables import small_table
 from tests.llm.corpus import (
     document_rows,
     documents,
@@ -99,5 +100,12 @@ def test_odd_rows(spark):
     assert ids(kept) == [0, 2, 4, 5, 7, 8, 10]
 
 
+def test_of_different_rows_with_one_id_the_longest_text_stays(spark):
+    staying = [(0, "the longest", "b"), (1, None, None), (2, "alone", None)]
+    rivals = [(0, "short", "a"), (0, "the longest", "c"), (1, None, None)]
+    table = small_table(spark, rivals + staying, "doc_id BIGINT, text STRING, kept STRING").repartition(3)
+    assert sorted(drop_near_duplicates(table).collect()) == staying
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
