@@ -14,7 +14,7 @@ _SALTS_PER_PARTITION = 8
 
 _ROWS_PER_SALT = 10_000
 
-_MOST_BROADCAST_ROWS = 100_000
+_MOST_BROADCAST_ROWS, _MOST_BROADCAST_TEXT_BYTES = 100_000, 32 << 20
 
 
 def salted_join(
@@ -59,7 +59,7 @@ def lookup_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a stored table of short rows on keys that may be busy: by broadcast if it is small, and else salted.
+    """Join a stored table on keys that may be busy: by broadcast if it is small, and else salted.
 
     Adaptive execution is no substitute: it leaves a busy key whole where the next step relies on the join's partitions.
     """
@@ -69,7 +69,7 @@ def lookup_join(
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it has few enough. Otherwise it is shuffled as usual."""
+    """Mark a stored table for broadcast if it has few rows and little text. Otherwise it is shuffled as usual."""
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
@@ -86,7 +86,11 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def _is_small(stored: DataFrame) -> bool:
-    return stored.count() <= _MOST_BROADCAST_ROWS
+    """Whether a table has few rows, and few bytes in its string and binary columns, which may be of any length."""
+    if stored.count() > _MOST_BROADCAST_ROWS:
+        return False
+    sizes = [F.sum(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    return not sizes or sum(filter(None, stored.agg(*sizes).first())) <= _MOST_BROADCAST_TEXT_BYTES
 
 
 def _drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from signalframe.operators.ordering import POSITION, number_rows, running_totals
 from signalframe.operators.quantiles import describe
 from signalframe.operators.relational import with_columns
 from signalframe.operators.signals import signal_table
-from signalframe.operators.skew import lookup_join, salted_join
+from signalframe.operators.skew import broadcast_if_small, lookup_join, salted_join
 from signalframe.sources.tables import small_table
 from tests.support.compare import assert_same, column
 from tests.support.rows import random_walk
@@ -117,3 +117,9 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_a_busy_key(spark, sizes_k
     joined = lookup_join(rows, lookup, ["key"], "id", sizes=lookup if sizes_known else None).distinct()
     assert joined.count() == 300_000
     assert largest_share(joined) < 0.5
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1_000_000, False)])
+def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, length, is_broadcast):
+    table = spark.range(40).selectExpr(f"repeat(char(65 + id), {length}) AS key", "binary(NULL) AS nothing")
+    assert (broadcast_if_small(table) is not table) == is_broadcast
