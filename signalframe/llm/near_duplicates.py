@@ -104,7 +104,9 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     members = _shared_buckets(originals)
     involved = broadcast_if_small(materialize(members.select("doc_id").distinct()))
     candidates = texts.join(involved, "doc_id", "left_semi")
-    shingles = materialize(candidates.mapInArrow(partial(_shingle_sets, similarity), "doc_id BIGINT, shingles BINARY"))
+    shingled = candidates.mapInArrow(partial(_shingle_sets, similarity), "doc_id BIGINT, shingles BINARY")
+    # Otherwise every repeat of a row would be compared with every repeat of its partner.
+    shingles = materialize(shingled.distinct())
 
     spokes = members.where("doc_id > partner").select("doc_id", "partner").distinct()
     joined = connected_components(_confirmed(spokes, shingles, similarity))

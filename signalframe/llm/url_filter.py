@@ -40,9 +40,9 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``alias_of`` and ``inherited_rule`` for every row.
 
-    ``rules`` has a ``host`` in any case, a ``path`` and a ``verdict``, which is allow or block. A rule fits its host and
-    all subdomains if the URL's path begins with its own. The longest one decides; among equally long ones, allow does.
-    A rule without a path fits every path, and one without a host or a verdict is ignored.
+    ``rules`` has a ``host`` in any case, a ``path`` and a ``verdict``, which is allow or block. A rule fits its host
+    and all subdomains if the URL's path begins with its own. The longest one decides; among equally long ones, allow
+    does. A rule without a path fits every path, and one without a host or a verdict is ignored.
 
     ``links`` has the ``source`` and ``target`` URL of redirects and canonical links, such as ``alias_links`` finds or a
     crawler logs. URLs that they connect, in any direction and through any number of steps, are aliases; ``alias_of``

@@ -85,7 +85,7 @@ def test_large_groups_of_exact_and_near_copies(spark):
 def test_repeating_every_row_changes_no_class(spark):
     random, base = Random(2), words(150, 0)
     texts = [" ".join(replaced(base, random.sample(range(150), 4 - copy // 10), f"c{copy}x")) for copy in range(40)]
-    assert classes_of(document_rows(spark, [*enumerate(texts)] * 20)) == brute_force_classes(texts)
+    assert classes_of(document_rows(spark, [*enumerate(texts)] * 300)) == brute_force_classes(texts)
 
 
 def test_odd_rows(spark):
