@@ -2,7 +2,8 @@
 
 Every stage but the last returns the columns that it was given. A null or empty text is neither toxic nor contaminated
 and holds no secret; all such texts are copies of one another, and the one that stays is packed as its end id. A
-repeated row stays once, a row without a ``doc_id`` goes with the duplicates, and no rows give no rows.
+repeated row stays once, a row without a ``doc_id`` goes with the duplicates, and no rows give no rows. Texts of any
+length count whole, and no stage mistakes a further column of the documents for one of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -43,7 +43,8 @@ def top_k(
 
     Both inputs are as ``quantize`` returns them. A query never finds its own ``vec_id``, and ties go to the smaller
     one. A shorter vector continues with zeros. Of rows that share an id, the greatest vector counts, once. Vectors so
-    large that a score could overflow 64 bits raise an error.
+    large that a score could overflow 64 bits raise an error. Other columns are not read, and there is no hit if either
+    input has no rows.
 
     A task searches one shard, a range of at most ``shard_rows`` consecutive ids, for at most ``group_rows`` queries.
     Each query first searches the shard that holds its own id, or any one if none does. The kth score found there is

@@ -37,7 +37,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_item_word
 
     The span runs from ``start_word`` up to ``end_word`` in the document, counted from 0. An inserted or deleted word
     divides a passage into two overlaps. Repeated rows of either table change nothing; an item without an id is
-    reported as null, and documents without one are left out.
+    reported as null, and documents without one are left out. A null or empty text overlaps nothing, and one of any
+    length is searched whole. Other columns are not read, and there is no overlap if either table has no rows.
 
     The corpus is read once and its texts are never shuffled. A Bloom filter of the benchmark's seeds, 64 MB at most,
     lets through the few seeds that are worth joining, and each carries the words around it for the verification.

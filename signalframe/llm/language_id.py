@@ -96,7 +96,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, least_ratio:
 
     A text is ambiguous unless the second codeword is ``least_ratio`` times as far away as the nearest, as happens to
     very short and to mixed texts. A tie goes to the first language in the alphabet. A text that is null or has no
-    letter is undetermined and ambiguous, with the score 0.
+    letter is undetermined and ambiguous, with the score 0. Repeated rows are each reported, other columns are not
+    read, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     schema = "doc_id BIGINT, lang_pred STRING, score DOUBLE, ambiguous BOOLEAN"

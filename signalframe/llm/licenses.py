@@ -40,7 +40,8 @@ def find_licenses(
     A match has the ``license``, its ``start`` and exclusive ``end`` in code points, its ``matched_words`` and their
     share of the template, the ``coverage``. Case and punctuation don't count. Of matches that overlap, that with the
     most words stays, then that with the greatest coverage, then the first license in the alphabet. A notice that is
-    repeated matches each time. A null or empty text has no matches.
+    repeated matches each time. A null or empty text has no matches, and one of any length is scanned whole. Repeated
+    rows are each reported, other columns are not read, and no rows give no rows.
     """
     finders = [_Finder(template, min_coverage) for template in templates]
     return ids_and_texts(documents).mapInArrow(partial(_scan, finders), from_arrow_schema(_RESULT))

@@ -25,7 +25,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
 
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``ids`` (little-endian
     unsigned 32-bit integers) and ``doc_tokens``. A null or empty text is the end id alone. Every row is a document,
-    also one without an id, so repeating a row repeats it in the training data.
+    also one without an id, so repeating a row repeats it in the training data. No text is too long, other columns are
+    not read, and no rows give no rows.
     """
     cut = partial(_cut, Encoder(tokenizer_path), window, end_id)
     return ids_and_texts(documents).mapInArrow(

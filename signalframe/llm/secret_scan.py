@@ -74,7 +74,8 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
     Matches of one rule are leftmost and never overlap, while those of different rules may. They always stay. The
     model adds a span of its own kind, with its probability, for each candidate that it accepts and that the rules'
-    spans don't already cover. A null or empty text has no spans.
+    spans don't already cover. A null or empty text has no spans, and one of any length is scanned whole. Repeated rows
+    are each reported, other columns are not read, and no rows give no rows.
     """
     return ids_and_texts(documents).mapInArrow(partial(_span_rows, model), from_arrow_schema(_RESULT))
 

@@ -64,12 +64,15 @@ class Lexicon:
 
 
 def toxicity_scores(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row. A null or empty text scores like any without a hit."""
+    """``doc_id`` and a ``score`` from 0 to 1 for every row. A null or empty text scores like any without a hit.
+
+    Texts of any length count whole, repeated rows score alike, other columns are not read, and no rows give no rows.
+    """
     return documents.select("doc_id", _score(documents, lexicon).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, each judged on its own and without a shuffle."""
+    """The rows that score below ``threshold``, with all their columns. Each is judged on its own, without a shuffle."""
     return documents.where(_score(documents, lexicon) < threshold)
 
 
