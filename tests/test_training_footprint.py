@@ -10,6 +10,7 @@ from tests.support.footprint import feature_copies, small_market
     ("name", "n_rows", "kept"),
     [
         ("forward_return_model", 108, []),
+        ("training_dataset", 540, ["saved"]),
     ],
 )
 def test_features_are_kept_only_as_a_result(spark, tmp_path, name, n_rows, kept):
