@@ -191,9 +191,12 @@ def tune_and_store(train: DataFrame, run: Run, settings: Settings) -> DataFrame:
 
 
 def fit_and_test(rows: DataFrame, run: Run, fit: LogisticFit = LogisticFit()) -> DataFrame:
-    """Fit the run's model on the standardized train rows and test it. Without any, the model has no terms."""
+    """Fit the run's model on the standardized train rows and test it. Without any, the model has no terms.
+
+    The run's stored scaler tells whether there are any, so the rows aren't computed just to find that out.
+    """
     model = LinearModel(0.0, ())
-    if not rows.where(TRAIN).isEmpty():
+    if not run.folder.load(SCALER).isEmpty():
         with TrainingBlocks(rows.where(TRAIN), MODEL_INPUTS) as blocks:
             [model] = fit_logistic(blocks, [fit])
     run.folder.save(model.to_table(rows.sparkSession), BEST_MODEL)

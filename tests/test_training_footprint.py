@@ -11,9 +11,11 @@ from tests.support.footprint import feature_copies, small_market
     [
         ("forward_return_model", 108, []),
         ("training_dataset", 540, ["saved"]),
+        ("train_and_serve", 0, ["cached"]),
     ],
 )
 def test_features_are_kept_only_as_a_result(spark, tmp_path, name, n_rows, kept):
+    """Serving caches the features of the new days alone."""
     with feature_copies(spark) as copies:
         assert JOBS[name](spark, small_market(tmp_path)).count() == n_rows
     assert copies == kept
