@@ -34,3 +34,12 @@ def test_a_table_in_partitions_by_key_is_stored_and_read_in_place(spark, workspa
         table.upsert(days.where("day >= 995"))
         assert shuffled_rows(spark, lambda: table.read().collect()) < 200
     assert (table.read().count(), table.read().where("rank = 0").count()) == (10_000, 50)
+
+
+def test_a_merge_shuffles_only_the_stored_rows_near_its_own(spark, workspace, days):
+    table = KeyedTable(workspace, "table", ["fund_id", "day"])
+    table.replace(days)
+    newer = relational.with_columns(days.where("day >= 995"), {"rank": "IF(day = 999, -1, 1)"})
+    with without_automatic_broadcasts(spark):
+        assert shuffled_rows(spark, lambda: table.merge(newer, ["rank"])) < 500
+    assert dict(table.read().groupBy("rank").count().collect()) == {0: 9_960, 1: 40}
