@@ -7,7 +7,7 @@ from signalframe.config import DEFAULTS, Settings
 from signalframe.functions.numeric import number, ratio
 from signalframe.functions.text import day
 from signalframe.models.linear import MODEL_SCHEMA, LinearModel
-from signalframe.models.per_fund import OWN_PROBABILITY, accuracy_per_fund, fit_fund_models, score_by_fund
+from signalframe.models.per_fund import OWN_MODEL, OWN_PROBABILITY, accuracy_per_fund, fit_fund_models, score_by_fund
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS, add_prediction
 from signalframe.operators.drift import fund_drift
 from signalframe.operators.features import add_features
@@ -111,7 +111,7 @@ class RetrainingLoop:
     def _score(self, rows: DataFrame, funds: DataFrame) -> DataFrame:
         """Score each row with the model that serves its fund; null if there is none."""
         shared = self._production.probability() if self._production else "NULL"
-        served = rows.join(funds.select("fund_id", "version", "intercept", "terms"), "fund_id")
+        served = rows.join(funds.selectExpr("fund_id", "version", *OWN_MODEL), "fund_id")
         return add_prediction(served, f"IF(version = {PRODUCTION_VERSION}, {shared}, {OWN_PROBABILITY})")
 
     def _watch(self, prices: DataFrame, funds: DataFrame) -> DataFrame:
