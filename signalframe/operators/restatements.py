@@ -11,7 +11,7 @@ from signalframe.functions.windows import DAILY
 from signalframe.operators.history import DAY_KEY, current_prices, price_versions
 from signalframe.operators.incremental import first_days, keep_recent, recompute_since
 from signalframe.operators.indicators import LOOKBACK
-from signalframe.operators.relational import with_columns
+from signalframe.operators.relational import split_by_key_range, with_columns
 from signalframe.operators.signals import signal_table
 
 
@@ -33,7 +33,8 @@ def signals_as_known(fetches: DataFrame, cutoffs: Sequence[date], rules: Rules)
 def overturned_signals(fetches: DataFrame, updates: DataFrame, rules: Rules) -> DataFrame:
     """The published days whose advice or reasons ``updates`` change. Advice never depends on later prices."""
     starts = first_days(updates)
-    affected = fetches.join(starts, "fund_id", "left_semi")
+    # A join by fund would bring all fetches of a busy fund into one task before they are reduced to one per day.
+    affected, _ = split_by_key_range(fetches, starts, ["fund_id"])
 
     def advice(prices: DataFrame, version: str) -> DataFrame:
         return recompute_since(prices, starts, partial(signal_table, rules=rules), before=LOOKBACK).selectExpr(

@@ -2,12 +2,24 @@
 
 import pytest
 
-from signalframe.operators import relational
+from signalframe import DEFAULTS
+from signalframe.operators import relational, restatements
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import small_table
 from tests.support.footprint import shuffled_rows, without_automatic_broadcasts
 
 
+def fetches(spark, n_rows, day, price):
+    return spark.range(n_rows).selectExpr(
+        "id AS row_id",
+        "id % 2 AS fund_id",
+        f"date_add(DATE '2000-01-01', int({day})) AS price_date",
+        "'' AS original_label",
+        f"double({price}) AS navpu_value",
+        "TIMESTAMP_NTZ '2024-01-01' AS fetched_at",
+    )
+
+
 @pytest.fixture
 def days(spark):
     return spark.range(10_000).selectExpr("id % 10 AS fund_id", "id div 10 AS day", "0 AS rank")
@@ -43,3 +55,11 @@ def test_a_merge_shuffles_only_the_stored_rows_near_its_own(spark, workspace, da
     with without_automatic_broadcasts(spark):
         assert shuffled_rows(spark, lambda: table.merge(newer, ["rank"])) < 500
     assert dict(table.read().groupBy("rank").count().collect()) == {0: 9_960, 1: 40}
+
+
+def test_repeated_fetches_are_reduced_before_overturned_signals_are_sought(spark):
+    repeated, updates = fetches(spark, 20_000, "5 + id % 3", 1), fetches(spark, 1, "id", 2)
+    with without_automatic_broadcasts(spark):
+        overturned = restatements.overturned_signals(repeated, updates, DEFAULTS.rules)
+        assert shuffled_rows(spark, overturned.collect) < 200
+    assert [(row.fund_id, row.old_reason, row.new_reason) for row in overturned.collect()] == [(0, "DCA Signal", "")]
