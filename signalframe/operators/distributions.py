@@ -13,6 +13,9 @@ _MONTH = f"{month_start('price_date')} AS month_start"
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _TRACKED_LEVELS = {"p01": 0.01, **_QUARTILES, "p99": 0.99}
 
+# A cluster that grows on demand may have hardly any cores when a job is planned.
+_LEAST_SKETCHING_TASKS = 16
+
 
 def monthly_distribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per month and feature: counts, mean, population deviation, extremes and exact quartiles."""
@@ -30,8 +33,14 @@ def monthly_distribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def monthly_sketch(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per month and feature with values: their exact count and five approximate quantiles, in a single pass."""
-    sketches = aggregate(rows.selectExpr(_MONTH, *features), ["month_start"], {name: sketch(name) for name in features})
+    """Per month and feature with values: their exact count and five approximate quantiles, in a single pass.
+
+    Every task sends on a sketch for each month and feature. So the tasks follow the number of cores, and not that of
+    the partitions, which grows with the data.
+    """
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, _LEAST_SKETCHING_TASKS)
+    values = rows.selectExpr(_MONTH, *features).coalesce(tasks)
+    sketches = aggregate(values, ["month_start"], {name: sketch(name) for name in features})
     estimated = with_columns(
         melt(sketches, ["month_start"], features).where("value.n > 0"),
         {"levels": sketch_quantiles("value", _TRACKED_LEVELS.values())},
