@@ -6,6 +6,7 @@ from signalframe import DEFAULTS
 from signalframe.operators import relational, restatements
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import small_table
+from signalframe.stores import PriceStore
 from tests.support.footprint import shuffled_rows, without_automatic_broadcasts
 
 
@@ -63,3 +64,13 @@ def test_repeated_fetches_are_reduced_before_overturned_signals_are_sought(spark
         overturned = restatements.overturned_signals(repeated, updates, DEFAULTS.rules)
         assert shuffled_rows(spark, overturned.collect) < 200
     assert [(row.fund_id, row.old_reason, row.new_reason) for row in overturned.collect()] == [(0, "DCA Signal", "")]
+
+
+def test_marking_changes_leaves_the_older_history_in_place(spark, workspace):
+    store = PriceStore(workspace, fetches(spark, 10_000, "id div 2", 1))
+    store.merge(fetches(spark, 6, "4998 + id div 2", "1 + id div 2"))
+    with without_automatic_broadcasts(spark):
+        marked = store.prices_with_changes()
+        assert shuffled_rows(spark, marked.collect) < 200
+    kinds = [row.change_kind for row in marked.collect()]
+    assert [kinds.count(kind) for kind in ("inserted", "updated", "unchanged")] == [2, 2, 9_998]
