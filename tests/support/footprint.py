@@ -67,5 +67,5 @@ def feature_copies(spark: SparkSession) -> Iterator[list[str]]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame, "persist", lambda rows: persist(noted(rows, "cached")))
-        patch.setattr(Workspace, "save", lambda to, rows, *rest, **named: save(to, noted(rows, "saved"), *rest, **named))
+        patch.setattr(Workspace, "save", lambda to, rows, *rest, **more: save(to, noted(rows, "saved"), *rest, **more))
         yield copies
