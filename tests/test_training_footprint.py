@@ -2,6 +2,7 @@
 
 import pytest
 
+from signalframe.plans import training
 from signalframe.plans.catalog import JOBS
 from tests.support.footprint import feature_copies, small_market
 
@@ -20,3 +21,9 @@ def test_features_are_kept_only_as_a_result(spark, tmp_path, name, n_rows, kept)
     with feature_copies(spark) as copies:
         assert JOBS[name](spark, small_market(tmp_path)).count() == n_rows
     assert copies == kept
+
+
+def test_boosted_trees_are_fitted_straight_from_the_prices(spark, tmp_path):
+    with feature_copies(spark) as copies:
+        assert training.train_boosted_trees(spark, small_market(tmp_path), trees=2).count() == 108
+    assert copies == []
