@@ -2,8 +2,9 @@
 
 import pytest
 
-from signalframe.plans import training
+from signalframe.plans import tracking, training
 from signalframe.plans.catalog import JOBS
+from signalframe.sources.workspace import Workspace
 from tests.support.footprint import feature_copies, small_market
 
 
@@ -27,3 +28,10 @@ def test_boosted_trees_are_fitted_straight_from_the_prices(spark, tmp_path):
     with feature_copies(spark) as copies:
         assert training.train_boosted_trees(spark, small_market(tmp_path), trees=2).count() == 108
     assert copies == []
+
+
+def test_tracked_runs_pile_up_no_feature_tables_in_a_scratch_folder(spark, tmp_path):
+    with feature_copies(spark) as copies:
+        metrics = tracking.tracked_training_run(spark, small_market(tmp_path), Workspace(spark).root, run_id="a")
+    assert metrics.select("n_prices", "n_train", "n_test").collect() == [(720, 432, 108)]
+    assert copies == []
