@@ -15,6 +15,7 @@ from tests.support.footprint import feature_copies, small_market
         ("training_dataset", 540, ["saved"]),
         ("train_and_serve", 0, ["cached"]),
         ("logistic_penalty_path", 990, []),
+        ("train_logistic", 108, []),
     ],
 )
 def test_features_are_kept_only_as_a_result(spark, tmp_path, name, n_rows, kept):
