@@ -1,5 +1,7 @@
 """Updates move only the stored rows that they can reach."""
 
+from pathlib import Path
+
 import pytest
 
 from signalframe import DEFAULTS
@@ -74,3 +76,10 @@ def test_marking_changes_leaves_the_older_history_in_place(spark, workspace):
         assert shuffled_rows(spark, marked.collect) < 200
     kinds = [row.change_kind for row in marked.collect()]
     assert [kinds.count(kind) for kind in ("inserted", "updated", "unchanged")] == [2, 2, 9_998]
+
+
+def test_a_divided_table_is_compressed_and_leaves_the_session_as_it_was(spark, workspace, days):
+    rows = days.selectExpr("*", "IF(day < 800, 'train', 'test') AS split")
+    assert workspace.save(rows, "rows", partition_by=["split"]).count() == 10_000
+    assert {file.suffixes[-2] for file in Path(workspace.root).rglob("part-*")} == {".zstd"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
