@@ -38,8 +38,8 @@ def train_and_serve(
     run = Run(Workspace(spark, output_dir), run_id)
 
     def train() -> None:
-        rows = training.standardized(run.folder, data_dir, dataset_dir, settings)
-        training.fit_and_test(rows, run)
+        dataset = training.standardized(run.folder, data_dir, dataset_dir, settings)
+        training.fit_and_test(dataset, run)
 
     run.execute([Stage("train", [train])])
     served = serve_trained_model(spark, data_dir, run.workspace.root, run_id=run.run_id, settings=settings)

@@ -69,3 +69,18 @@ def feature_copies(spark: SparkSession) -> Iterator[list[str]]:
         patch.setattr(frame, "persist", lambda rows: persist(noted(rows, "cached")))
         patch.setattr(Workspace, "save", lambda to, rows, *rest, **more: save(to, noted(rows, "saved"), *rest, **more))
         yield copies
+
+
+@contextmanager
+def cached_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Lists how many bytes have been added to the cache, each time that a table is about to leave it."""
+    sizes, frame, storage = [], type(spark.range(0)), spark.sparkContext._jsc.sc().getRDDStorageInfo
+    unpersist, earlier = frame.unpersist, {table.id() for table in storage()}
+
+    def noted(rows: DataFrame) -> DataFrame:
+        sizes.append(sum(table.memSize() + table.diskSize() for table in storage() if table.id() not in earlier))
+        return unpersist(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "unpersist", noted)
+        yield sizes

@@ -2,10 +2,13 @@
 
 import pytest
 
+from signalframe.operators.features import MODEL_INPUTS
 from signalframe.plans import tracking, training
 from signalframe.plans.catalog import JOBS
 from signalframe.sources.workspace import Workspace
-from tests.support.footprint import feature_copies, small_market
+from tests.support.footprint import cached_bytes, feature_copies, small_market
+
+TRAIN_INPUT_BYTES = 432 * len(MODEL_INPUTS) * 8
 
 
 @pytest.mark.parametrize(
@@ -36,3 +39,9 @@ def test_tracked_runs_pile_up_no_feature_tables_in_a_scratch_folder(spark, tmp_p
         metrics = tracking.tracked_training_run(spark, small_market(tmp_path), Workspace(spark).root, run_id="a")
     assert metrics.select("n_prices", "n_train", "n_test").collect() == [(720, 432, 108)]
     assert copies == []
+
+
+def test_the_penalty_path_caches_a_fraction_of_its_inputs(spark, tmp_path):
+    with cached_bytes(spark) as sizes:
+        training.logistic_penalty_path(spark, small_market(tmp_path))
+    assert 0 < max(sizes) < TRAIN_INPUT_BYTES / 8
