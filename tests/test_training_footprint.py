@@ -45,3 +45,10 @@ def test_the_penalty_path_caches_a_fraction_of_its_inputs(spark, tmp_path):
     with cached_bytes(spark) as sizes:
         training.logistic_penalty_path(spark, small_market(tmp_path))
     assert 0 < max(sizes) < TRAIN_INPUT_BYTES / 8
+
+
+@pytest.mark.parametrize("lasting", [False, True])
+def test_a_logistic_fit_caches_a_fraction_of_its_inputs(spark, tmp_path, workspace, lasting):
+    with cached_bytes(spark) as sizes:
+        training.train_logistic(spark, small_market(tmp_path), workspace.root if lasting else None)
+    assert 0 < max(sizes) < TRAIN_INPUT_BYTES / 8
