@@ -6,7 +6,13 @@ from signalframe.operators.features import MODEL_INPUTS
 from signalframe.plans import tracking, training
 from signalframe.plans.catalog import JOBS
 from signalframe.sources.workspace import Workspace
-from tests.support.footprint import cached_bytes, feature_copies, small_market
+from tests.support.footprint import (
+    cached_bytes,
+    feature_copies,
+    shuffled_rows,
+    small_market,
+    without_automatic_broadcasts,
+)
 
 TRAIN_INPUT_BYTES = 432 * len(MODEL_INPUTS) * 8
 
@@ -52,3 +58,10 @@ def test_a_logistic_fit_caches_a_fraction_of_its_inputs(spark, tmp_path, workspa
     with cached_bytes(spark) as sizes:
         training.train_logistic(spark, small_market(tmp_path), workspace.root if lasting else None)
     assert 0 < max(sizes) < TRAIN_INPUT_BYTES / 8
+
+
+def test_compared_runs_cache_little_and_shuffle_each_record_once(spark, tmp_path):
+    with cached_bytes(spark) as sizes, without_automatic_broadcasts(spark):
+        compared = tracking.compare_workflow_runs(spark, small_market(tmp_path))
+        assert shuffled_rows(spark, compared.collect) < 3 * (720 + 108) + 50
+    assert 0 < max(sizes) < TRAIN_INPUT_BYTES / 8
