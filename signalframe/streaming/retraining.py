@@ -7,19 +7,19 @@ from signalframe.config import DEFAULTS, Settings
 from signalframe.functions.numeric import number, ratio
 from signalframe.functions.text import day
 from signalframe.models.linear import MODEL_SCHEMA, LinearModel
-from signalframe.models.per_fund import OWN_MODEL, OWN_PROBABILITY, accuracy_per_fund, fit_fund_models, score_by_fund
+from signalframe.models.per_fund import accuracy_per_fund, fit_history_models, score_histories
 from signalframe.models.scoring import LABEL, PREDICTION_COLUMNS, add_prediction
 from signalframe.operators.drift import fund_drift
-from signalframe.operators.features import add_features
 from signalframe.operators.history import DAY_KEY, PRICE_COLUMNS
-from signalframe.operators.incremental import days_after, first_days, model_inputs_since
+from signalframe.operators.incremental import days_after, first_days
 from signalframe.operators.monitoring import accuracy_by, retrain_decisions, usable_predictions
-from signalframe.operators.relational import aggregate, spread, with_columns
+from signalframe.operators.packed import in_split, pack, unpack
+from signalframe.operators.relational import aggregate, shuffle_partitions, spread, with_columns
 from signalframe.operators.signals import signal_table
-from signalframe.operators.splitting import TEST, TRAIN, split_in_time
+from signalframe.operators.splitting import mark_split
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import small_table
-from signalframe.sources.workspace import cached
+from signalframe.sources.workspace import Workspace, cached
 from signalframe.stores import PriceStore
 
 # The version of the shared production model. A fund's own model fitted in batch n has the version n + 1.
@@ -50,6 +50,7 @@ class RetrainingLoop:
     def __init__(self, store: PriceStore, production: LinearModel | None, settings: Settings = DEFAULTS):
         self.predictions = KeyedTable(store.workspace, "loop_predictions", DAY_KEY)
         self._store, self._workspace = store, store.workspace
+        self._scratch = Workspace(store.workspace.spark)
         self._production, self._settings = production, settings
         self._state = KeyedTable(store.workspace, "loop_state", ["fund_id"])
         self._state.create_if_absent(lambda: small_table(store.workspace.spark, [], _STATE_SCHEMA))
@@ -61,9 +62,10 @@ class RetrainingLoop:
         )
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                prices, reports = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
-                self.process(prices, reports, batch_id)
+            # Joins of a batch with itself miss its cache, and would run the stream's deduplication again.
+            stored = self._scratch.save(batch, "events")
+            prices, reports = (stored.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
+            self.process(prices, reports, batch_id)
 
         return events.writeStream.foreachBatch(process)
 
@@ -74,12 +76,11 @@ class RetrainingLoop:
             return
         work = self._workspace.folder("loop_batch")
         funds = work.save(self._touched_funds(updates, reports), "funds")
-        stored = self._store.table.read(buckets_of=funds).select(*PRICE_COLUMNS)
-        with cached(spread(stored.join(funds, "fund_id", "left_semi"))) as prices:
-            self._serve(prices, funds)
-            findings = work.save(self._watch(prices, funds), "findings")
-            new_models, decisions = self._retrain(prices, funds, findings, batch_id)
-            self._state.upsert(_next_state(funds, decisions, new_models, days_after(prices)), {"batch_id": batch_id})
+        days = self._scratch.save_in_buckets(self._labelled_days(funds), "days", "fund_id", shuffle_partitions(funds))
+        self._serve(days, funds)
+        findings = work.save(self._watch(days, funds), "findings")
+        new_models, decisions = self._retrain(days, funds, findings, batch_id)
+        self._state.upsert(_next_state(funds, decisions, new_models, days_after(days)), {"batch_id": batch_id})
 
     def decisions(self) -> DataFrame:
         """Per batch and fund: what was found, what was done, and the model version before and after."""
@@ -104,21 +105,30 @@ class RetrainingLoop:
             },
         )
 
-    def _serve(self, prices: DataFrame, funds: DataFrame) -> None:
-        inputs = model_inputs_since(prices, funds.where("since IS NOT NULL").select("fund_id", "since"))
-        self.predictions.upsert(self._score(inputs, funds).select(*DAY_KEY, "version", *PREDICTION_COLUMNS))
-
-    def _score(self, rows: DataFrame, funds: DataFrame) -> DataFrame:
-        """Score each row with the model that serves its fund; null if there is none."""
-        shared = self._production.probability() if self._production else "NULL"
-        served = rows.join(funds.selectExpr("fund_id", "version", *OWN_MODEL), "fund_id")
-        return add_prediction(served, f"IF(version = {PRODUCTION_VERSION}, {shared}, {OWN_PROBABILITY})")
-
-    def _watch(self, prices: DataFrame, funds: DataFrame) -> DataFrame:
+    def _labelled_days(self, funds: DataFrame) -> DataFrame:
+        """The funds' prices with their change, advice and split. All steps of a batch start from these."""
+        stored = self._store.table.read(buckets_of=funds).select(*PRICE_COLUMNS)
+        signals = signal_table(spread(stored.join(funds, "fund_id", "left_semi")), rules=self._settings.rules)
+        days = mark_split(signals, self._settings.training.train_share)
+        return days.select(*DAY_KEY, "navpu_value", "price_change", LABEL, "split")
+
+    def _serve(self, days: DataFrame, funds: DataFrame) -> None:
+        starts = funds.where("since IS NOT NULL").select("fund_id", "since")
+        updated = pack(days.drop("price_change", "split").join(starts, "fund_id"), "price_date >= since")
+        scored = self._score(updated, funds).join(funds.select("fund_id", "version"), "fund_id")
+        self.predictions.upsert(scored.select(*DAY_KEY, "version", *PREDICTION_COLUMNS))
+
+    def _score(self, histories: DataFrame, funds: DataFrame) -> DataFrame:
+        """Score each wanted day with the model that serves its fund; null if there is none."""
+        own = score_histories(histories, funds.where(f"version != {PRODUCTION_VERSION}"))
+        others = unpack(histories.join(funds.where(f"version = {PRODUCTION_VERSION}"), "fund_id", "left_semi"))
+        shared = self._production.probability() if self._production else "double(NULL)"
+        return own.union(add_prediction(others, shared).select(*own.columns))
+
+    def _watch(self, days: DataFrame, funds: DataFrame) -> DataFrame:
         monitoring = self._settings.monitoring
-        watched = prices.join(funds.select("fund_id", "version", "watched_since"), "fund_id")
+        signals = days.join(funds.select("fund_id", "version", "watched_since"), "fund_id")
         is_current = "price_date >= watched_since"
-        signals = signal_table(watched, rules=self._settings.rules)
         drift = fund_drift(signals, ["price_change"], is_current, monitoring.ks_coefficient)
 
         served = self.predictions.read(buckets_of=funds).where(f"version != {PRODUCTION_VERSION}")
@@ -135,15 +145,15 @@ class RetrainingLoop:
         return retrain_decisions(drift, accuracy).join(funds.select("fund_id", "version"), "fund_id")
 
     def _retrain(
-        self, prices: DataFrame, funds: DataFrame, findings: DataFrame, batch_id: int
+        self, days: DataFrame, funds: DataFrame, findings: DataFrame, batch_id: int
     ) -> tuple[DataFrame, DataFrame]:
         """Store and return the flagged funds' new models, and the decision about every fund."""
-        flagged = spread(prices.join(findings.where("retrain"), "fund_id", "left_semi"))
-        features = add_features(signal_table(flagged, rules=self._settings.rules))
-        with cached(split_in_time(features, self._settings.training.train_share)) as split:
-            models = self._workspace.record(fit_fund_models(split.where(TRAIN)), "loop_models", version=batch_id + 1)
-            serving = accuracy_per_fund(self._score(split.where(TEST), funds), "serving_accuracy")
-            new = accuracy_per_fund(score_by_fund(split.where(TEST), models), "new_accuracy")
+        flagged = days.drop("price_change").join(findings.where("retrain"), "fund_id", "left_semi")
+        with cached(pack(flagged)) as histories:
+            train, test = in_split(histories, "train"), in_split(histories, "test")
+            models = self._workspace.record(fit_history_models(train), "loop_models", version=batch_id + 1)
+            serving = accuracy_per_fund(self._score(test, funds), "serving_accuracy")
+            new = accuracy_per_fund(score_histories(test, models), "new_accuracy")
             decisions = _decide(findings.join(serving, "fund_id", "left").join(new, "fund_id", "left"), batch_id + 1)
             return models, self._workspace.record(decisions, "loop_decisions", batch_id=batch_id)
 

@@ -1,11 +1,16 @@
 """Training keeps no copy of the feature table, which is far larger than the prices."""
 
+from datetime import datetime
+
 import pytest
 
+from signalframe.models.linear import LinearModel
 from signalframe.operators.features import MODEL_INPUTS
-from signalframe.plans import tracking, training
+from signalframe.plans import inputs, tracking, training
 from signalframe.plans.catalog import JOBS
+from signalframe.sources.tables import SCHEMAS, read_table, small_table
 from signalframe.sources.workspace import Workspace
+from signalframe.streaming.retraining import RetrainingLoop
 from tests.support.footprint import (
     cached_bytes,
     feature_copies,
@@ -65,3 +70,13 @@ def test_compared_runs_cache_little_and_shuffle_each_record_once(spark, tmp_path
         compared = tracking.compare_workflow_runs(spark, small_market(tmp_path))
         assert shuffled_rows(spark, compared.collect) < 3 * (720 + 108) + 50
     assert 0 < max(sizes) < TRAIN_INPUT_BYTES / 8
+
+
+def test_the_retraining_loop_keeps_no_feature_table(spark, tmp_path, workspace):
+    data_dir = small_market(tmp_path)
+    loop = RetrainingLoop(inputs.price_store(spark, data_dir, workspace.root), LinearModel(-5.0, (), model_id=1))
+    misses = small_table(spark, [(0, 1, 1, datetime(2021, 9, 1), 0.0, 1)] * 30, SCHEMAS["prediction_log"])
+    with feature_copies(spark) as copies:
+        loop.process(read_table(spark, data_dir, "price_updates"), misses, 0)
+    assert loop.decisions().first().new_accuracy is not None
+    assert copies == []
