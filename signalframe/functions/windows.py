@@ -46,6 +46,10 @@ class Series:
         """``aggregate`` over this row and all before it."""
         return f"{aggregate} {self._over('ROWS UNBOUNDED PRECEDING')}"
 
+    def through_ties(self, aggregate: str) -> str:
+        """``running`` for an order that does have ties: it also takes in the rows that tie with this one."""
+        return f"{aggregate} {self._over('RANGE UNBOUNDED PRECEDING')}"
+
     def overall(self, aggregate: str) -> str:
         """``aggregate`` over the whole series. It names the order too, to share a pass with the other formulas."""
         return f"{aggregate} {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"

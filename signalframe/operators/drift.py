@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from signalframe.functions.numeric import finite, holds, number, ratio, rounded, uniform_draw
+from signalframe.functions.windows import Series
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.ordering import running_totals, sliced_running_totals
 from signalframe.operators.quantiles import sketch, sketch_points
@@ -14,6 +15,8 @@ from signalframe.sources.tables import small_table
 # Values are compared at this precision, so that rounding noise doesn't tell equal ones apart.
 DECIMALS = 8
 
+_SAMPLES = {"baseline": "IF(is_current, NULL, value)", "current": "IF(is_current, value, NULL)"}
+
 
 def inject_drift(prices: DataFrame, share: float, multiplier: float, seed: int, among: str = "true") -> DataFrame:
     """Multiply the price in a random share of the rows where ``among`` holds. A seed always picks the same ones."""
@@ -21,9 +24,19 @@ def inject_drift(prices: DataFrame, share: float, multiplier: float, seed: int,
 
 
 def fund_drift(rows: DataFrame, features: Sequence[str], is_current: str, coefficient: float) -> DataFrame:
-    """Test each fund's daily features: the rows where ``is_current`` holds against its other rows."""
+    """Test each fund's daily features: the rows where ``is_current`` holds against its other rows.
+
+    A fund's values are few and hardly ever repeat, so they are ranked as they are, without being grouped first.
+    """
+    group = Series(("fund_id", "feature"), ("value",))
     samples = melt(rows, ["fund_id", f"{is_current} AS is_current"], features)
-    return _add_verdict(_distance(samples, ["fund_id", "feature"], running_totals), coefficient)
+    counts = {name: f"int({value} IS NOT NULL)" for name, value in _SAMPLES.items()}
+    ranked = with_columns(
+        with_columns(samples, counts | {"value": rounded("value", DECIMALS)}),
+        {f"running_{name}": group.through_ties(f"sum({name})") for name in counts}
+        | {f"total_{name}": group.overall(f"sum({name})") for name in counts},
+    )
+    return _add_verdict(_largest_gap(ranked, group.keys), coefficient)
 
 
 def pooled_drift(rows: DataFrame, features: Sequence[str], is_current: str, coefficient: float) -> DataFrame:
@@ -84,11 +97,15 @@ def _distance(samples: DataFrame, keys: Sequence[str], totals: Callable[..., Dat
     counts = aggregate(
         with_columns(samples, {"value": rounded("value", DECIMALS)}),
         [*keys, "value"],
-        {"baseline": "count(IF(is_current, NULL, value))", "current": "count(IF(is_current, value, NULL))"},
+        {name: f"count({value})" for name, value in _SAMPLES.items()},
     )
+    return _largest_gap(totals(counts, keys, "value", list(_SAMPLES)), keys)
+
+
+def _largest_gap(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     gap = "abs(double(running_baseline) * total_current - double(running_current) * total_baseline)"
     return aggregate(
-        totals(counts, keys, "value", ["baseline", "current"]),
+        ranked,
         keys,
         {
             "n_baseline": "sum(baseline)",

@@ -9,9 +9,10 @@ from signalframe.functions.numeric import holds, number
 from signalframe.models.linear import production_model
 from signalframe.models.scoring import add_prediction
 from signalframe.operators import distributions, drift
-from signalframe.operators.features import MODEL_INPUTS, add_features
+from signalframe.operators.features import MODEL_INPUTS
 from signalframe.operators.history import DAY_KEY
 from signalframe.operators.indicators import add_indicators
+from signalframe.operators.packed import pack, unpack
 from signalframe.operators.relational import aggregate
 from signalframe.operators.signals import MAIN_INDICATORS
 from signalframe.operators.splitting import TEST
@@ -85,8 +86,8 @@ def drift_impact_run(
     """Inject drift into the monitored period and follow it to the production model's accuracy and the retrain trigger.
 
     Each day of the period is scored on the clean and on the altered prices, and both are judged by the clean label.
-    The funds' findings are stored, and the prices stay as they are. Both histories are computed one after the other in
-    the same partitions, so they never have to be joined.
+    The funds' findings are stored, and the prices stay as they are. Both histories lie side by side in the same
+    partitions, so only the scores of the period have to be joined.
     """
     settings = settings.override("monitoring", period_start=period_start, accuracy_threshold=accuracy_threshold)
     workspace, limits, is_current = Workspace(spark, output_dir), settings.monitoring, inputs.in_period(settings)
@@ -94,23 +95,32 @@ def drift_impact_run(
     probability = model.probability() if model else "double(NULL)"
     measures = ("price_change", "probability", "predicted")
 
-    clean = add_prediction(inputs.features(spark, data_dir, settings), probability).selectExpr(
-        *DAY_KEY, "navpu_value", "buy", *(f"{measure} AS clean_{measure}" for measure in measures)
+    clean = inputs.signals(spark, data_dir, settings).selectExpr(
+        *DAY_KEY, "navpu_value", "buy", "price_change AS clean_price_change"
     )
-    altered = add_features(add_indicators(drift.inject_drift(clean, share, multiplier, seed, among=is_current)))
+    altered = add_indicators(drift.inject_drift(clean, share, multiplier, seed, among=is_current))
 
-    def findings(days: DataFrame, prefix: str) -> DataFrame:
+    def scored(days: DataFrame, *columns: str) -> DataFrame:
+        return add_prediction(unpack(pack(days.selectExpr(*DAY_KEY, *columns), is_current)), probability)
+
+    def findings(days: DataFrame, current: DataFrame, prefix: str) -> DataFrame:
         tested = drift.fund_drift(days, [f"{prefix}price_change"], is_current, limits.ks_coefficient)
-        accuracy = aggregate(days.where(is_current), ["fund_id"], {"accuracy": f"avg(int({prefix}predicted = buy))"})
+        accuracy = aggregate(current, ["fund_id"], {"accuracy": f"avg(int({prefix}predicted = buy))"})
         too_low = holds(f"accuracy < {number(limits.accuracy_threshold)}")
         judged = accuracy.join(tested.select("fund_id", "ks_statistic", "drifted"), "fund_id").selectExpr(
             "*", f"{too_low} AS degraded", "drifted OR degraded AS retrain"
         )
         return judged.toDF("fund_id", *(f"{prefix}{name}" for name in judged.columns[1:]))
 
-    with cached(add_prediction(altered, probability).select(*clean.columns, "selected", *measures)) as days:
-        funds = workspace.save(findings(days, "clean_").join(findings(days, ""), "fund_id"), "drift_impact")
-        current = workspace.save(days.where(is_current), "drift_impact_days")
+    with cached(altered.select(*clean.columns, "original_price", "selected", "price_change")) as days:
+        before = scored(days, "original_price AS navpu_value", "buy").selectExpr(
+            *DAY_KEY, "buy", *(f"{measure} AS clean_{measure}" for measure in measures)
+        )
+        after = scored(days, "navpu_value", "selected")
+        both = before.join(after, DAY_KEY).select(*DAY_KEY, "navpu_value", *before.columns[2:], "selected", *measures)
+        current = workspace.save(both, "drift_impact_days")
+        paired = findings(days, current, "clean_").join(findings(days, current, ""), "fund_id")
+        funds = workspace.save(paired, "drift_impact")
     return current.join(funds, "fund_id").select(
         *(*DAY_KEY, "selected", "navpu_value", "buy", "clean_probability", "probability"),
         *("clean_accuracy", "accuracy", "ks_statistic", "drifted", "degraded", "clean_retrain", "retrain"),

@@ -35,6 +35,10 @@ def test_reports_per_fund_add_no_shuffle(plan, job):
     assert nodes(plan(job), "Exchange") == 2
 
 
+def test_a_funds_values_are_ranked_without_being_grouped_first(plan):
+    assert nodes(plan(drift.drift_test), "HashAggregate") == 2
+
+
 def test_repeated_fetches_and_daily_places_are_cut_before_their_shuffle(plan):
     assert re.findall(r"row_number\(\), (\d+), Partial", plan(reports.daily_top_signals)) == ["1", "10"]
 
