@@ -8,19 +8,21 @@ from math import isfinite
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.numeric import number, sigmoid, total
 from signalframe.models.scoring import LABEL, add_prediction
 from signalframe.operators.features import MODEL_INPUTS
 from signalframe.operators.metrics import CONFUSION_CELLS, CONFUSION_RATIOS, meets_threshold, predicted_class
+from signalframe.operators.packed import balanced_sum
 from signalframe.operators.relational import aggregate, with_columns
 from signalframe.sources.tables import small_table
 
 MODEL_SCHEMA = "intercept DOUBLE, terms ARRAY<STRUCT<feature: STRING, center: DOUBLE, spread: DOUBLE, weight: DOUBLE>>"
 
-# How many models are compared in one pass over the rows. It bounds the size of the generated code.
+# How many models are compared in one pass over the rows. It bounds the margins held per row.
 _MODELS_PER_PASS = 32
 
 
@@ -91,19 +93,42 @@ def score_with(model: LinearModel | None, features: DataFrame) -> DataFrame:
     return model.score(with_columns(features, {"model_id": f"{model.model_id}L"}))
 
 
+def _all_margins(models: Sequence[LinearModel]) -> Column:
+    """Each model's log odds, as an array. As column arithmetic, hundreds of terms give code too large to run fast."""
+    names = sorted({term.feature for model in models for term in model.terms}) or [LABEL]
+
+    @F.arrow_udf("array<double>")
+    def margins(*inputs: pa.Array) -> pa.Array:
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, inputs, strict=True)}
+
+        def summand(term: Term) -> np.ndarray:
+            value = values[term.feature]
+            return np.where(np.isnan(value), 0, (value - term.center) * (term.weight / term.spread))
+
+        n_rows = len(inputs[0])
+        sums = [balanced_sum([np.full(n_rows, model.intercept), *map(summand, model.terms)]) for model in models]
+        return pa.ListArray.from_arrays(np.arange(n_rows + 1) * len(models), np.column_stack(sums).ravel())
+
+    return margins(*names)
+
+
 def compare_models(registry: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
     """Evaluate every registered model on the same labelled rows, and count where it disagrees with production."""
     production = production_model(registry)
-    rival = production.probability() if production else "double(NULL)"
+    rival = sigmoid("margins[0]") if production else "double(NULL)"
     counts = CONFUSION_CELLS | {
         "n_test": "count(*)",
         "n_disagree": f"count_if({predicted_class('score')} <> {predicted_class('rival')})",
     }
 
     def measure(models: Sequence[LinearModel]) -> DataFrame:
-        scores = ", ".join(f"({model.model_id}L AS model_id, {model.probability()} AS score)" for model in models)
-        scored = rows.selectExpr(f"{LABEL} AS outcome", f"{rival} AS rival", f"array({scores}) AS scores")
-        return aggregate(scored.selectExpr("outcome", "rival", "inline_outer(scores)"), ["model_id"], counts)
+        margins = _all_margins([production or LinearModel(0.0, ()), *models])
+        ids = ", ".join(f"{model.model_id}L" for model in models)
+        by_model = rows.select(LABEL, margins.alias("margins")).selectExpr(
+            f"{LABEL} AS outcome", f"{rival} AS rival", f"posexplode(slice(margins, 2, {len(models)})) AS (place, own)"
+        )
+        scored = with_columns(by_model, {"model_id": f"array({ids})[place]", "score": sigmoid("own")})
+        return aggregate(scored, ["model_id"], counts)
 
     registered = map(LinearModel.from_row, registry.toLocalIterator())
     passes = [measure(models) for models in batched(registered, _MODELS_PER_PASS)]

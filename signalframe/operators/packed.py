@@ -103,6 +103,12 @@ def flat_values(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False)
 
 
+def balanced_sum(summands: Sequence[np.ndarray]) -> np.ndarray:
+    """Add up arrays in the order of ``numeric.total``, and so with its rounding."""
+    half = len(summands) // 2
+    return balanced_sum(summands[:half]) + balanced_sum(summands[half:]) if half else summands[0]
+
+
 def _lengths(funds: pa.RecordBatch) -> np.ndarray:
     return funds[WANTED].value_lengths().to_numpy()
 
@@ -160,10 +166,10 @@ def _frames(price: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
                 pieces[rows] = _piece(price, rows)
             parts.append([_lag(statistic, offset) for statistic in pieces[rows]])
         sizes, sums, means, squares, lows, highs = zip(*parts, strict=True)
-        count, low, high = _total(sizes), reduce(np.fmin, lows), reduce(np.fmax, highs)
-        mean, varies = _total(sums) / count, low < high
+        count, low, high = balanced_sum(sizes), reduce(np.fmin, lows), reduce(np.fmax, highs)
+        mean, varies = balanced_sum(sums) / count, low < high
         between = [size * (own - mean) ** 2 for size, own in zip(sizes, means, strict=True)]
-        deviation = np.sqrt((_total(squares) + _total(between)) / (count - 1))
+        deviation = np.sqrt((balanced_sum(squares) + balanced_sum(between)) / (count - 1))
         if_flat = np.where(count > 1, 0, np.nan)
         yield count, np.where(varies, mean, low), low, high, np.where(varies, deviation, if_flat)
 
@@ -188,11 +194,6 @@ def _trailing(values: np.ndarray, rows: int) -> list[np.ndarray]:
     return [padded[first : first + len(values)] for first in range(rows)]
 
 
-def _total(summands: Sequence[np.ndarray]) -> np.ndarray:
-    half = len(summands) // 2
-    return _total(summands[:half]) + _total(summands[half:]) if half else summands[0]
-
-
 def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     quotient = dividend / divisor
     quotient[divisor == 0] = np.nan

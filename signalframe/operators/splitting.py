@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from signalframe.config import DEFAULTS
 from signalframe.functions.numeric import number, ratio
 from signalframe.functions.windows import DAILY, Series
-from signalframe.operators.features import HORIZONS, add_features
-from signalframe.operators.incremental import first_days, recompute_since
+from signalframe.operators.features import add_features
+from signalframe.operators.packed import pack, unpack
 from signalframe.operators.relational import aggregate, with_columns
 
 # A row is fit for training once its longest frame has warmed up and its future is known.
@@ -39,9 +39,9 @@ def mark_split(signals: DataFrame, train_share: float = DEFAULTS.training.train_
 
 
 def held_out_features(signals: DataFrame, train_share: float = DEFAULTS.training.train_share) -> DataFrame:
-    """The features of the daily test rows alone. Finding where these begin takes only the cheap columns."""
-    starts = first_days(split_in_time(add_features(signals, horizons=[30]), train_share).where(TEST))
-    return recompute_since(signals, starts, add_features, before=max(HORIZONS)).where(_COMPLETE)
+    """The label and model inputs of the daily test rows. Finding which these are takes only the cheap columns."""
+    days = mark_split(signals, train_share).selectExpr(*DAILY.identity, DAILY.price, "buy", f"{TEST} AS is_test")
+    return unpack(pack(days, "is_test").drop("is_test"))
 
 
 def split_name(row_index: str, n_rows: str, train_share: float) -> str:

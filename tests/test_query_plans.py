@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from signalframe.plans import drift, features, monitoring, prices, reports, signals
+from signalframe.plans import drift, features, monitoring, prices, reports, serving, signals
 
 
 @pytest.fixture
@@ -39,6 +39,10 @@ def test_a_funds_values_are_ranked_without_being_grouped_first(plan):
     assert nodes(plan(drift.drift_test), "HashAggregate") == 2
 
 
+def test_comparing_models_slides_no_frames_beyond_those_of_the_label(plan):
+    assert "var_pop" not in plan(serving.compare_registered_models)
+
+
 def test_repeated_fetches_and_daily_places_are_cut_before_their_shuffle(plan):
     assert re.findall(r"row_number\(\), (\d+), Partial", plan(reports.daily_top_signals)) == ["1", "10"]
 
