@@ -18,6 +18,7 @@ from tests.support.footprint import (
     small_market,
     without_automatic_broadcasts,
 )
+from tests.support.rows import write_tables
 
 TRAIN_INPUT_BYTES = 432 * len(MODEL_INPUTS) * 8
 
@@ -80,3 +81,12 @@ def test_the_retraining_loop_keeps_no_feature_table(spark, tmp_path, workspace):
         loop.process(read_table(spark, data_dir, "price_updates"), misses, 0)
     assert loop.decisions().first().new_accuracy is not None
     assert copies == []
+
+
+def test_triggered_retraining_keeps_no_feature_table(spark, tmp_path):
+    misses = [(index, 1, 1, datetime(2021, 11, 1), 0.0, 1) for index in range(30)]
+    data_dir = write_tables(tmp_path / "logged", {"prediction_log": misses}, base=small_market(tmp_path))
+    with feature_copies(spark) as copies:
+        report = training.triggered_retraining(spark, data_dir)
+    assert report.select("fund_id", "status", "n_train", "n_test").collect() == [(1, "retrained", 144, 36)]
+    assert copies == []
