@@ -43,6 +43,10 @@ def test_comparing_models_slides_no_frames_beyond_those_of_the_label(plan):
     assert "var_pop" not in plan(serving.compare_registered_models)
 
 
+def test_scaling_new_days_slides_no_frames(plan):
+    assert "var_pop" not in plan(features.scaler_reuse)
+
+
 def test_repeated_fetches_and_daily_places_are_cut_before_their_shuffle(plan):
     assert re.findall(r"row_number\(\), (\d+), Partial", plan(reports.daily_top_signals)) == ["1", "10"]
 
