@@ -13,7 +13,7 @@ from signalframe.operators.monitoring import accuracy_by, usable_predictions
 from signalframe.operators.relational import aggregate, with_columns
 from signalframe.operators.skew import salted_join
 from signalframe.sources.keyed_table import KeyedTable
-from signalframe.sources.workspace import cached
+from signalframe.sources.workspace import Workspace
 
 ACCURACY_KEY = ["model_id", "served_date"]
 DRIFT_KEY = ["fund_id", "quote_date"]
@@ -27,9 +27,13 @@ def monitor_accuracy(log: DataFrame, days: KeyedTable, threshold: float) -> Data
 
 
 def monitor_drift(ticks: DataFrame, baseline: DataFrame, days: KeyedTable, limit: float = 3.0) -> DataStreamWriter:
-    """Keep in ``days`` how many deviations each fund's quotes lie from the ``mean`` and ``scale`` of its baseline."""
+    """Keep in ``days`` how many deviations each fund's quotes lie from the ``mean`` and ``scale`` of its baseline.
+
+    Each batch is stored first: joins of a batch with itself miss its cache, and would run the deduplication again.
+    """
+    scratch = Workspace(ticks.sparkSession)
     return priced_ticks(ticks).writeStream.foreachBatch(
-        lambda batch, batch_id: add_to_drift(batch, batch_id, baseline, days, limit)
+        lambda batch, batch_id: add_to_drift(scratch.save(batch, "ticks"), batch_id, baseline, days, limit)
     )
 
 
@@ -37,17 +41,16 @@ def add_to_drift(ticks: DataFrame, batch_id: int, baseline: DataFrame, days: Key
     """Add new ticks to their days' sums. A day notes its last batch, so a repeated batch is not added again."""
     beyond = f"> {number(limit)}"
     sums = {"n_ticks": "count(*)", "n_outside": f"count_if(abs(shift) {beyond})", "total_shift": "sum(shift)"}
-    with cached(ticks):
-        compared = salted_join(ticks, baseline, ["fund_id"], "tick_id").selectExpr(
-            "fund_id", "CAST(quoted_at AS DATE) AS quote_date", "(price - mean) / scale AS shift"
-        )
-        totals = aggregate(compared, DRIFT_KEY, sums | {"last_batch": f"{batch_id}L"})
-        if days.exists():
-            stored = days.read(buckets_of=ticks).join(totals, DRIFT_KEY, "left_semi").select(*totals.columns)
-            added = {name: f"sum({name})" for name in sums} | {
-                "last_batch": "max(last_batch)",
-                "is_new": f"count_if(last_batch = {batch_id}) = 1",
-            }
-            totals = aggregate(totals.union(stored), DRIFT_KEY, added).where("is_new").drop("is_new")
-        mean_shift = "total_shift / n_ticks"
-        days.upsert(with_columns(totals, {"mean_shift": mean_shift, "drifted": f"abs({mean_shift}) {beyond}"}))
+    compared = salted_join(ticks, baseline, ["fund_id"], "tick_id").selectExpr(
+        "fund_id", "CAST(quoted_at AS DATE) AS quote_date", "(price - mean) / scale AS shift"
+    )
+    totals = aggregate(compared, DRIFT_KEY, sums | {"last_batch": f"{batch_id}L"})
+    if days.exists():
+        stored = days.read(buckets_of=ticks).join(totals, DRIFT_KEY, "left_semi").select(*totals.columns)
+        added = {name: f"sum({name})" for name in sums} | {
+            "last_batch": "max(last_batch)",
+            "is_new": f"count_if(last_batch = {batch_id}) = 1",
+        }
+        totals = aggregate(totals.union(stored), DRIFT_KEY, added).where("is_new").drop("is_new")
+    mean_shift = "total_shift / n_ticks"
+    days.upsert(with_columns(totals, {"mean_shift": mean_shift, "drifted": f"abs({mean_shift}) {beyond}"}))
