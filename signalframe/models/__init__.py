@@ -1,6 +1,6 @@
 """Training and scoring.
 
-``baselines`` fits single models with MLlib. MLlib reads the data once per iteration of each fit: hundreds of times for
-one logistic model on these nearly collinear inputs, and tens of thousands of times for the 150 fits of a grid search.
-So ``logistic`` and ``boosting`` advance any number of fits together, in a few shared passes over ``blocks``.
+``baselines`` fits the ridge regression with MLlib. MLlib reads the data once per iteration of each fit: hundreds of
+times for one logistic model on these nearly collinear inputs, and tens of thousands of times for the 150 fits of a grid
+search. So ``logistic`` and ``boosting`` advance any number of fits together, in a few shared passes over ``blocks``.
 """

@@ -1,21 +1,13 @@
 """Single pooled models, fitted with MLlib on standardized rows and saved in MLlib's own format."""
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.models.scoring import LABEL, add_prediction, count_training_rows, input_array
+from signalframe.models.scoring import count_training_rows, input_array
 from signalframe.operators.features import MODEL_INPUTS
-from signalframe.sources.workspace import shared_folder
-
-
-def boosted_trees(train: DataFrame, trees: int, depth: int, seed: int) -> Estimator:
-    """Gradient-boosted trees. MLlib cuts their growing lineage with checkpoints in the shared folder."""
-    shared_folder(train.sparkSession)
-    return GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
 
 
 def ridge_regression(train: DataFrame, target: str, alpha: float = 1.0) -> Estimator:
@@ -35,12 +27,6 @@ def fit_and_store(estimator: Estimator, train: DataFrame, path: str) -> Model:
     return type(model).load(path)
 
 
-def classify(model: Model, rows: DataFrame) -> DataFrame:
-    """Add a classifier's ``probability`` of a buy and the class ``predicted``."""
-    scored = model.transform(_add_vector(rows)).select(*rows.columns, vector_to_array("probability").alias("chances"))
-    return add_prediction(scored, "chances[1]").drop("chances")
-
-
 def regress(model: Model, rows: DataFrame, name: str) -> DataFrame:
     """Add a regression model's prediction as the column ``name``."""
     return model.transform(_add_vector(rows)).select(*rows.columns, F.col("prediction").alias(name))

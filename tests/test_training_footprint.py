@@ -90,3 +90,9 @@ def test_triggered_retraining_keeps_no_feature_table(spark, tmp_path):
         report = training.triggered_retraining(spark, data_dir)
     assert report.select("fund_id", "status", "n_train", "n_test").collect() == [(1, "retrained", 144, 36)]
     assert copies == []
+
+
+def test_boosted_trees_cache_bins_in_place_of_their_inputs(spark, tmp_path):
+    with cached_bytes(spark) as sizes:
+        training.train_boosted_trees(spark, small_market(tmp_path), trees=2)
+    assert sizes and max(sizes) < TRAIN_INPUT_BYTES / 4
