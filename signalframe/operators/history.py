@@ -10,7 +10,7 @@ from signalframe.functions.numeric import finite, growth
 from signalframe.functions.text import day, month_start
 from signalframe.functions.windows import DAILY, Series
 from signalframe.operators.long_series import over_long_series
-from signalframe.operators.relational import aggregate, latest_per_key, spread, with_columns
+from signalframe.operators.relational import aggregate, latest_per_key, spread, spread_latest, with_columns
 
 DAY_KEY = ["fund_id", "price_date"]
 PRICE_COLUMNS = ("fund_id", "price_date", "original_label", "navpu_value")
@@ -41,6 +41,11 @@ def current_fetches(fetches: DataFrame, updates: DataFrame | None = None) -> Dat
     return latest_per_key(rows, DAY_KEY, FETCH_PRECEDENCE)
 
 
+def current_fetches_by_fund(fetches: DataFrame) -> DataFrame:
+    """``current_fetches`` partitioned by fund, with a single shuffle, for jobs that keep all the rows they pass in."""
+    return spread_latest(dated_fetches(fetches), DAY_KEY, FETCH_PRECEDENCE)
+
+
 def current_prices(fetches: DataFrame, updates: DataFrame | None = None) -> DataFrame:
     """The price history that signals and features are computed from."""
     return current_fetches(fetches, updates).select(*PRICE_COLUMNS)

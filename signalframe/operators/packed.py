@@ -13,9 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from signalframe.functions.numeric import holds
+from signalframe.functions.numeric import TOLERANCE, holds
 from signalframe.operators.features import HORIZONS, MODEL_INPUTS
 from signalframe.operators.frames import PIECE_ROWS
 from signalframe.operators.indicators import RSI_ROWS
@@ -23,6 +24,7 @@ from signalframe.operators.relational import aggregate, with_columns
 from signalframe.operators.scaling import MEANS, SCALES, scaler_arrays
 
 WANTED = "_wanted"
+_COUNTS = "_counts"
 
 # About this many days are computed together: enough to outweigh the calls, and few enough to stay in the CPU's cache.
 _DAYS_AT_ONCE = 8_000
@@ -60,7 +62,7 @@ def pack(days: DataFrame, wanted: str = "true") -> DataFrame:
 
 def in_split(histories: DataFrame, split: str) -> DataFrame:
     """The histories with only their ``train`` or ``test`` days wanted."""
-    return with_columns(histories, {WANTED: f"transform(split, name -> name <=> '{split}')"})
+    return with_columns(histories, {WANTED: _days_in(split)})
 
 
 def with_scaler(histories: DataFrame, scaler: DataFrame) -> DataFrame:
@@ -68,9 +70,34 @@ def with_scaler(histories: DataFrame, scaler: DataFrame) -> DataFrame:
     return histories.join(scaler_arrays(scaler, MODEL_INPUTS), "fund_id")
 
 
+def with_fitted_scaler(histories: DataFrame) -> DataFrame:
+    """The histories that have train days, each with the statistics that ``fit_scaler`` gives for those days.
+
+    A fund's scaler depends on its own row alone, so nothing is shuffled or joined.
+    """
+
+    @F.arrow_udf("array<struct<n_values: bigint, mean: double, scale: double>>")
+    def fit(prices: pa.Array, is_train: pa.Array) -> pa.Array:
+        parts = fund_inputs([pa.record_batch({"navpu_value": prices, WANTED: is_train})])
+        statistics = pa.concat_arrays([_scaler_statistics(part) for part in parts])
+        return pa.ListArray.from_arrays(np.arange(len(prices) + 1) * len(MODEL_INPUTS), statistics)
+
+    trained = histories.where("array_contains(split, 'train')")
+    fitted = trained.withColumn("_fitted", fit("navpu_value", F.expr(_days_in("train"))))
+    arrays = {_COUNTS: "_fitted.n_values", MEANS: "_fitted.mean", SCALES: "_fitted.scale"}
+    return with_columns(fitted, arrays).drop("_fitted")
+
+
+def scaler_table(histories: DataFrame) -> DataFrame:
+    """The statistics of ``with_fitted_scaler`` in the layout of ``fit_scaler``."""
+    names = ", ".join(f"'{name}'" for name in MODEL_INPUTS)
+    listed = f"arrays_zip(array({names}), {_COUNTS}, {MEANS}, {SCALES})"
+    return histories.selectExpr("fund_id", f"inline({listed}) AS (feature, n_values, mean, scale)")
+
+
 def unpack(histories: DataFrame) -> DataFrame:
     """A row per wanted day, with its packed columns and all model inputs."""
-    own = histories.drop("fund_id", WANTED, MEANS, SCALES, *MODEL_INPUTS).schema
+    own = histories.drop("fund_id", WANTED, _COUNTS, MEANS, SCALES, *MODEL_INPUTS).schema
     fields = [
         histories.schema["fund_id"],
         *(StructField(field.name, field.dataType.elementType) for field in own),
@@ -109,6 +136,28 @@ def balanced_sum(summands: Sequence[np.ndarray]) -> np.ndarray:
     return balanced_sum(summands[:half]) + balanced_sum(summands[half:]) if half else summands[0]
 
 
+def _days_in(split: str) -> str:
+    return f"transform(split, name -> name <=> '{split}')"
+
+
+def _scaler_statistics(part: FundInputs) -> pa.StructArray:
+    """The count, mean and scale of every input, fund after fund. Each fund must have a wanted day."""
+    sizes = np.bincount(part.owners())
+    by_fund = partial(np.add.reduceat, indices=sizes.cumsum() - sizes, axis=1)
+    columns = part.inputs.T
+    known = ~np.isnan(columns)
+    counts = by_fund(known, dtype=np.int64)
+    with np.errstate(all="ignore"):
+        rough_means = by_fund(np.where(known, columns, 0)) / counts
+        gaps = np.where(known, columns - rough_means.repeat(sizes, axis=1), 0)
+        # Taking out the first sum's rounding error gives a constant input its exact mean and no deviation.
+        errors = by_fund(gaps) / counts
+        deviations = np.sqrt(np.maximum(by_fund(gaps**2) / counts - errors**2, 0))
+    statistics = [rough_means + np.nan_to_num(errors), np.where(deviations < TOLERANCE, 1, deviations)]
+    means, scales = (pa.array(values.T.ravel(), mask=counts.T.ravel() == 0) for values in statistics)
+    return pa.StructArray.from_arrays([counts.T.ravel(), means, scales], ["n_values", "mean", "scale"])
+
+
 def _lengths(funds: pa.RecordBatch) -> np.ndarray:
     return funds[WANTED].value_lengths().to_numpy()
 

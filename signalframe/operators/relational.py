@@ -1,13 +1,19 @@
 """Small relational steps that the other operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most ranges that `split_by_key_range` broadcasts. Keys that share a slot share a wider range.
 _RANGE_SLOTS = 1 << 20
 
+# How much of its input a task of `spread_latest` sorts at a time.
+_CHUNK_BYTES = 32 << 20
+
 
 def with_columns(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the existing ones."""
@@ -45,6 +51,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return ranked.where("_place = 1").drop("_place")
 
 
+def spread_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """``latest_per_key``, partitioned by the first key, with one shuffle in place of two.
+
+    Each task first drops the rows that are outranked within a chunk of its input, so a much repeated key sends one row
+    per chunk and no input is spilled for sorting. Later filters and selections don't reach the scan: apply them first.
+    """
+    thinned = rows.mapInArrow(partial(_latest_in_chunks, keys, precedence), rows.schema)
+    return latest_per_key(spread(thinned, keys[0]), keys, precedence)
+
+
 def split_by_key_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those that may share their ``keys`` with ``others`` and the rest.
 
@@ -74,6 +90,29 @@ def aggregate_features(
     return _name_features(aggregate(_numbered_values(rows, keys, features), [*keys, "feature"], formulas), features)
 
 
+def _latest_in_chunks(
+    keys: Sequence[str], precedence: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    order = [*((key, "ascending") for key in keys), *((column, "descending") for column in precedence)]
+    for chunk in _chunks(batches):
+        ranked = pa.Table.from_batches(chunk).combine_chunks().sort_by(order)
+        repeats = reduce(pc.and_, (pc.equal(ranked[key][1:], ranked[key][:-1]) for key in keys))
+        yield from ranked[:1].to_batches()
+        yield from ranked[1:].filter(pc.invert(repeats.fill_null(False))).to_batches(max(map(len, chunk)))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    chunk, size = [], 0
+    for batch in filter(len, batches):
+        chunk.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def _numbered_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*keep, f"posexplode(array({', '.join(features)})) AS (feature, value)")
 

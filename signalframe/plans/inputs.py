@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.config import Settings
 from signalframe.functions.text import day
 from signalframe.operators.features import add_features
-from signalframe.operators.history import DAY_KEY, current_prices
+from signalframe.operators.history import DAY_KEY, current_fetches_by_fund, current_prices
 from signalframe.operators.incremental import days_after, first_days, model_inputs_since
 from signalframe.operators.monitoring import usable_predictions
 from signalframe.operators.packed import pack
@@ -27,6 +27,12 @@ def histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(prices(spark, data_dir))
 
 
+def training_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current prices without their labels, partitioned by fund."""
+    fetches = read_table(spark, data_dir, "nav_prices").drop("original_label")
+    return current_fetches_by_fund(fetches).select(*DAY_KEY, "navpu_value")
+
+
 def merged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current prices once ``price_updates`` is taken into account."""
     return current_prices(read_table(spark, data_dir, "nav_prices"), read_table(spark, data_dir, "price_updates"))

@@ -25,9 +25,8 @@ from signalframe.models.walk_forward import walk_forward
 from signalframe.operators import trials
 from signalframe.operators.features import MODEL_INPUTS
 from signalframe.operators.history import DAY_KEY
-from signalframe.operators.packed import WANTED, in_split, unpack, with_scaler
-from signalframe.operators.relational import shuffle_partitions
-from signalframe.operators.scaling import fit_scaler, undo_scaler
+from signalframe.operators.packed import in_split, scaler_table, unpack, with_fitted_scaler
+from signalframe.operators.scaling import undo_scaler
 from signalframe.operators.splitting import TEST, TRAIN
 from signalframe.plans import inputs
 from signalframe.plans.features import SCALER, TRAINING_DATASET
@@ -224,7 +223,7 @@ def record_test_predictions(rows: DataFrame, run: Run) -> DataFrame:
 def standardized(folder: Workspace, data_dir: str, dataset_dir: str | None, settings: Settings) -> Dataset:
     """Train and test rows with standardized inputs. Their scaler is saved in ``folder``, to go with the model."""
     if dataset_dir is None:
-        return standardized_history(inputs.prices(folder.spark, data_dir), folder, settings)
+        return standardized_history(inputs.training_prices(folder.spark, data_dir), folder, settings)
     stored = Workspace(folder.spark, dataset_dir)
     if stored.root != folder.root:
         folder.save(stored.load(SCALER), SCALER)
@@ -238,10 +237,9 @@ def standardized_history(history: DataFrame, folder: Workspace, settings: Settin
     Only the packed histories are kept, and each reader computes the inputs from them. A lasting folder gets the rows
     too, for later jobs to start from.
     """
-    packed = inputs.split_histories(history, settings, LABEL, _RETURN_TARGET)
-    histories = Workspace(folder.spark).save_in_buckets(packed, "histories", "fund_id", shuffle_partitions(packed))
-    unscaled = unpack(in_split(histories, "train").select("fund_id", "navpu_value", WANTED))
-    scaled = with_scaler(histories, folder.save(fit_scaler(unscaled, MODEL_INPUTS), SCALER))
+    packed = with_fitted_scaler(inputs.split_histories(history, settings, LABEL, _RETURN_TARGET))
+    scaled = Workspace(folder.spark).save_compact(packed, "histories")
+    folder.save(scaler_table(scaled), SCALER)
     if not folder.is_scratch:
         folder.save(unpack(scaled), TRAINING_DATASET, partition_by=["split"])
     train, test = in_split(scaled, "train"), in_split(scaled, "test")

@@ -53,6 +53,11 @@ class Workspace:
             _writer(rows).options(**_DIVIDED_TABLE).parquet(self.path(name), partitionBy=list(partition_by))
         return self.load(name, rows.schema).select(*rows.columns)
 
+    def save_compact(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``save``, but compressed as a divided table is."""
+        _writer(rows).options(**_DIVIDED_TABLE).parquet(self.path(name))
+        return self.load(name, rows.schema)
+
     def save_in_buckets(self, rows: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
         """Like ``save``, but Spark knows that the returned table is partitioned by ``key``.
 

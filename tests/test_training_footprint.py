@@ -96,3 +96,9 @@ def test_boosted_trees_cache_bins_in_place_of_their_inputs(spark, tmp_path):
     with cached_bytes(spark) as sizes:
         training.train_boosted_trees(spark, small_market(tmp_path), trees=2)
     assert sizes and max(sizes) < TRAIN_INPUT_BYTES / 4
+
+
+def test_a_logistic_fit_shuffles_each_price_once_and_no_scaler(spark, tmp_path):
+    data_dir = small_market(tmp_path)
+    with without_automatic_broadcasts(spark):
+        assert shuffled_rows(spark, lambda: training.train_logistic(spark, data_dir).collect()) < 720 + 10

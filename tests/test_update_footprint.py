@@ -83,3 +83,13 @@ def test_a_divided_table_is_compressed_and_leaves_the_session_as_it_was(spark, w
     assert workspace.save(rows, "rows", partition_by=["split"]).count() == 10_000
     assert {file.suffixes[-2] for file in Path(workspace.root).rglob("part-*")} == {".zstd"}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 30_000])
+def test_latest_rows_are_spread_without_their_repeats(spark, n_rows):
+    columns = ["nullif(id % 3, 0) AS fund_id", "id % 5 AS day", "nullif(id % 7, 6) AS rank", "id"]
+    rows = spark.range(n_rows, numPartitions=2).where("id % 3 > 0 OR id < 60").selectExpr(*columns)
+    arguments = rows, ["fund_id", "day"], ["rank", "id"]
+    latest = relational.spread_latest(*arguments)
+    assert shuffled_rows(spark, latest.collect) <= 40
+    assert sorted(latest.collect(), key=str) == sorted(relational.latest_per_key(*arguments).collect(), key=str)
