@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from signalframe import DEFAULTS
 from signalframe.models.linear import LinearModel
 from signalframe.operators.features import MODEL_INPUTS
 from signalframe.plans import inputs, tracking, training
@@ -102,3 +103,10 @@ def test_a_logistic_fit_shuffles_each_price_once_and_no_scaler(spark, tmp_path):
     data_dir = small_market(tmp_path)
     with without_automatic_broadcasts(spark):
         assert shuffled_rows(spark, lambda: training.train_logistic(spark, data_dir).collect()) < 720 + 10
+
+
+def test_tuning_shuffles_neither_its_inputs_nor_a_row_per_score(spark, tmp_path):
+    settings = DEFAULTS.override("training", c_values=(1,), penalties=("l2",), tree_counts=(5,), tree_depths=(2,))
+    data_dir = small_market(tmp_path)
+    with without_automatic_broadcasts(spark):
+        assert shuffled_rows(spark, lambda: training.train_best_model(spark, data_dir, settings=settings)) < 720 + 100
