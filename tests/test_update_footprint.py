@@ -93,3 +93,7 @@ def test_latest_rows_are_spread_without_their_repeats(spark, n_rows):
     latest = relational.spread_latest(*arguments)
     assert shuffled_rows(spark, latest.collect) <= 40
     assert sorted(latest.collect(), key=str) == sorted(relational.latest_per_key(*arguments).collect(), key=str)
+
+
+def test_a_new_price_store_shuffles_each_day_once(spark, workspace):
+    assert shuffled_rows(spark, lambda: PriceStore(workspace, fetches(spark, 10_000, "id div 2", 1))) == 10_000
