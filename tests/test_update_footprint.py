@@ -9,6 +9,7 @@ from signalframe.operators import relational, restatements
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import small_table
 from signalframe.stores import PriceStore
+from signalframe.streaming.signals import SignalPublisher
 from tests.support.footprint import shuffled_rows, without_automatic_broadcasts
 
 
@@ -97,3 +98,11 @@ def test_latest_rows_are_spread_without_their_repeats(spark, n_rows):
 
 def test_a_new_price_store_shuffles_each_day_once(spark, workspace):
     assert shuffled_rows(spark, lambda: PriceStore(workspace, fetches(spark, 10_000, "id div 2", 1))) == 10_000
+
+
+def test_a_published_batch_shuffles_each_day_once(spark, workspace):
+    prices = fetches(spark, 2_000, "id div 2", 1)
+    on_time = relational.with_columns(prices, {"fetched_at": "to_timestamp_ntz(price_date)"})
+    publisher = SignalPublisher(workspace)
+    assert shuffled_rows(spark, lambda: publisher.process(on_time, 0)) < 2_100
+    assert publisher.signals().count() == 2_000 - 2 * 6
